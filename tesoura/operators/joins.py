@@ -62,3 +62,29 @@ def spread_ids(df: DataFrame, id_col: str, start_after: Column | int = 0) -> Dat
     """
     offset = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return df.withColumn(id_col, F.monotonically_increasing_id() + offset.cast("long") + F.lit(1))
+
+
+def consecutive_ids(df: DataFrame, id_col: str, start_after: int = 0) -> DataFrame:
+    """Gap-free long ids ``start_after + 1 .. start_after + n`` without a global sort.
+
+    One small job counts the rows of each partition (one row per partition
+    reaches the driver); each row's id is then its partition's offset plus its
+    position within the partition.  ``df`` must be materialized (checkpointed
+    or read from storage) so its partitions are the same in both passes.
+    """
+    spark = df.sparkSession
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
+    offsets, running = [], start_after
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    if not offsets:
+        return df.withColumn(id_col, F.lit(None).cast("long"))
+    table = spark.createDataFrame(offsets, "_pid int, _offset long")
+    within = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (
+        tagged.join(F.broadcast(table), "_pid")
+        .withColumn(id_col, F.col("_offset") + within + F.lit(1))
+        .drop("_pid", "_mono", "_offset")
+    )

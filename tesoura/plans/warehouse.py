@@ -30,7 +30,9 @@ from tesoura.operators.expenses import screen_expenses
 from tesoura.operators.facts import build_fact_sales, fact_bounds_violation
 from tesoura.operators.joins import anti_join, spread_ids
 from tesoura.operators.sales_typing import RAW_COLUMNS, type_sales
-from tesoura.sources.warehouse_store import WarehouseStore
+from tesoura.operators.staging import stage_sales
+from tesoura.sources.storage import materialize
+from tesoura.sources.warehouse_store import TABLES, WarehouseStore
 
 STRICT = "strict"
 QUARANTINE = "quarantine"
@@ -278,13 +280,36 @@ class SalesWarehouse:
         self.summaries["facts"] = summary
         return summary
 
+    def onboard_commissions(self, seeded_above: int) -> DataFrame:
+        """Give professionals with ids above ``seeded_above`` one rule per service at its default rate.
+
+        The rules join the exception table, so they outrank a fixed rate in
+        later facts.  Returns the added rules.
+        """
+        profs = self.store.read("dim_professionals").filter(F.col("professional_id") > seeded_above)
+        exceptions = self.store.read("dim_commission_exceptions")
+        rules = dims.onboard_commissions(profs, self.store.read("dim_services"), exceptions).withColumn(
+            "created_at", F.lit(self.started).cast("timestamp_ntz")
+        )
+        added = materialize(rules)
+        if not added.isEmpty():
+            self.store.write_version("dim_commission_exceptions", exceptions.unionByName(added))
+        return added
+
     # ------------------------------------------------------------ whole runs
 
-    def refresh(self, catalog: DataFrame, report: DataFrame) -> list[SourceSummary]:
-        """Catalog, raw sales, professional seeding, then facts (the curated tables are loaded separately)."""
+    def refresh(self, catalog: DataFrame, report: DataFrame, onboard: bool = False) -> list[SourceSummary]:
+        """Catalog, raw sales, professional seeding, then facts (the curated tables are loaded separately).
+
+        With ``onboard`` the professionals seeded in this run get default-rate
+        commission rules before their facts are computed.
+        """
         self.load_service_catalog(catalog)
         _, months = self.load_raw_sales(report)
+        before = dims.max_id(self.store.read("dim_professionals"), "professional_id")
         self.seed_professionals(months)
+        if onboard:
+            self.onboard_commissions(before)
         self.refresh_facts(months)
         return [self.summaries[k] for k in ("catalog", "sales", "facts") if k in self.summaries]
 
@@ -303,3 +328,25 @@ class SalesWarehouse:
 
     def raw_sales(self) -> DataFrame:
         return self.store.read("raw_sales")
+
+
+def init_warehouse(spark: SparkSession, root: str, view_prefix: str = "") -> DataFrame:
+    """Create the empty warehouse under ``root`` and register it for SQL in this session.
+
+    Every table is created empty with its schema; each is registered as a
+    temporary view named after its layer and table (``raw_sales``,
+    ``dw_fact_sales``, ...), plus ``staging_sales``, the staging view over raw
+    sales.  Returns one row per object: layer, name, kind and location.
+    """
+    store = WarehouseStore(spark, root)
+    rows = []
+    for table, (rel, _, versioned) in TABLES.items():
+        store.ensure(table)
+        layer = rel.split("/")[0]
+        view = f"{view_prefix}{layer}_{rel.split('/')[1]}"
+        store.read(table).createOrReplaceTempView(view)
+        rows.append((layer, view, "versioned table" if versioned else "append-only table", store.path(table)))
+    staged = stage_sales(store.read("raw_sales"))
+    staged.createOrReplaceTempView(f"{view_prefix}staging_sales")
+    rows.append(("staging", f"{view_prefix}staging_sales", "view", store.path("raw_sales")))
+    return spark.createDataFrame(rows, "layer string, name string, kind string, location string")
