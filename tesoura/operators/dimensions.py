@@ -203,7 +203,12 @@ def upsert_services(dim: DataFrame, batch_lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ commission rules
 
 
-def screen_overrides(overrides: DataFrame, professionals: DataFrame, services: DataFrame) -> DataFrame:
+def screen_overrides(
+    overrides: DataFrame,
+    professionals: DataFrame,
+    services: DataFrame,
+    small: tuple[bool | None, bool | None] = (None, None),
+) -> DataFrame:
     """Commission override rows resolved to dimension ids, with ``reason``.
 
     'required' when the rate is NULL; 'reference' when the professional or
@@ -213,7 +218,9 @@ def screen_overrides(overrides: DataFrame, professionals: DataFrame, services: D
     prof = professionals.select("professional_name", "professional_id")
     serv = services.select(F.col("service_name").alias("_service_key"), "service_id")
     keyed = overrides.withColumn("_service_key", catalog_key(F.col("service_name")))
-    joined = lookup_join(lookup_join(keyed, prof, "professional_name"), serv, "_service_key")
+    joined = lookup_join(
+        lookup_join(keyed, prof, "professional_name", small=small[0]), serv, "_service_key", small=small[1]
+    )
     first = F.when(F.col("commission_percentage").isNull(), F.lit("required")).when(
         F.col("professional_id").isNull() | F.col("service_id").isNull(), F.lit("reference")
     )
@@ -230,10 +237,13 @@ def screen_overrides(overrides: DataFrame, professionals: DataFrame, services: D
 
 
 def load_commission_overrides(
-    overrides: DataFrame, professionals: DataFrame, services: DataFrame
+    overrides: DataFrame,
+    professionals: DataFrame,
+    services: DataFrame,
+    small: tuple[bool | None, bool | None] = (None, None),
 ) -> tuple[DataFrame, DataFrame]:
     """(exception rows, set-aside rows with entry_id and rule)."""
-    screened = screen_overrides(overrides, professionals, services)
+    screened = screen_overrides(overrides, professionals, services, small)
     kept = screened.filter(F.col("reason").isNull()).select(
         "professional_id",
         "service_id",

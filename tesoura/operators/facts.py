@@ -49,13 +49,17 @@ FACT_TEXT_LIMITS = (
 )
 
 
-def attach_professional(staged: DataFrame, professionals: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_professional(
+    staged: DataFrame, professionals: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None
+) -> DataFrame:
     """Add ``professional_id`` and ``fixed_commission_rate`` by exact professional name."""
     dim = professionals.select("professional_name", "professional_id", "fixed_commission_rate")
-    return lookup_join(staged, dim, "professional_name", "left", max_rows)
+    return lookup_join(staged, dim, "professional_name", "left", max_rows, small)
 
 
-def attach_service(staged: DataFrame, services: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_service(
+    staged: DataFrame, services: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None
+) -> DataFrame:
     """Add the service's id, category, cost, duration and default rate by normalized name."""
     dim = services.select(
         "service_name",
@@ -65,15 +69,17 @@ def attach_service(staged: DataFrame, services: DataFrame, max_rows: int = MAX_B
         "duration_seconds",
         "default_commission_percentage",
     )
-    return lookup_join(staged, dim, "service_name", "left", max_rows)
+    return lookup_join(staged, dim, "service_name", "left", max_rows, small)
 
 
-def attach_exception(sales: DataFrame, exceptions: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_exception(
+    sales: DataFrame, exceptions: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None
+) -> DataFrame:
     """Add ``exception_percentage`` for the (professional_id, service_id) pair; NULL ids never match."""
     rules = exceptions.select(
         "professional_id", "service_id", F.col("commission_percentage").alias("exception_percentage")
     )
-    return lookup_join(sales, rules, ["professional_id", "service_id"], "left", max_rows)
+    return lookup_join(sales, rules, ["professional_id", "service_id"], "left", max_rows, small)
 
 
 def resolve_commission_rate(df: DataFrame) -> DataFrame:
@@ -121,11 +127,16 @@ def enrich_sales(
     services: DataFrame,
     exceptions: DataFrame,
     max_rows: int = MAX_BROADCAST_ROWS,
+    small: tuple[bool | None, bool | None, bool | None] = (None, None, None),
 ) -> DataFrame:
-    """Staged sales with every lookup, the rate waterfall, commission and margin."""
-    s = attach_professional(staged, professionals, max_rows)
-    s = attach_service(s, services, max_rows)
-    s = attach_exception(s, exceptions, max_rows)
+    """Staged sales with every lookup, the rate waterfall, commission and margin.
+
+    ``small`` tells, per dimension (professionals, services, exceptions),
+    whether it is already known to be small enough to broadcast.
+    """
+    s = attach_professional(staged, professionals, max_rows, small[0])
+    s = attach_service(s, services, max_rows, small[1])
+    s = attach_exception(s, exceptions, max_rows, small[2])
     return add_margin(add_commission(resolve_commission_rate(s)))
 
 
@@ -136,6 +147,7 @@ def build_fact_sales(
     exceptions: DataFrame,
     max_rows: int = MAX_BROADCAST_ROWS,
     extra: tuple[str, ...] = (),
+    small: tuple[bool | None, bool | None, bool | None] = (None, None, None),
 ) -> DataFrame:
     """One fact row per raw sales row, as the warehouse stores it.
 
@@ -144,7 +156,7 @@ def build_fact_sales(
     working columns to carry along (``level``, ``line_id``).
     """
     staged = add_calendar(stage_sales(raw))
-    e = enrich_sales(staged, professionals, services, exceptions, max_rows)
+    e = enrich_sales(staged, professionals, services, exceptions, max_rows, small)
     cols = [
         F.col("unique_hash").alias("source_id"),
         "service_date",

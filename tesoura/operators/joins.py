@@ -23,15 +23,20 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     max_rows: int = MAX_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup side.
 
-    The lookup is broadcast when its row count is proven to be under
-    ``max_rows``; otherwise the join is left to a shuffle join, where adaptive
-    execution splits skewed keys (one professional may hold a large share of
-    all sales lines).
+    The lookup is broadcast when it is proven small: ``small`` says so when
+    the caller already knows its size (a stored dimension's bytes, a counted
+    materialization); otherwise its row count is checked against
+    ``max_rows``.  A side that is not small is left to a shuffle join, where
+    adaptive execution splits skewed keys (one professional may hold a large
+    share of all sales lines).
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    if small is None:
+        small = fits_broadcast(lookup, max_rows)
+    side = F.broadcast(lookup) if small else lookup
     return facts.join(side, on, how)
 
 

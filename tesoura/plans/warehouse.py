@@ -21,17 +21,17 @@ import datetime as dt
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesoura.functions.temporal import month_start
 from tesoura.operators import dimensions as dims
 from tesoura.operators.expenses import screen_expenses
 from tesoura.operators.facts import build_fact_sales, fact_bounds_violation
-from tesoura.operators.joins import anti_join, spread_ids
+from tesoura.operators.joins import MAX_BROADCAST_ROWS, anti_join, spread_ids
 from tesoura.operators.sales_typing import RAW_COLUMNS, type_sales
 from tesoura.operators.staging import stage_sales
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import materialize, materialize_counted
 from tesoura.sources.warehouse_store import TABLES, WarehouseStore
 
 STRICT = "strict"
@@ -40,6 +40,9 @@ QUARANTINE = "quarantine"
 # Report code stamped on every raw sales row.
 SOURCE_REPORT = "304"
 
+# Largest stored dimension (bytes on storage) broadcast to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 class SalesRejected(RuntimeError):
     """A strict load met a sales line whose date, quantity or amount cannot be read."""
@@ -90,63 +93,90 @@ class SalesWarehouse:
     # ------------------------------------------------------------- quarantine
 
     def set_aside(self, table_name: str, rows: DataFrame) -> int:
-        """Append (row_id, rule) rows to the quarantine, skipping ones already recorded."""
+        """Append (row_id, rule) rows to the quarantine; returns how many rows were set aside.
+
+        Rows already recorded by an earlier run are not recorded again.  The
+        count covers every given row and is taken during the write.
+        """
+        obs = Observation(f"set_aside_{table_name}")
         tagged = rows.select(
             F.lit(table_name).alias("table_name"),
             F.col("row_id").cast("long").alias("row_id"),
             F.col("rule"),
             F.lit(self.run_id).alias("run_id"),
-        )
-        known = self.store.read("quarantine").filter(F.col("table_name") == table_name)
-        fresh = tagged.join(known.select("table_name", "row_id", "rule"), ["table_name", "row_id", "rule"], "left_anti")
-        return self.store.append("quarantine", fresh)
+        ).observe(obs, F.count(F.lit(1)).alias("rows"))
+        if self.store.current_path("quarantine") is not None:
+            known = self.store.read("quarantine").filter(F.col("table_name") == table_name)
+            tagged = tagged.join(
+                known.select("table_name", "row_id", "rule"), ["table_name", "row_id", "rule"], "left_anti"
+            )
+        self.store.append("quarantine", tagged)
+        return int(obs.get.get("rows", 0))
+
+    def _small(self, table: str) -> bool:
+        """A stored dimension is broadcast when its files are under the byte limit."""
+        return self.store.size_bytes(table) <= MAX_BROADCAST_BYTES
 
     # ----------------------------------------------------------- curated data
 
     def load_professionals(self, staff: DataFrame) -> tuple[int, int]:
         """Insert staff register rows whose name is new; returns (loaded, set aside)."""
         dim, aside = dims.load_professionals(staff)
-        existing = self.store.read("dim_professionals")
-        base = dims.max_id(existing, "professional_id")
-        new = anti_join(dim, existing, "professional_name").withColumn(
-            "professional_id", F.col("professional_id") + F.lit(base)
-        )
-        n_new = new.count()
-        if n_new:
-            self.store.write_version("dim_professionals", existing.unionByName(new))
-        self.set_aside("staff", aside)
-        return n_new, aside.count()
-
-    def service_dimension_from(self, catalog: DataFrame) -> DataFrame:
-        """The service dimension a quarantine catalog load would produce (not written)."""
-        return dims.build_services(dims.screen_catalog(catalog))
-
-    def load_commission_overrides(self, overrides: DataFrame, services: DataFrame | None = None) -> tuple[int, int]:
+        obs = Observation("professionals_added")
+        if self.store.current_path("dim_professionals") is None:
+            version = dim.observe(obs, F.count(F.lit(1)).alias("rows"))
+        else:
+            existing = self.store.read("dim_professionals")
+            base = dims.max_id(existing, "professional_id")
+            new = anti_join(dim, existing, "professional_name").withColumn(
+                "professional_id", (F.col("professional_id") + F.lit(base)).cast("int")
+            )
+            version = existing.unionByName(new.observe(obs, F.count(F.lit(1)).alias("rows")))
+        self.store.write_version("dim_professionals", version)
+        n_aside = self.set_aside("staff", aside)
+        return int(obs.get.get("rows", 0)), n_aside
+
+    def service_dimension_from(self, catalog: DataFrame) -> tuple[DataFrame, bool]:
+        """The service dimension a quarantine catalog load would produce (checkpointed, not
+        written to the warehouse), and whether it is small enough to broadcast."""
+        dim, rows = materialize_counted(dims.build_services(dims.screen_catalog(catalog)))
+        return dim, rows <= MAX_BROADCAST_ROWS
+
+    def load_commission_overrides(
+        self, overrides: DataFrame, services: tuple[DataFrame, bool] | None = None
+    ) -> tuple[int, int]:
         """Resolve rate overrides to ids and upsert them by (professional, service); later entries win."""
         profs = self.store.read("dim_professionals")
-        services = services if services is not None else self.store.read("dim_services")
-        kept, aside = dims.load_commission_overrides(overrides, profs, services)
-        existing = self.store.read("dim_commission_exceptions")
-        merged = existing.withColumn("_new", F.lit(0)).unionByName(kept.withColumn("_new", F.lit(1)))
-        w = Window.partitionBy("professional_id", "service_id").orderBy(
-            F.col("created_at").desc(), F.col("_new").desc()
-        )
-        latest = merged.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank", "_new")
+        if services is None:
+            services = (self.store.read("dim_services"), self._small("dim_services"))
+        small = (self._small("dim_professionals"), services[1])
+        kept, aside = dims.load_commission_overrides(overrides, profs, services[0], small)
+        obs = Observation("exceptions_loaded")
+        kept = kept.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if self.store.current_path("dim_commission_exceptions") is None:
+            latest = kept
+        else:
+            existing = self.store.read("dim_commission_exceptions")
+            merged = existing.withColumn("_new", F.lit(0)).unionByName(kept.withColumn("_new", F.lit(1)))
+            w = Window.partitionBy("professional_id", "service_id").orderBy(
+                F.col("created_at").desc(), F.col("_new").desc()
+            )
+            latest = merged.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank", "_new")
         self.store.write_version("dim_commission_exceptions", latest)
-        self.set_aside("commission_overrides", aside)
-        return kept.count(), aside.count()
+        n_aside = self.set_aside("commission_overrides", aside)
+        return int(obs.get.get("rows", 0)), n_aside
 
     def load_expenses(self, entries: DataFrame) -> tuple[int, int]:
         """Append valid expense entries not yet loaded; set the others aside."""
         screened = screen_expenses(entries)
         kept = screened.filter(F.col("reason").isNull()).drop("reason")
-        fresh = anti_join(kept, self.store.read("fact_expenses"), "expense_id")
-        n = self.store.append("fact_expenses", fresh)
+        if self.store.current_path("fact_expenses") is not None:
+            kept = anti_join(kept, self.store.read("fact_expenses"), "expense_id")
+        n = self.store.append("fact_expenses", kept)
         aside = screened.filter(F.col("reason").isNotNull()).select(
             F.col("expense_id").alias("row_id"), F.col("reason").alias("rule")
         )
-        self.set_aside("expense_entries", aside)
-        return n, aside.count()
+        return n, self.set_aside("expense_entries", aside)
 
     def load_curated_tables(
         self, staff: DataFrame, overrides: DataFrame, catalog: DataFrame, expenses: DataFrame
@@ -167,35 +197,36 @@ class SalesWarehouse:
     def load_service_catalog(self, catalog: DataFrame) -> SourceSummary:
         """Upsert the catalog into the service dimension as a new version (last line per name wins)."""
         summary = SourceSummary("catalog")
-        screened = dims.screen_catalog(catalog)
         stats = catalog.agg(F.count(F.lit(1)), F.countDistinct("source_file")).first()
         summary.rows_read, summary.files_found = int(stats[0]), int(stats[1])
+        screened = dims.screen_catalog(catalog)
         bad = dims.catalog_set_aside(screened)
-        n_bad = bad.count()
-        if self.policy == STRICT and n_bad:
+        if self.policy == STRICT and bad.limit(1).count():
             summary.skipped = True
             self.summaries["catalog"] = summary
             return summary
-        existing = self.store.read("dim_services")
-        if existing.limit(1).count() == 0:
-            dim = dims.build_services(screened)
-            appended = dim.count()
+        obs = Observation("services_added")
+        if self.store.current_path("dim_services") is None:
+            dim = dims.build_services(screened).observe(obs, F.count(F.lit(1)).alias("rows"))
         else:
-            upserted = dims.upsert_services(existing, screened)
-            appended = upserted.filter("NOT existed").count()
-            dim = upserted.drop("existed")
+            upserted = dims.upsert_services(self.store.read("dim_services"), screened)
+            added = F.sum(F.when(~F.col("existed"), 1).otherwise(0))
+            dim = upserted.observe(obs, F.coalesce(added, F.lit(0)).alias("rows")).drop("existed")
         self.store.write_version("dim_services", dim)
-        summary.rows_appended = appended
-        if n_bad:
-            self.set_aside("catalog_lines", bad)
-        summary.rows_set_aside = n_bad
+        summary.rows_appended = int(obs.get.get("rows", 0))
+        if self.policy == QUARANTINE:
+            summary.rows_set_aside = self.set_aside("catalog_lines", bad)
         self.summaries["catalog"] = summary
         return summary
 
     # -------------------------------------------------------------- raw sales
 
-    def load_raw_sales(self, report: DataFrame) -> tuple[SourceSummary, list]:
-        """Append one raw row per new fingerprint; returns the summary and the batch's months."""
+    def load_raw_sales(self, report: DataFrame) -> tuple[SourceSummary, list | None]:
+        """Append one raw row per new fingerprint.
+
+        Returns the summary and the service months the batch touches (None when
+        the raw table was empty before, meaning every month).
+        """
         summary = SourceSummary("sales")
         typed = type_sales(report)
         stats = report.agg(F.count(F.lit(1)), F.countDistinct("source_file")).first()
@@ -207,12 +238,14 @@ class SalesWarehouse:
             "service_month", month_start(F.col("service_date"))
         )
         winners = first_line_per_hash(valid)
-        months = months_of(valid)
-        raw = self.store.read("raw_sales")
-        seen = raw.filter(F.col("service_month").isin(months)).select("service_month", "unique_hash")
-        new = anti_join(winners, seen, ["service_month", "unique_hash"])
-        base = dims.max_id(raw, "id")
-        rows = spread_ids(new, "id", base).select(
+        months, base = None, 0
+        if self.store.current_path("raw_sales") is not None:
+            raw = self.store.read("raw_sales")
+            months = months_of(valid)
+            seen = raw.filter(F.col("service_month").isin(months)).select("service_month", "unique_hash")
+            winners = anti_join(winners, seen, ["service_month", "unique_hash"])
+            base = dims.max_id(raw, "id")
+        rows = spread_ids(winners, "id", base).select(
             "id",
             *[c for c in RAW_COLUMNS if c != "unique_hash"],
             F.lit(SOURCE_REPORT).alias("source_report"),
@@ -223,8 +256,7 @@ class SalesWarehouse:
         summary.rows_appended = self.store.append("raw_sales", rows, "service_month")
         if self.policy == QUARANTINE:
             aside = rejected.select(F.col("line_id").alias("row_id"), F.col("reject_reason").alias("rule"))
-            self.set_aside("report_lines", aside)
-            summary.rows_set_aside = rejected.count()
+            summary.rows_set_aside = self.set_aside("report_lines", aside)
         self.summaries["sales"] = summary
         return summary, months
 
@@ -233,31 +265,35 @@ class SalesWarehouse:
     def pending_raw(self, months: list | None) -> DataFrame:
         """Raw rows (in the given months, or all) that have no fact yet."""
         raw = self.store.read("raw_sales")
-        facts = self.store.read("fact_sales")
         if months is not None:
             raw = raw.filter(F.col("service_month").isin(months))
+        if self.store.current_path("fact_sales") is None:
+            return raw
+        facts = self.store.read("fact_sales")
+        if months is not None:
             facts = facts.filter(F.col("service_month").isin(months))
         return anti_join(raw, facts, ["service_month", "unique_hash"])
 
     def seed_professionals(self, months: list | None = None) -> int:
         """Add professionals named in pending raw sales but missing from the dimension."""
         dim = self.store.read("dim_professionals")
-        seeded = dims.seed_professionals(self.pending_raw(months), dim)
-        n = seeded.count()
-        if n:
-            self.store.write_version("dim_professionals", dim.unionByName(seeded))
-        return n
+        obs = Observation("professionals_seeded")
+        seeded = dims.seed_professionals(self.pending_raw(months), dim).observe(obs, F.count(F.lit(1)).alias("rows"))
+        self.store.write_version("dim_professionals", dim.unionByName(seeded))
+        return int(obs.get.get("rows", 0))
 
     def refresh_facts(self, months: list | None = None) -> SourceSummary:
         """Append frozen facts for pending raw rows, computed with today's dimensions."""
         summary = SourceSummary("facts")
         pending = self.pending_raw(months)
+        read_obs = Observation("facts_pending")
         facts = build_fact_sales(
-            pending,
+            pending.observe(read_obs, F.count(F.lit(1)).alias("rows")),
             self.store.read("dim_professionals"),
             self.store.read("dim_services"),
             self.store.read("dim_commission_exceptions"),
             extra=("level", "line_id"),
+            small=tuple(self._small(t) for t in ("dim_professionals", "dim_services", "dim_commission_exceptions")),
         )
         checked = fact_bounds_violation(facts)
         if self.policy == STRICT:
@@ -266,17 +302,16 @@ class SalesWarehouse:
             good = checked
         else:
             good = checked.filter(F.col("bounds_rule").isNull())
-            aside = checked.filter(F.col("bounds_rule").isNotNull()).select(
-                F.col("line_id").alias("row_id"), F.col("bounds_rule").alias("rule")
-            )
         rows = good.drop("line_id").withColumnRenamed("level", "commission_level").withColumn(
             "created_at", F.lit(self.started).cast("timestamp_ntz")
         )
-        summary.rows_read = pending.count()
         summary.rows_appended = self.store.append("fact_sales", rows, "service_month")
+        summary.rows_read = int(read_obs.get.get("rows", 0))
         if self.policy == QUARANTINE:
-            self.set_aside("raw_sales", aside)
-            summary.rows_set_aside = aside.count()
+            aside = checked.filter(F.col("bounds_rule").isNotNull()).select(
+                F.col("line_id").alias("row_id"), F.col("bounds_rule").alias("rule")
+            )
+            summary.rows_set_aside = self.set_aside("raw_sales", aside)
         self.summaries["facts"] = summary
         return summary
 
@@ -306,7 +341,7 @@ class SalesWarehouse:
         """
         self.load_service_catalog(catalog)
         _, months = self.load_raw_sales(report)
-        before = dims.max_id(self.store.read("dim_professionals"), "professional_id")
+        before = dims.max_id(self.store.read("dim_professionals"), "professional_id") if onboard else 0
         self.seed_professionals(months)
         if onboard:
             self.onboard_commissions(before)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +38,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and count its rows in the same job."""
+    checkpoint_root(df.sparkSession)
+    obs = Observation("materialized_rows")
+    done = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return done, int(obs.get.get("rows", 0))
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored below ``path`` (0 when absent); a file-system call, no Spark job."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

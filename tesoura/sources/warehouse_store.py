@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tesoura.sources import schemas
-from tesoura.sources.storage import list_children, path_exists
+from tesoura.sources.storage import list_children, path_exists, size_bytes
 
 TABLES = {
     "raw_sales": ("raw/sales", schemas.RAW_SALES, False),
@@ -58,11 +58,17 @@ class WarehouseStore:
     def versions(self, table: str) -> list[str]:
         """Complete versions of a dimension, oldest first."""
         base = self.path(table)
-        return [
+        done = [
             v
             for v in list_children(self.spark, base)
-            if v.startswith("v") and path_exists(self.spark, f"{base}/{v}/{SUCCESS}")
+            if v[:1] == "v" and v[1:].isdigit() and path_exists(self.spark, f"{base}/{v}/{SUCCESS}")
         ]
+        return sorted(done, key=lambda v: int(v[1:]))
+
+    def next_version(self, table: str) -> str:
+        """Name of the next version folder (after every existing one, complete or not)."""
+        existing = [v for v in list_children(self.spark, self.path(table)) if v[:1] == "v" and v[1:].isdigit()]
+        return f"v{max((int(v[1:]) for v in existing), default=0) + 1:06d}"
 
     def current_path(self, table: str) -> str | None:
         if self.versioned(table):
@@ -88,11 +94,13 @@ class WarehouseStore:
 
     # ---------------------------------------------------------------- writing
 
+    def size_bytes(self, table: str) -> int:
+        p = self.current_path(table)
+        return size_bytes(self.spark, p) if p else 0
+
     def write_version(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of a dimension; it is in force once complete."""
-        existing = [v for v in list_children(self.spark, self.path(table)) if v.startswith("v")]
-        nxt = max((int(v[1:]) for v in existing), default=0) + 1
-        target = f"{self.path(table)}/v{nxt:06d}"
+        target = f"{self.path(table)}/{self.next_version(table)}"
         cols = self.columns(table)
         df.select(*cols).write.mode("errorifexists").parquet(target)
         return target
