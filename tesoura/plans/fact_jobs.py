@@ -8,10 +8,10 @@ fingerprint).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tesoura.operators import facts as fx
 from tesoura.operators.staging import stage_sales
+from tesoura.plans import duckdb_sql as Q
 from tesoura.plans.model import model_from_tables
 
 
@@ -71,5 +71,32 @@ def fact_rows(spark: SparkSession, tables_dir: str, with_level: bool = False) ->
     return model_from_tables(spark, tables_dir).facts(with_level)
 
 
-def fact_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_rows(spark, tables_dir, with_level=True).withColumn("level", F.col("level"))
+# Reference SQL (DuckDB) of the queries above, over the input tables.
+_DIMS = ",\n".join([Q.TYPED, Q.STAGED, Q.RAW, Q.CLEAN_CATALOG, Q.SERVICES, Q.STAFF_SCREENED, Q.STAFF_DIM, Q.PROFESSIONALS, Q.EXCEPTIONS])
+_ENRICHED = f"""WITH {_DIMS},
+enriched AS (
+  SELECT s.line_id, s.total_amount, p.professional_id, v.service_id, v.avg_cost,
+    e.commission_percentage AS exception_percentage,
+    coalesce(e.commission_percentage, p.fixed_commission_rate, v.default_commission_percentage, 0)::DECIMAL(5,2) AS commission_percent,
+    CASE WHEN e.commission_percentage IS NOT NULL THEN 'exception' WHEN p.fixed_commission_rate IS NOT NULL THEN 'fixed'
+         WHEN v.default_commission_percentage IS NOT NULL THEN 'service' ELSE 'zero' END AS level
+  FROM staged s
+  LEFT JOIN professionals p ON p.professional_name = s.professional_name
+  LEFT JOIN services v ON v.service_name = s.service_name
+  LEFT JOIN exceptions e ON e.professional_id = p.professional_id AND e.service_id = v.service_id)"""
+
+ATTACH_PROFESSIONAL_SQL = f"""WITH {_DIMS}
+SELECT s.line_id, s.professional_name, p.professional_id
+FROM staged s LEFT JOIN professionals p ON p.professional_name = s.professional_name"""
+ATTACH_SERVICE_SQL = f"""WITH {_DIMS}
+SELECT s.line_id, s.service_name, v.service_id, v.base_category, v.avg_cost, v.duration_seconds,
+  v.default_commission_percentage
+FROM staged s LEFT JOIN services v ON v.service_name = s.service_name"""
+ATTACH_EXCEPTION_SQL = f"{_ENRICHED} SELECT line_id, professional_id, service_id, exception_percentage FROM enriched"
+RESOLVE_COMMISSION_RATE_SQL = f"{_ENRICHED} SELECT line_id, commission_percent, level FROM enriched"
+ADD_COMMISSION_SQL = f"""{_ENRICHED} SELECT line_id, total_amount, commission_percent,
+  round(total_amount * commission_percent * 0.01, 2)::DECIMAL(10,2) AS commission_value FROM enriched"""
+ADD_MARGIN_SQL = f"""{_ENRICHED} SELECT line_id, coalesce(avg_cost, 0)::DECIMAL(10,2) AS service_avg_cost,
+  round(total_amount - total_amount * commission_percent * 0.01 - coalesce(avg_cost, 0), 2)::DECIMAL(10,2)
+    AS contribution_margin FROM enriched"""
+BUILD_FACT_SALES_SQL = f"WITH {Q.WAREHOUSE_CTES} SELECT {Q.FACT_COLUMNS_SQL} FROM facts_all"

@@ -14,6 +14,7 @@ from tesoura.operators import reports as rp
 from tesoura.operators.expenses import expenses_by_month as expenses_by_month_op
 from tesoura.operators.expenses import load_expenses
 from tesoura.operators.sales_typing import fingerprint_sales
+from tesoura.plans import duckdb_sql as Q
 from tesoura.plans.fact_jobs import fact_rows
 from tesoura.sources import tables as T
 
@@ -78,3 +79,69 @@ def duplicate_export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "professional_name", "client_name", "total_amount", "payment_method",
     ))
     return audits.duplicate_export_audit(hashed.select("line_id", "source_file", "unique_hash"))
+
+
+# Reference SQL (DuckDB) of the reports above, over the input tables.
+_FACTS = f"WITH {Q.WAREHOUSE_CTES}"
+MARGIN_REPORT_SQL = f"""{_FACTS}
+SELECT service_month, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
+  sum(commission_value)::DECIMAL(20,2) AS commission_value, sum(service_avg_cost)::DECIMAL(20,2) AS service_avg_cost,
+  sum(contribution_margin)::DECIMAL(20,2) AS contribution_margin
+FROM facts GROUP BY service_month"""
+PRODUCTIVITY_REPORT_SQL = f"""{_FACTS},
+q AS (SELECT professional_name, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS revenue,
+        sum(service_duration_seconds)::BIGINT AS service_seconds
+      FROM facts WHERE gross_revenue IS NOT NULL AND service_duration_seconds > 0 GROUP BY professional_name)
+SELECT professional_name, lines, revenue, service_seconds,
+  {Q.exact_ratio('revenue', 'service_seconds', 3600)} AS revenue_per_hour FROM q"""
+PAYMENT_SPLIT_SQL = f"""{_FACTS},
+a AS (SELECT service_month, payment_method, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS revenue
+      FROM facts GROUP BY service_month, payment_method),
+b AS (SELECT *, sum(revenue) OVER (PARTITION BY service_month) AS month_revenue FROM a)
+SELECT service_month, payment_method, lines, revenue, {Q.exact_share('revenue', 'month_revenue')} AS share_percent FROM b"""
+MARGIN_BY_MONTH_PROFESSIONAL_SQL = f"""{_FACTS}
+SELECT service_month, professional_name, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
+  sum(commission_value)::DECIMAL(20,2) AS commission_value, sum(contribution_margin)::DECIMAL(20,2) AS contribution_margin
+FROM facts GROUP BY service_month, professional_name"""
+COMMISSION_BY_LEVEL_SQL = f"""{_FACTS}
+SELECT service_month, level, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
+  sum(commission_value)::DECIMAL(20,2) AS commission_value
+FROM facts GROUP BY service_month, level"""
+MONTHLY_RESULT_SQL = f"""{_FACTS}, {Q.EXPENSES_KEPT},
+m AS (SELECT service_month AS month, sum(contribution_margin) AS margin FROM facts GROUP BY 1),
+x AS (SELECT reference_month AS month, sum(amount) AS spent FROM expenses_kept GROUP BY 1)
+SELECT coalesce(m.month, x.month) AS month, coalesce(m.margin, 0)::DECIMAL(20,2) AS contribution_margin,
+  coalesce(x.spent, 0)::DECIMAL(20,2) AS expenses,
+  (coalesce(m.margin, 0)::DECIMAL(20,2) - coalesce(x.spent, 0)::DECIMAL(20,2))::DECIMAL(21,2) AS net_result
+FROM m FULL OUTER JOIN x ON m.month = x.month"""
+EXPENSES_BY_MONTH_SQL = f"""WITH {Q.EXPENSES_KEPT}
+SELECT reference_month, expense_type, category, count(*)::BIGINT AS entries, sum(amount)::DECIMAL(20,2) AS amount,
+  count(installments)::BIGINT AS installment_entries
+FROM expenses_kept GROUP BY reference_month, expense_type, category"""
+REVENUE_BY_WEEKDAY_SQL = f"""{_FACTS}
+SELECT weekday_number, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
+  sum(contribution_margin)::DECIMAL(20,2) AS contribution_margin
+FROM facts GROUP BY weekday_number"""
+CATEGORY_MIX_SQL = f"""{_FACTS},
+a AS (SELECT service_month, category, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS revenue
+      FROM facts GROUP BY service_month, category),
+b AS (SELECT *, sum(revenue) OVER (PARTITION BY service_month) AS month_revenue FROM a)
+SELECT service_month, category, lines, revenue, {Q.exact_share('revenue', 'month_revenue')} AS share_percent FROM b"""
+TOP_SERVICES_BY_REVENUE_SQL = f"""{_FACTS},
+a AS (SELECT service_month, service_name, sum(gross_revenue)::DECIMAL(20,2) AS revenue FROM facts
+      GROUP BY service_month, service_name HAVING sum(gross_revenue) IS NOT NULL)
+SELECT service_month, rank::INTEGER AS rank, service_name, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY service_month ORDER BY revenue DESC, service_name ASC) AS rank FROM a)
+WHERE rank <= 10"""
+EXPORT_LAG_PROFILE_SQL = f"""WITH l AS (
+  SELECT strptime(regexp_extract(source_file, '(?:^|/)([0-9]{{4}}-[0-9]{{2}})(?:/|$)', 1) || '-01', '%Y-%m-%d')::DATE AS file_month,
+    date_trunc('month', {Q.day_first('service_date')})::DATE AS service_month,
+    source_file LIKE '%\\_b.csv' ESCAPE '\\' AS reexport
+  FROM report_lines)
+SELECT file_month, date_diff('month', service_month, file_month)::INTEGER AS lag_months, reexport, count(*)::BIGINT AS lines
+FROM l WHERE service_month IS NOT NULL GROUP BY ALL"""
+DUPLICATE_EXPORT_AUDIT_SQL = f"""WITH {Q.TYPED},
+f AS (SELECT source_file, line_id, min(line_id) OVER (PARTITION BY unique_hash) AS first_line FROM typed)
+SELECT source_file, count(*)::BIGINT AS lines, sum((line_id > first_line)::INTEGER)::BIGINT AS repeated_lines,
+  (count(*) - sum((line_id > first_line)::INTEGER))::BIGINT AS new_lines
+FROM f GROUP BY source_file"""
