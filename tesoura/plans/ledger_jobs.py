@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tesoura.functions.contacts import format_phone
 from tesoura.functions.text import fold_name, map_payment_label
 from tesoura.operators import ledger as lg
+from tesoura.plans import duckdb_sql as Q
 from tesoura.plans.ledger_sync import ledger_batch
 from tesoura.plans.ledger_sync import sync_ledger as sync_into
 from tesoura.sources import tables as T
@@ -103,3 +104,32 @@ def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(before, appended, after)], "rows_before bigint, rows_appended bigint, rows_after bigint"
     )
+
+
+# Reference SQL (DuckDB) of the ledger queries above, over the input tables.
+KEEP_NUMERIC_TOTALS_SQL = f"""SELECT line_id, {Q.amount('total_amount')} AS total_amount FROM report_lines
+WHERE {Q.amount('total_amount')} IS NOT NULL"""
+ADD_EXTERNAL_ID_SQL = f"WITH {Q.APPOINTMENTS} SELECT line_id, external_id FROM appointments"
+SCRUB_CONTACTS_SQL = f"""SELECT line_id, {Q.scrub_phone('client_phone')} AS client_phone,
+  {Q.blank('client_name')} AS client_name FROM report_lines"""
+FORMAT_PHONES_SQL = f"SELECT line_id, {Q.format_phone('client_phone')} AS client_phone FROM report_lines"
+FOLD_NAMES_SQL = f"SELECT line_id, {Q.fold_name('client_name')} AS client_name FROM report_lines"
+MAP_PAYMENT_LABELS_SQL = f"SELECT line_id, {Q.ledger_payment('payment_method')} AS payment_method FROM report_lines"
+LOAD_APPOINTMENTS_SQL = f"""WITH {Q.APPOINTMENTS}
+SELECT line_id, service_date, order_code, service_name, category, quantity, total_amount, professional_name,
+  client_name, client_phone, payment_method, external_id FROM appointments"""
+_LEDGER_KEYS = "ledger_keys AS (SELECT DISTINCT external_id FROM ledger_rows WHERE external_id IS NOT NULL)"
+NEW_APPOINTMENTS_SQL = f"""WITH {Q.APPOINTMENTS}, {_LEDGER_KEYS}
+SELECT line_id, external_id FROM appointments WHERE external_id NOT IN (SELECT external_id FROM ledger_keys)"""
+FORMAT_LEDGER_SQL = f"WITH {Q.APPOINTMENTS}, {Q.FORMATTED} SELECT * FROM formatted"
+READ_LEDGER_SQL = "SELECT sheet_row, external_id FROM ledger_rows"
+SYNC_LEDGER_SQL = f"""WITH {Q.APPOINTMENTS}, {Q.FORMATTED}, {_LEDGER_KEYS}
+SELECT * FROM formatted WHERE external_id NOT IN (SELECT external_id FROM ledger_keys)"""
+SYNC_LEDGER_RERUN_SQL = f"""WITH {Q.APPOINTMENTS}, {_LEDGER_KEYS},
+n AS (SELECT count(*) AS c FROM appointments WHERE external_id NOT IN (SELECT external_id FROM ledger_keys))
+SELECT (SELECT count(*) FROM ledger_rows)::BIGINT AS ledger_before, (SELECT c FROM n)::BIGINT AS first_appended,
+  0::BIGINT AS second_appended, ((SELECT count(*) FROM ledger_rows) + (SELECT c FROM n))::BIGINT AS ledger_after"""
+APPEND_LEDGER_SQL = f"""WITH {Q.APPOINTMENTS}, {_LEDGER_KEYS},
+n AS (SELECT count(*) AS c FROM appointments WHERE external_id NOT IN (SELECT external_id FROM ledger_keys))
+SELECT (SELECT count(*) FROM ledger_rows)::BIGINT AS rows_before, (SELECT c FROM n)::BIGINT AS rows_appended,
+  ((SELECT count(*) FROM ledger_rows) + (SELECT c FROM n))::BIGINT AS rows_after"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tesoura.operators import dimensions as dims
 from tesoura.operators.facts import FACT_COLUMNS
 from tesoura.operators.sales_typing import RAW_COLUMNS
+from tesoura.plans import duckdb_sql as Q
 from tesoura.plans.warehouse import QUARANTINE, STRICT, SalesRejected, SalesWarehouse, init_warehouse as init_tables
 from tesoura.sources import tables as T
 from tesoura.sources.storage import fresh_dir, materialize
@@ -191,3 +192,51 @@ def refresh_warehouse_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 def init_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create an empty warehouse (three layers, all tables, the staging view) and list what was made."""
     return init_tables(spark, fresh_dir(spark, "warehouse"))
+
+
+# Reference SQL (DuckDB) of the loads above whose results are fixed, over the input tables.
+_ALL = f"WITH {Q.WAREHOUSE_CTES}, {Q.EXPENSES_KEPT}"
+REFRESH_WAREHOUSE_QUARANTINE_SQL = f"{_ALL} SELECT {Q.FACT_COLUMNS_SQL} FROM facts"
+REFRESH_WAREHOUSE_SQL = f"""{_ALL}
+SELECT {Q.FACT_COLUMNS_SQL} FROM facts_all
+WHERE (SELECT count(*) FROM typed WHERE reject_reason IS NOT NULL) = 0
+  AND (SELECT count(*) FROM clean_catalog WHERE NOT duration_valid OR overflow IS NOT NULL) = 0"""
+LOAD_SERVICE_CATALOG_QUARANTINE_SQL = f"""WITH {Q.CLEAN_CATALOG}, {Q.SERVICES}
+SELECT service_id, service_name, base_category, base_price, avg_cost, duration_seconds,
+  default_commission_percentage, is_active FROM services"""
+LOAD_SERVICE_CATALOG_SQL = f"""{LOAD_SERVICE_CATALOG_QUARANTINE_SQL}
+WHERE (SELECT count(*) FROM clean_catalog WHERE NOT duration_valid OR overflow IS NOT NULL) = 0"""
+LOAD_PROFESSIONALS_SQL = f"WITH {Q.STAFF_SCREENED}, {Q.STAFF_DIM} SELECT * FROM staff_dim"
+LOAD_COMMISSION_OVERRIDES_SQL = f"""{_ALL}
+SELECT professional_id, service_id, professional_name, service_name, commission_percentage, created_at FROM exceptions"""
+LOAD_EXPENSES_SQL = f"WITH {Q.EXPENSES_KEPT} SELECT * FROM expenses_kept"
+LOAD_CURATED_TABLES_SQL = f"""{_ALL}
+SELECT 'dim_professionals' AS table_name, (SELECT count(*) FROM staff_dim)::BIGINT AS loaded_rows,
+  (SELECT count(*) FROM staff_screened WHERE reason IS NOT NULL)::BIGINT AS set_aside_rows
+UNION ALL SELECT 'dim_commission_exceptions', (SELECT count(*) FROM exceptions),
+  (SELECT count(*) FROM commission_overrides) - (SELECT count(*) FROM exceptions)
+UNION ALL SELECT 'fact_expenses', (SELECT count(*) FROM expenses_kept),
+  (SELECT count(*) FROM expense_entries) - (SELECT count(*) FROM expenses_kept)"""
+SEED_PROFESSIONALS_SQL = f"""{_ALL}
+SELECT professional_id::INTEGER AS professional_id, professional_name, 'PJ' AS contract_model,
+  NULL::DECIMAL(10,2) AS monthly_fixed_cost, NULL::DECIMAL(5,2) AS fixed_commission_rate, NULL::DATE AS hire_date,
+  true AS is_active FROM seeded"""
+DISTINCT_PROFESSIONALS_SQL = f"WITH {Q.TYPED}, {Q.RAW} SELECT DISTINCT {Q.repair('professional_name')} AS professional_name FROM raw"
+LOAD_SUMMARY_SQL = f"""{_ALL}
+SELECT 'catalog' AS source, (SELECT count(DISTINCT source_file) FROM catalog_lines)::BIGINT AS files_found,
+  (SELECT count(*) FROM catalog_lines)::BIGINT AS rows_read, (SELECT count(*) FROM services)::BIGINT AS rows_appended,
+  (SELECT count(*) FROM clean_catalog WHERE NOT duration_valid OR overflow IS NOT NULL)::BIGINT AS rows_set_aside,
+  false AS skipped
+UNION ALL SELECT 'sales', (SELECT count(DISTINCT source_file) FROM report_lines), (SELECT count(*) FROM report_lines),
+  (SELECT count(*) FROM raw), (SELECT count(*) FROM typed WHERE reject_reason IS NOT NULL), false
+UNION ALL SELECT 'facts', 0, (SELECT count(*) FROM raw), (SELECT count(*) FROM facts),
+  (SELECT count(*) FROM facts_all) - (SELECT count(*) FROM facts), false"""
+ONBOARD_COMMISSIONS_SQL = f"""{_ALL}
+SELECT n.professional_name, s.service_name, s.default_commission_percentage AS commission_percentage
+FROM seeded n, services s WHERE s.default_commission_percentage IS NOT NULL"""
+REFRESH_WAREHOUSE_RERUN_SQL = f"""{_ALL}
+SELECT 'raw_sales' AS table_name, (SELECT count(*) FROM raw)::BIGINT AS rows_after_first,
+  (SELECT count(*) FROM raw)::BIGINT AS rows_after_second, 0::BIGINT AS changed_rows
+UNION ALL SELECT 'dim_services', (SELECT count(*) FROM services), (SELECT count(*) FROM services), 0
+UNION ALL SELECT 'dim_professionals', (SELECT count(*) FROM professionals), (SELECT count(*) FROM professionals), 0
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM facts), (SELECT count(*) FROM facts), 0"""
