@@ -17,19 +17,19 @@ from tesoura.plans.model import model_from_tables
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model_from_tables(spark, tables_dir)
-    return fx.enrich_sales(stage_sales(m.staged_input), m.professionals, m.services, m.exceptions)
+    return fx.enrich_sales(stage_sales(m.staged_input), m.professionals, m.services, m.exceptions, small=m.sizes(True))
 
 
 def attach_professional(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model_from_tables(spark, tables_dir)
-    return fx.attach_professional(stage_sales(m.staged_input), m.professionals).select(
-        "line_id", "professional_name", "professional_id"
-    )
+    return fx.attach_professional(
+        stage_sales(m.staged_input), m.professionals, small=m.small.get("professionals")
+    ).select("line_id", "professional_name", "professional_id")
 
 
 def attach_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model_from_tables(spark, tables_dir)
-    return fx.attach_service(stage_sales(m.staged_input), m.services).select(
+    return fx.attach_service(stage_sales(m.staged_input), m.services, small=m.small.get("services")).select(
         "line_id",
         "service_name",
         "service_id",
@@ -42,8 +42,10 @@ def attach_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_exception(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model_from_tables(spark, tables_dir)
-    s = fx.attach_service(fx.attach_professional(stage_sales(m.staged_input), m.professionals), m.services)
-    return fx.attach_exception(s, m.exceptions).select(
+    small = m.sizes(True)
+    s = fx.attach_professional(stage_sales(m.staged_input), m.professionals, small=small[0])
+    s = fx.attach_service(s, m.services, small=small[1])
+    return fx.attach_exception(s, m.exceptions, small=small[2]).select(
         "line_id", "professional_id", "service_id", "exception_percentage"
     )
 
@@ -63,12 +65,18 @@ def add_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fact row per raw sale (first valid line per fingerprint), with every lookup and amount."""
     m = model_from_tables(spark, tables_dir)
-    return fx.build_fact_sales(m.raw, m.professionals, m.services, m.exceptions).select(*fx.FACT_COLUMNS)
+    return fx.build_fact_sales(m.raw, m.professionals, m.services, m.exceptions, small=m.sizes(True)).select(
+        *fx.FACT_COLUMNS
+    )
+
 
+def fact_rows(spark: SparkSession, tables_dir: str, with_level: bool = False, with_ids: bool = False) -> DataFrame:
+    """The facts a quarantine refresh of an empty warehouse stores (over-long rows set aside).
 
-def fact_rows(spark: SparkSession, tables_dir: str, with_level: bool = False) -> DataFrame:
-    """The facts a quarantine refresh of an empty warehouse stores (over-long rows set aside)."""
-    return model_from_tables(spark, tables_dir).facts(with_level)
+    Reports need no professional ids, so by default professionals first seen
+    in sales are not seeded (their id stays NULL; every amount is the same).
+    """
+    return model_from_tables(spark, tables_dir).facts(with_level, with_ids)
 
 
 # Reference SQL (DuckDB) of the queries above, over the input tables.

@@ -47,8 +47,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer partitions than cores.
+
+    Typing a report line (regular expressions, Unicode case mapping, SHA-256)
+    is CPU-heavy; a table stored as a few large files would otherwise be typed
+    by a few tasks.  Inputs that already arrive in many partitions (the usual
+    case for a large table) are left as they are, so they pay no shuffle.
+    Rows are hashed on ``key``, a unique column, so the split is even and
+    needs no sort.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, REPORT_LINES)
+    return spread(read_table(spark, tables_dir, REPORT_LINES), "line_id")
 
 
 def catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,4 +84,4 @@ def expense_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LEDGER_ROWS)
+    return spread(read_table(spark, tables_dir, LEDGER_ROWS), "sheet_row")
