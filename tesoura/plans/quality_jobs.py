@@ -12,6 +12,7 @@ from tesoura.operators.sales_typing import fingerprint_sales, type_sales
 from tesoura.operators.staging import stage_sales
 from tesoura.plans import duckdb_sql as Q
 from tesoura.sources import tables as T
+from tesoura.sources.storage import materialize
 
 
 def _curated(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -56,8 +57,12 @@ def check_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations per (table, rule) across all inputs, before a load."""
-    typed = type_sales(T.report_lines(spark, tables_dir))
+    """Violations per (table, rule) across all inputs, before a load.
+
+    Report lines are typed once (checkpointed); the reject, uniqueness and
+    length checks read that checkpoint.
+    """
+    typed = materialize(type_sales(T.report_lines(spark, tables_dir)))
     rejects = (
         typed.filter(F.col("reject_reason").isNotNull())
         .groupBy(F.lit("report_lines").alias("table_name"), F.concat(F.lit("reject:"), "reject_reason").alias("rule"))

@@ -224,13 +224,14 @@ class SalesWarehouse:
     def load_raw_sales(self, report: DataFrame) -> tuple[SourceSummary, list | None]:
         """Append one raw row per new fingerprint.
 
-        Returns the summary and the service months the batch touches (None when
-        the raw table was empty before, meaning every month).
+        The batch is typed once and checkpointed; the strict check, the raw
+        append and the quarantine all read that checkpoint.  Returns the
+        summary and the service months the batch touches (None when the raw
+        table was empty before, meaning every month).
         """
         summary = SourceSummary("sales")
-        typed = type_sales(report)
-        stats = report.agg(F.count(F.lit(1)), F.countDistinct("source_file")).first()
-        summary.rows_read, summary.files_found = int(stats[0]), int(stats[1])
+        summary.files_found = int(report.select("source_file").distinct().count())
+        typed, summary.rows_read = materialize_counted(type_sales(report))
         rejected = typed.filter(F.col("reject_reason").isNotNull())
         if self.policy == STRICT and rejected.limit(1).count():
             raise SalesRejected("sales lines with unreadable fields; nothing of sales was loaded")
@@ -283,21 +284,24 @@ class SalesWarehouse:
         return int(obs.get.get("rows", 0))
 
     def refresh_facts(self, months: list | None = None) -> SourceSummary:
-        """Append frozen facts for pending raw rows, computed with today's dimensions."""
+        """Append frozen facts for pending raw rows, computed with today's dimensions.
+
+        The new facts are built once and checkpointed; the fact append and the
+        quarantine of over-long values both read that checkpoint.
+        """
         summary = SourceSummary("facts")
-        pending = self.pending_raw(months)
-        read_obs = Observation("facts_pending")
         facts = build_fact_sales(
-            pending.observe(read_obs, F.count(F.lit(1)).alias("rows")),
+            self.pending_raw(months),
             self.store.read("dim_professionals"),
             self.store.read("dim_services"),
             self.store.read("dim_commission_exceptions"),
             extra=("level", "line_id"),
             small=tuple(self._small(t) for t in ("dim_professionals", "dim_services", "dim_commission_exceptions")),
         )
-        checked = fact_bounds_violation(facts)
+        checked, summary.rows_read = materialize_counted(fact_bounds_violation(facts))
+        too_long = checked.filter(F.col("bounds_rule").isNotNull())
         if self.policy == STRICT:
-            if checked.filter(F.col("bounds_rule").isNotNull()).limit(1).count():
+            if too_long.limit(1).count():
                 raise FactBoundsExceeded("fact values too long for the fact table; no facts were loaded")
             good = checked
         else:
@@ -306,11 +310,8 @@ class SalesWarehouse:
             "created_at", F.lit(self.started).cast("timestamp_ntz")
         )
         summary.rows_appended = self.store.append("fact_sales", rows, "service_month")
-        summary.rows_read = int(read_obs.get.get("rows", 0))
         if self.policy == QUARANTINE:
-            aside = checked.filter(F.col("bounds_rule").isNotNull()).select(
-                F.col("line_id").alias("row_id"), F.col("bounds_rule").alias("rule")
-            )
+            aside = too_long.select(F.col("line_id").alias("row_id"), F.col("bounds_rule").alias("rule"))
             summary.rows_set_aside = self.set_aside("raw_sales", aside)
         self.summaries["facts"] = summary
         return summary
