@@ -69,6 +69,11 @@ def approx_ticket_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return rp.approx_ticket_percentiles(fact_rows(spark, tables_dir))
 
 
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, revenue and margin per service day: the batch view of the streaming daily table."""
+    return rp.daily_revenue(fact_rows(spark, tables_dir))
+
+
 def export_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.export_lag_profile(T.report_lines(spark, tables_dir))
 
@@ -145,3 +150,7 @@ f AS (SELECT source_file, line_id, min(line_id) OVER (PARTITION BY unique_hash)
 SELECT source_file, count(*)::BIGINT AS lines, sum((line_id > first_line)::INTEGER)::BIGINT AS repeated_lines,
   (count(*) - sum((line_id > first_line)::INTEGER))::BIGINT AS new_lines
 FROM f GROUP BY source_file"""
+DAILY_REVENUE_SQL = f"""{_FACTS}
+SELECT service_date, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
+  sum(contribution_margin)::DECIMAL(20,2) AS contribution_margin
+FROM facts GROUP BY service_date"""

@@ -148,6 +148,12 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.raw_sales().select("unique_hash", "source_report", "extracted_at")
 
 
+def warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row a quarantine refresh sets aside: its table, row id and first failing rule."""
+    wh = quarantine_refresh(spark, tables_dir)
+    return wh.store.read("quarantine").select("table_name", "row_id", "rule")
+
+
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files found and rows read, appended and set aside per source for one quarantine refresh."""
     return quarantine_refresh(spark, tables_dir).summary_frame()
@@ -240,3 +246,30 @@ SELECT 'raw_sales' AS table_name, (SELECT count(*) FROM raw)::BIGINT AS rows_aft
 UNION ALL SELECT 'dim_services', (SELECT count(*) FROM services), (SELECT count(*) FROM services), 0
 UNION ALL SELECT 'dim_professionals', (SELECT count(*) FROM professionals), (SELECT count(*) FROM professionals), 0
 UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM facts), (SELECT count(*) FROM facts), 0"""
+WAREHOUSE_QUARANTINE_SQL = f"""{_ALL}
+SELECT 'staff' AS table_name, entry_id AS row_id, reason AS rule FROM staff_screened WHERE reason IS NOT NULL
+UNION ALL SELECT 'commission_overrides', entry_id, coalesce(first_rule, 'unique') FROM (
+  SELECT *, row_number() OVER (PARTITION BY professional_id, service_id, first_rule IS NULL
+    ORDER BY created_at DESC, entry_id DESC) AS rk FROM overrides_screened)
+  WHERE first_rule IS NOT NULL OR rk > 1
+UNION ALL SELECT 'expense_entries', expense_id,
+  CASE WHEN payment_date IS NULL OR reference_month IS NULL OR amount IS NULL THEN 'required'
+       WHEN (expense_type IS NOT NULL AND expense_type NOT IN ('Fixo', 'Variável'))
+         OR (payment_method IS NOT NULL AND payment_method NOT IN ('Dinheiro', 'PIX', 'Crédito', 'Débito')) THEN 'domain'
+       WHEN payment_method IS NOT NULL AND payment_method <> 'Crédito'
+         AND (installments IS NOT NULL OR current_installment IS NOT NULL) THEN 'installments'
+       ELSE 'bounds' END
+  FROM expense_entries WHERE expense_id NOT IN (SELECT expense_id FROM expenses_kept)
+UNION ALL SELECT 'catalog_lines', line_id, CASE WHEN NOT duration_valid THEN 'duration' ELSE overflow END
+  FROM clean_catalog WHERE NOT duration_valid OR overflow IS NOT NULL
+UNION ALL SELECT 'report_lines', line_id, reject_reason FROM typed WHERE reject_reason IS NOT NULL
+UNION ALL SELECT 'raw_sales', r.line_id,
+  CASE WHEN length(rtrim(f.order_code)) > 50 THEN 'bounds:order_code'
+       WHEN length(rtrim(f.professional_name)) > 100 THEN 'bounds:professional_name'
+       WHEN length(rtrim(f.service_name)) > 100 THEN 'bounds:service_name'
+       WHEN length(rtrim(coalesce(f.category, ''))) > 50 THEN 'bounds:category'
+       WHEN length(rtrim(f.payment_method)) > 50 THEN 'bounds:payment_method'
+       WHEN length(rtrim(f.client_name)) > 100 THEN 'bounds:client_name'
+       ELSE 'bounds:client_phone' END
+  FROM facts_all f JOIN raw r ON r.unique_hash = f.unique_hash
+  WHERE f.unique_hash NOT IN (SELECT unique_hash FROM facts)"""
