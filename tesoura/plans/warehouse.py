@@ -31,7 +31,7 @@ from tesoura.operators.facts import build_fact_sales, fact_bounds_violation
 from tesoura.operators.joins import MAX_BROADCAST_ROWS, anti_join, spread_ids
 from tesoura.operators.sales_typing import RAW_COLUMNS, type_sales
 from tesoura.operators.staging import stage_sales
-from tesoura.sources.storage import materialize, materialize_counted
+from tesoura.sources.storage import materialize, materialize_counted, read_marker, write_marker
 from tesoura.sources.warehouse_store import TABLES, WarehouseStore
 
 STRICT = "strict"
@@ -239,13 +239,13 @@ class SalesWarehouse:
             "service_month", month_start(F.col("service_date"))
         )
         winners = first_line_per_hash(valid)
-        months, base = None, 0
+        months = None
         if self.store.current_path("raw_sales") is not None:
             raw = self.store.read("raw_sales")
             months = months_of(valid)
             seen = raw.filter(F.col("service_month").isin(months)).select("service_month", "unique_hash")
             winners = anti_join(winners, seen, ["service_month", "unique_hash"])
-            base = dims.max_id(raw, "id")
+        base = self.reserve_raw_ids(winners)
         rows = spread_ids(winners, "id", base).select(
             "id",
             *[c for c in RAW_COLUMNS if c != "unique_hash"],
@@ -261,6 +261,26 @@ class SalesWarehouse:
         self.summaries["sales"] = summary
         return summary, months
 
+    def reserve_raw_ids(self, new_rows: DataFrame) -> int:
+        """Reserve an id range for this append and return its base.
+
+        Raw ids are ``base + 1 + monotonically_increasing_id()``, all below
+        ``base + (partitions + 1) * 2^33``.  That bound is recorded before the
+        append starts, so the next load starts above every id this one can
+        write, even if it stops half way.  Without a record (a table written
+        before records were kept) the base is the table's largest id.
+        """
+        previous = read_marker(self.spark, self.store.id_marker("raw_sales"))
+        if previous:
+            base = int(previous)
+        elif self.store.current_path("raw_sales") is not None:
+            base = dims.max_id(self.store.read("raw_sales"), "id")
+        else:
+            base = 0
+        span = (new_rows.rdd.getNumPartitions() + 1) << 33
+        write_marker(self.spark, self.store.id_marker("raw_sales"), str(base + span))
+        return base
+
     # ------------------------------------------------------------------ facts
 
     def pending_raw(self, months: list | None) -> DataFrame:

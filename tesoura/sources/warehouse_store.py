@@ -49,6 +49,10 @@ class WarehouseStore:
     def schema(self, table: str) -> str:
         return TABLES[table][1]
 
+    def id_marker(self, table: str) -> str:
+        """File recording the id range reserved so far (Spark readers skip '_' names)."""
+        return f"{self.path(table)}/_id_high_water"
+
     def columns(self, table: str) -> list[str]:
         return self.empty(table).columns
 
