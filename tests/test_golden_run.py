@@ -128,6 +128,8 @@ def test_ledger_rows(spark, golden):
     }
     assert sync_ledger(spark, golden["report"], ledger).count() == 0
     assert spark.read.parquet(ledger).count() == 7
+    sheet_rows = sorted(r[0] for r in spark.read.parquet(ledger).select("sheet_row").collect())
+    assert sheet_rows == list(range(2, 9))
 
 
 def test_rerun_adds_nothing(spark, golden):
