@@ -60,7 +60,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
 def _field_count(raw: Column, sep: str) -> Column:
     """Fields in a raw CSV record: separators outside quoted sections, plus one."""
     unquoted = F.regexp_replace(raw, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, "\\" + sep if sep in "|.;" else sep, -1))
+    return F.size(F.split(unquoted, f"[{sep}]", -1))
 
 
 def read_export_csv(

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from tesoura.plans.cleansing_jobs import fingerprint_sales
 from tesoura.plans.fact_jobs import build_fact_sales
 from tesoura.plans.report_jobs import margin_report, payment_split
-from tesoura.plans.cleansing_jobs import fingerprint_sales
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_text(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain(mode="formatted")
+    return capsys.readouterr().out
 
 
-def test_fact_build_runs_without_python_and_broadcasts_dimensions(spark, small_tables):
-    plan = plan_text(build_fact_sales(spark, small_tables))
+def test_fact_build_runs_without_python_and_broadcasts_dimensions(spark, small_tables, capsys):
+    plan = plan_text(build_fact_sales(spark, small_tables), capsys)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
 
 
-def test_reports_aggregate_map_side(spark, small_tables):
+def test_reports_aggregate_map_side(spark, small_tables, capsys):
     for df in (margin_report(spark, small_tables), payment_split(spark, small_tables)):
-        plan = plan_text(df)
+        plan = plan_text(df, capsys)
         assert "Python" not in plan
-        assert "HashAggregate" in plan or "partial" in plan.lower()
+        assert "HashAggregate" in plan
 
 
-def test_fingerprint_reads_only_the_hashed_columns(spark, small_tables):
-    df = fingerprint_sales(spark, small_tables)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "client_email" not in plan and "balance" not in plan
+def test_fingerprint_reads_only_the_hashed_columns(spark, small_tables, capsys):
+    plan = plan_text(fingerprint_sales(spark, small_tables), capsys)
+    read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert read_schema and all("client_email" not in line and "balance" not in line for line in read_schema)
