@@ -110,7 +110,7 @@ class SalesWarehouse:
             tagged = tagged.join(
                 known.select("table_name", "row_id", "rule"), ["table_name", "row_id", "rule"], "left_anti"
             )
-        self.store.append("quarantine", tagged)
+        self.store.append("quarantine", tagged, "table_name")
         return int(obs.get.get("rows", 0))
 
     def _small(self, table: str) -> bool:

@@ -1,7 +1,7 @@
 """Storage of the warehouse: three layers of Parquet tables under one root.
 
 * ``raw/sales``            append-only, one row per fingerprint, partitioned by service month
-* ``raw/quarantine``       rows set aside by any load, with table, row id and rule
+* ``raw/quarantine``       rows set aside by any load, with table, row id and rule, partitioned by table
 * ``dw/dim_*``             small dimensions, written as whole new versions
 * ``dw/fact_sales``        append-only, frozen facts, partitioned by service month
 * ``dw/fact_expenses``     append-only expense payments
@@ -33,6 +33,9 @@ TABLES = {
 
 SUCCESS = "_SUCCESS"
 
+# Partition column of each append-only table that has one.
+PARTITIONS = {"raw_sales": "service_month", "fact_sales": "service_month", "quarantine": "table_name"}
+
 
 class WarehouseStore:
     """Reads and writes the warehouse tables under ``root``."""
@@ -127,7 +130,7 @@ class WarehouseStore:
         if self.versioned(table):
             self.write_version(table, self.empty(table))
         else:
-            part = "service_month" if table in ("raw_sales", "fact_sales") else None
+            part = PARTITIONS.get(table)
             w = self.empty(table).write.mode("append")
             if part:
                 w = w.partitionBy(part)
