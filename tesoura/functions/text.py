@@ -12,10 +12,13 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space as Python's str.strip() sees it: every Unicode white-space
-# character plus the information separators U+001C..U+001F.  ``\z`` (not ``$``)
-# so a final line break is stripped too.
-OUTER_WHITE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
+# Outer white space as Python's str.strip() sees it: the Unicode white-space
+# characters plus the information separators U+001C..U+001F, in code point order.
+OUTER_WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Any character that Latin-1 cannot encode.
 ABOVE_LATIN1 = r"[^\x{00}-\x{ff}]"
@@ -28,7 +31,7 @@ def blank_if_null(c: Column) -> Column:
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs, NBSP, ... included)."""
-    return F.regexp_replace(c, OUTER_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(OUTER_WHITE_SPACE_CHARS))
 
 
 def trim_spaces(c: Column) -> Column:
