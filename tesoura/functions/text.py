@@ -34,11 +34,6 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(OUTER_WHITE_SPACE_CHARS))
 
 
-def trim_spaces(c: Column) -> Column:
-    """Remove leading and trailing U+0020 only; tabs and other white space stay."""
-    return F.trim(c)
-
-
 def upper_key(c: Column) -> Column:
     """Join key of a service or category on sales lines: spaces trimmed, upper-cased."""
     return F.upper(F.trim(c))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal as D
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ All rows are made up for the test.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal as D
 
 import pytest
