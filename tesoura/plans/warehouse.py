@@ -31,7 +31,8 @@ from tesoura.operators.facts import build_fact_sales, fact_bounds_violation
 from tesoura.operators.joins import MAX_BROADCAST_ROWS, anti_join, spread_ids
 from tesoura.operators.sales_typing import RAW_COLUMNS, type_sales
 from tesoura.operators.staging import stage_sales
-from tesoura.sources.storage import materialize, materialize_counted, read_marker, write_marker
+from tesoura.sources.csv_files import read_catalog_csv, read_sales_csv, with_line_ids
+from tesoura.sources.storage import materialize, materialize_counted, path_exists, read_marker, write_marker
 from tesoura.sources.warehouse_store import TABLES, WarehouseStore
 
 STRICT = "strict"
@@ -406,3 +407,33 @@ def init_warehouse(spark: SparkSession, root: str, view_prefix: str = "") -> Dat
     staged.createOrReplaceTempView(f"{view_prefix}staging_sales")
     rows.append(("staging", f"{view_prefix}staging_sales", "view", store.path("raw_sales")))
     return spark.createDataFrame(rows, "layer string, name string, kind string, location string")
+
+
+def refresh_from_exports(
+    spark: SparkSession,
+    warehouse_root: str,
+    catalog_dir: str | None,
+    sales_dir: str,
+    policy: str = QUARANTINE,
+) -> SalesWarehouse:
+    """End-to-end load from export folders: catalog CSVs, sales CSVs, seeding, facts.
+
+    A missing catalog folder is skipped (the run goes on with the stored
+    catalog).  Sales rows too short for their file's header are set aside
+    under ``short_row`` in quarantine mode and fail the run in strict mode.
+    Lines are ranked by (file, line) so the first copy of a repeated sale wins.
+    """
+    wh = SalesWarehouse(spark, warehouse_root, policy)
+    if catalog_dir and path_exists(spark, catalog_dir):
+        catalog_rows, _ = read_catalog_csv(spark, catalog_dir)
+        wh.load_service_catalog(with_line_ids(catalog_rows))
+    sales_rows, short_rows = read_sales_csv(spark, sales_dir)
+    if policy == STRICT and short_rows.limit(1).count():
+        raise SalesRejected("sales rows shorter than their header; nothing of sales was loaded")
+    if policy == QUARANTINE:
+        ranked_short = with_line_ids(short_rows)
+        wh.set_aside("sales_csv", ranked_short.select(F.col("line_id").alias("row_id"), F.col("reason").alias("rule")))
+    _, months = wh.load_raw_sales(with_line_ids(sales_rows))
+    wh.seed_professionals(months)
+    wh.refresh_facts(months)
+    return wh

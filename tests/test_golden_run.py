@@ -139,3 +139,14 @@ def test_rerun_adds_nothing(spark, golden):
     summaries = again.refresh(with_line_ids(catalog_rows), golden["report"])
     assert [s.rows_appended for s in summaries[1:]] == [0, 0]
     assert (wh.raw_sales().count(), wh.fact_sales().count()) == before
+
+
+def test_load_from_export_folders(spark, golden, tmp_path):
+    from tesoura.plans.warehouse import refresh_from_exports
+
+    root = golden["root"]
+    wh = refresh_from_exports(spark, str(tmp_path / "wh"), str(root / "catalog"), str(root / "sales"))
+    assert wh.store.read("dim_services").count() == 4
+    assert wh.raw_sales().count() == 7 and wh.fact_sales().count() == 7
+    again = refresh_from_exports(spark, str(tmp_path / "wh"), str(root / "no-catalog-here"), str(root / "sales"))
+    assert again.summaries["sales"].rows_appended == 0 and again.summaries["facts"].rows_appended == 0
