@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tesoura.functions.numbers import MONEY, PERCENT
 from tesoura.functions.text import catalog_key, repair_utf8
 from tesoura.operators.catalog import clean_catalog
-from tesoura.operators.joins import dense_ids, lookup_join
+from tesoura.operators.joins import dense_ids, fits_broadcast, lookup_join
 
 # Allowed contract models of a professional (case and accents count).
 CONTRACT_MODELS = ("PJ", "CLT", "Sócio")
@@ -262,13 +262,15 @@ def onboard_commissions(new_professionals: DataFrame, services: DataFrame, excep
     """One rule per (new professional, service) at the service's default rate.
 
     Services without a default rate and pairs that already have a rule are
-    skipped.  The result is by definition the product of the two small
-    dimensions, so the services side is broadcast.
+    skipped.  The result is by definition every pairing of the two small
+    dimensions (new professionals of one run, rated services), so the
+    services side is broadcast once its size is proven.
     """
     rated = services.filter(F.col("default_commission_percentage").isNotNull()).select(
         "service_id", "service_name", "default_commission_percentage"
     )
-    pairs = new_professionals.select("professional_id", "professional_name").crossJoin(F.broadcast(rated))
+    side = F.broadcast(rated) if fits_broadcast(rated) else rated
+    pairs = new_professionals.select("professional_id", "professional_name").crossJoin(side)
     fresh = pairs.join(exceptions.select("professional_id", "service_id"), ["professional_id", "service_id"], "left_anti")
     return fresh.select(
         "professional_id",
