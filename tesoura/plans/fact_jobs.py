@@ -21,6 +21,7 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_professional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged line with the id of its professional (exact name match), staff plus seeded."""
     m = model_from_tables(spark, tables_dir)
     return fx.attach_professional(
         stage_sales(m.staged_input), m.professionals, small=m.small.get("professionals")
@@ -28,6 +29,7 @@ def attach_professional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged line with its service's id, category, cost, duration and default rate."""
     m = model_from_tables(spark, tables_dir)
     return fx.attach_service(stage_sales(m.staged_input), m.services, small=m.small.get("services")).select(
         "line_id",
@@ -41,6 +43,7 @@ def attach_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_exception(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged line with the commission exception for its (professional, service) pair."""
     m = model_from_tables(spark, tables_dir)
     small = m.sizes(True)
     s = fx.attach_professional(stage_sales(m.staged_input), m.professionals, small=small[0])
@@ -51,14 +54,17 @@ def attach_exception(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_commission_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commission percent of each staged line and the waterfall level that set it."""
     return _enriched(spark, tables_dir).select("line_id", "commission_percent", "level")
 
 
 def add_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commission value of each staged line: total times rate over 100, rounded once."""
     return _enriched(spark, tables_dir).select("line_id", "total_amount", "commission_percent", "commission_value")
 
 
 def add_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contribution margin of each staged line: total minus unrounded commission minus cost."""
     return _enriched(spark, tables_dir).select("line_id", "service_avg_cost", "contribution_margin")
 
 

@@ -22,48 +22,58 @@ from tesoura.sources.storage import fresh_dir, materialize
 
 
 def keep_numeric_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report lines whose total reads as a number (zero and refunds included)."""
     return lg.keep_numeric_totals(T.report_lines(spark, tables_dir)).select("line_id", "total_amount")
 
 
 def add_external_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger key of each line with a numeric total: order, service and total text."""
     return lg.add_external_id(lg.keep_numeric_totals(T.report_lines(spark, tables_dir))).select(
         "line_id", "external_id"
     )
 
 
 def scrub_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client phone and name cleaned for the ledger (float suffix, null words, NULLs)."""
     return lg.scrub_contacts(T.report_lines(spark, tables_dir)).select("line_id", "client_phone", "client_name")
 
 
 def format_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client phones in the Brazilian (DD) layout where they have 10 or 11 digits."""
     return T.report_lines(spark, tables_dir).select("line_id", format_phone(F.col("client_phone")).alias("client_phone"))
 
 
 def fold_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client names as plain ASCII: stripped, repaired, accents removed."""
     return T.report_lines(spark, tables_dir).select("line_id", fold_name(F.col("client_name")).alias("client_name"))
 
 
 def map_payment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment texts with the two exact ledger relabels applied."""
     return T.report_lines(spark, tables_dir).select(
         "line_id", map_payment_label(F.col("payment_method")).alias("payment_method")
     )
 
 
 def load_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report lines prepared for the ledger: numeric totals, scrubbed contacts, keys."""
     return lg.load_appointments(T.report_lines(spark, tables_dir)).select(*lg.APPOINTMENT_COLUMNS)
 
 
 def new_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointments whose key the given ledger does not hold yet (repeats in the batch kept)."""
     appointments = lg.load_appointments(T.report_lines(spark, tables_dir))
     ledger = read_keys(spark, T.table_path(tables_dir, T.LEDGER_ROWS))
     return lg.new_appointments(appointments, ledger).select("line_id", "external_id")
 
 
 def format_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointments in the ledger's eleven columns (plus line_id), origin 'Agenda'."""
     return lg.format_ledger(lg.load_appointments(T.report_lines(spark, tables_dir)))
 
 
 def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row number and key of every row of the given ledger."""
     return read_keys(spark, T.table_path(tables_dir, T.LEDGER_ROWS))
 
 

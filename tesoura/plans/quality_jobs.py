@@ -24,18 +24,22 @@ def _curated(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs in required columns of the hand-kept tables, one row per value."""
     return q.check_required(_curated(spark, tables_dir))
 
 
 def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract models, expense types and expense payment methods outside their lists."""
     return q.check_domain(T.staff(spark, tables_dir), T.expense_entries(spark, tables_dir))
 
 
 def check_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expenses with installment fields under a method other than credit card."""
     return q.check_installments(T.expense_entries(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys held by more than one row: staff names, override pairs, sales fingerprints."""
     hashed = fingerprint_sales(T.report_lines(spark, tables_dir))
     return q.check_unique(T.staff(spark, tables_dir), T.commission_overrides(spark, tables_dir), hashed)
 
@@ -47,11 +51,13 @@ def _reference_dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 
 def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commission overrides naming an unknown professional, service, or both."""
     professionals, services = _reference_dims(spark, tables_dir)
     return q.check_references(T.commission_overrides(spark, tables_dir), professionals, services)
 
 
 def check_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts too long and amounts too large for their warehouse columns."""
     staged = stage_sales(type_sales(T.report_lines(spark, tables_dir)))
     return q.check_bounds(staged, T.staff(spark, tables_dir), T.expense_entries(spark, tables_dir))
 

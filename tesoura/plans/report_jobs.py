@@ -20,14 +20,17 @@ from tesoura.sources import tables as T
 
 
 def margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, revenue, commission, cost and margin per service month."""
     return rp.margin_report(fact_rows(spark, tables_dir))
 
 
 def productivity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per hour of service time for each professional."""
     return rp.productivity_report(fact_rows(spark, tables_dir))
 
 
 def payment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by payment method within each month and its share of the month."""
     return rp.payment_split(fact_rows(spark, tables_dir))
 
 
@@ -37,35 +40,43 @@ def margin_by_month_professional(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def commission_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, revenue and commission per month and commission waterfall level."""
     return rp.commission_by_level(fact_rows(spark, tables_dir, with_level=True))
 
 
 def monthly_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contribution margin minus expenses booked to each month."""
     expenses = load_expenses(T.expense_entries(spark, tables_dir))
     return rp.monthly_result(fact_rows(spark, tables_dir), expenses)
 
 
 def expenses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid expenses per reference month, type and category."""
     return expenses_by_month_op(load_expenses(T.expense_entries(spark, tables_dir)))
 
 
 def revenue_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, revenue and margin per weekday (Sunday 0)."""
     return rp.revenue_by_weekday(fact_rows(spark, tables_dir))
 
 
 def category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per catalog category within each month and its share of the month."""
     return rp.category_mix(fact_rows(spark, tables_dir))
 
 
 def top_services_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten services with the most revenue in each month."""
     return rp.top_services_by_revenue(fact_rows(spark, tables_dir))
 
 
 def approx_distinct_clients_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and an estimate of distinct clients served per month."""
     return rp.approx_distinct_clients_by_month(fact_rows(spark, tables_dir))
 
 
 def approx_ticket_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line revenue per professional."""
     return rp.approx_ticket_percentiles(fact_rows(spark, tables_dir))
 
 
@@ -75,10 +86,12 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per export month by months between service and export, re-exports apart."""
     return audits.export_lag_profile(T.report_lines(spark, tables_dir))
 
 
 def duplicate_export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report file: lines, lines whose fingerprint appeared earlier, and new lines."""
     hashed = fingerprint_sales(T.report_lines(spark, tables_dir).select(
         "line_id", "source_file", "service_date", "order_code", "service_name",
         "professional_name", "client_name", "total_amount", "payment_method",

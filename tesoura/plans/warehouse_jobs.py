@@ -25,10 +25,12 @@ SERVICE_OUTPUT = dims.SERVICE_COLUMNS
 
 
 def new_warehouse(spark: SparkSession, policy: str = QUARANTINE) -> SalesWarehouse:
+    """A warehouse in a fresh folder under the checkpoint root."""
     return SalesWarehouse(spark, fresh_dir(spark, "warehouse"), policy)
 
 
 def curated(wh: SalesWarehouse, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the hand-kept tables (staff, overrides, expenses) into the warehouse."""
     return wh.load_curated_tables(
         T.staff(spark, tables_dir),
         T.commission_overrides(spark, tables_dir),
@@ -46,6 +48,7 @@ def quarantine_refresh(spark: SparkSession, tables_dir: str) -> SalesWarehouse:
 
 
 def facts_of(wh: SalesWarehouse) -> DataFrame:
+    """The warehouse's stored facts in their published columns."""
     return wh.fact_sales().select(*FACT_COLUMNS)
 
 
@@ -79,6 +82,7 @@ def load_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_raw_sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sales loaded once per fingerprint, unreadable lines set aside."""
     wh = new_warehouse(spark)
     wh.load_raw_sales(T.report_lines(spark, tables_dir))
     return wh.raw_sales().select(*RAW_OUTPUT)
@@ -92,18 +96,21 @@ def load_service_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_service_catalog_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service dimension from every readable catalog line, last line per name winning."""
     wh = new_warehouse(spark)
     wh.load_service_catalog(T.catalog_lines(spark, tables_dir))
     return wh.store.read("dim_services").select(*SERVICE_OUTPUT)
 
 
 def load_professionals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Professional dimension from the staff register, invalid rows set aside."""
     wh = new_warehouse(spark)
     wh.load_professionals(T.staff(spark, tables_dir))
     return wh.store.read("dim_professionals").select(*PROFESSIONAL_OUTPUT)
 
 
 def load_commission_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commission exceptions resolved to dimension ids, latest entry per pair winning."""
     wh = new_warehouse(spark)
     wh.load_professionals(T.staff(spark, tables_dir))
     wh.load_service_catalog(T.catalog_lines(spark, tables_dir))
@@ -112,12 +119,14 @@ def load_commission_overrides(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense fact rows that pass the expense rules."""
     wh = new_warehouse(spark)
     wh.load_expenses(T.expense_entries(spark, tables_dir))
     return wh.store.read("fact_expenses")
 
 
 def load_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded and set aside per hand-kept table for one curated load."""
     return curated(new_warehouse(spark), spark, tables_dir)
 
 
@@ -136,6 +145,7 @@ def seed_professionals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_professionals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct professional names of raw sales after encoding repair."""
     wh = new_warehouse(spark)
     wh.load_raw_sales(T.report_lines(spark, tables_dir))
     return dims.distinct_professionals(wh.raw_sales())
