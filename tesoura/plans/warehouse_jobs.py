@@ -15,7 +15,8 @@ from tesoura.operators import dimensions as dims
 from tesoura.operators.facts import FACT_COLUMNS
 from tesoura.operators.sales_typing import RAW_COLUMNS
 from tesoura.plans import duckdb_sql as Q
-from tesoura.plans.warehouse import QUARANTINE, STRICT, SalesRejected, SalesWarehouse, init_warehouse as init_tables
+from tesoura.plans.warehouse import QUARANTINE, STRICT, SalesRejected, SalesWarehouse
+from tesoura.plans.warehouse import init_warehouse as init_tables
 from tesoura.sources import tables as T
 from tesoura.sources.storage import fresh_dir, materialize
 
