@@ -159,3 +159,19 @@ def test_result_does_not_depend_on_partitioning(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert default == other
+
+
+def test_ledger_keys_from_a_csv_sheet_with_the_spreadsheet_key_name(spark, tmp_path):
+    from tesoura.sources.ledger_store import read_ledger
+
+    # A made-up exported sheet: the key column carries the spreadsheet's name.
+    text = "sheet_row,Data,ID externo\n2,01/02/2026,101|Corte|80.0\n3,02/02/2026,\n"
+    (tmp_path / "sheet").mkdir()
+    (tmp_path / "sheet" / "ledger.csv").write_text(text, encoding="utf-8")
+    got = sorted(tuple(r) for r in read_ledger(spark, str(tmp_path / "sheet"), fmt="csv").collect())
+    assert got == [(2, "101|Corte|80.0"), (3, None)]
+    assert read_ledger(spark, str(tmp_path / "absent")).count() == 0
+    header_only = tmp_path / "empty"
+    header_only.mkdir()
+    (header_only / "ledger.csv").write_text("sheet_row,ID externo\n", encoding="utf-8")
+    assert read_ledger(spark, str(header_only), fmt="csv").count() == 0
