@@ -166,6 +166,7 @@ def build_services(screened: DataFrame) -> DataFrame:
 
 
 def catalog_set_aside(screened: DataFrame) -> DataFrame:
+    """Screened catalog lines that cannot load, as (row_id, rule)."""
     return screened.filter(F.col("reason").isNotNull()).select(
         F.col("line_id").alias("row_id"), F.col("reason").alias("rule")
     )

@@ -33,6 +33,7 @@ def margin_report(facts: DataFrame, by=("service_month",)) -> DataFrame:
 
 
 def margin_by_month_professional(facts: DataFrame) -> DataFrame:
+    """Lines, revenue, commission and margin per month and professional (names as stored)."""
     return facts.groupBy("service_month", "professional_name").agg(
         F.count(F.lit(1)).alias("lines"),
         _sum("gross_revenue").alias("gross_revenue"),
@@ -90,6 +91,7 @@ def commission_by_level(facts_with_level: DataFrame) -> DataFrame:
 
 
 def revenue_by_weekday(facts: DataFrame) -> DataFrame:
+    """Lines, revenue and margin per weekday, Sunday 0 to Saturday 6."""
     return facts.groupBy("weekday_number").agg(
         F.count(F.lit(1)).alias("lines"),
         _sum("gross_revenue").alias("gross_revenue"),

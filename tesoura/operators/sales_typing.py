@@ -51,6 +51,7 @@ RAW_COLUMNS = (
 
 
 def fingerprint_column(df: DataFrame) -> Column:
+    """The fingerprint expression over the report text columns of ``df``."""
     return sales_fingerprint(
         F.col("service_date"),
         F.col("order_code"),

@@ -53,6 +53,7 @@ class WarehouseModel:
         return self._professionals
 
     def sizes(self, seeded: bool) -> tuple[bool | None, bool | None, bool | None]:
+        """Known broadcast flags for (professionals, services, exceptions)."""
         prof = "professionals" if seeded else "staff_professionals"
         return (self.small.get(prof), self.small.get("services"), self.small.get("exceptions"))
 

@@ -371,6 +371,7 @@ class SalesWarehouse:
         return [self.summaries[k] for k in ("catalog", "sales", "facts") if k in self.summaries]
 
     def summary_frame(self) -> DataFrame:
+        """The run summary per source as a DataFrame."""
         rows = [asdict(self.summaries[k]) for k in ("catalog", "sales", "facts") if k in self.summaries]
         return self.spark.createDataFrame(
             [tuple(r.values()) for r in rows],
@@ -381,9 +382,11 @@ class SalesWarehouse:
     # ---------------------------------------------------------------- reading
 
     def fact_sales(self) -> DataFrame:
+        """The stored fact table."""
         return self.store.read("fact_sales")
 
     def raw_sales(self) -> DataFrame:
+        """The stored raw sales table."""
         return self.store.read("raw_sales")
 
 

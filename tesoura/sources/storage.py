@@ -62,6 +62,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -85,6 +86,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """First line of a small marker file, or None when it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None

@@ -39,6 +39,7 @@ CATALOG_TEXT_FIELDS = ("service_name", "category", "price", "cost", "duration",
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -64,24 +65,30 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales report rows, spread over the cores when stored as few files."""
     return spread(read_table(spark, tables_dir, REPORT_LINES), "line_id")
 
 
 def catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service catalog rows."""
     return read_table(spark, tables_dir, CATALOG_LINES)
 
 
 def staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hand-kept professional register."""
     return read_table(spark, tables_dir, STAFF)
 
 
 def commission_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-kept professional-by-service commission rates."""
     return read_table(spark, tables_dir, COMMISSION_OVERRIDES)
 
 
 def expense_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-entered expense payments."""
     return read_table(spark, tables_dir, EXPENSE_ENTRIES)
 
 
 def ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The appointment ledger as exported earlier, spread over the cores when stored as few files."""
     return spread(read_table(spark, tables_dir, LEDGER_ROWS), "sheet_row")

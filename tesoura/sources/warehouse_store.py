@@ -47,9 +47,11 @@ class WarehouseStore:
     # ------------------------------------------------------------------ paths
 
     def path(self, table: str) -> str:
+        """Folder of ``table`` under the warehouse root."""
         return f"{self.root}/{TABLES[table][0]}"
 
     def schema(self, table: str) -> str:
+        """DDL schema of ``table``."""
         return TABLES[table][1]
 
     def id_marker(self, table: str) -> str:
@@ -57,9 +59,11 @@ class WarehouseStore:
         return f"{self.path(table)}/_id_high_water"
 
     def columns(self, table: str) -> list[str]:
+        """Column names of ``table`` in schema order."""
         return self.empty(table).columns
 
     def versioned(self, table: str) -> bool:
+        """Whether ``table`` is written as whole versions."""
         return TABLES[table][2]
 
     def versions(self, table: str) -> list[str]:
@@ -78,6 +82,7 @@ class WarehouseStore:
         return f"v{max((int(v[1:]) for v in existing), default=0) + 1:06d}"
 
     def current_path(self, table: str) -> str | None:
+        """Folder to read ``table`` from: its newest complete version, or the table folder; None before any write."""
         if self.versioned(table):
             done = self.versions(table)
             return f"{self.path(table)}/{done[-1]}" if done else None
@@ -89,6 +94,7 @@ class WarehouseStore:
     # ---------------------------------------------------------------- reading
 
     def empty(self, table: str) -> DataFrame:
+        """An empty frame with the schema of ``table``."""
         return self.spark.createDataFrame([], self.schema(table))
 
     def read(self, table: str) -> DataFrame:
@@ -102,6 +108,7 @@ class WarehouseStore:
     # ---------------------------------------------------------------- writing
 
     def size_bytes(self, table: str) -> int:
+        """Bytes stored for the current content of ``table``."""
         p = self.current_path(table)
         return size_bytes(self.spark, p) if p else 0
 
