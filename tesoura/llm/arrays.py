@@ -93,7 +93,7 @@ def row_groups(bounds: np.ndarray, most: int = PIECE) -> Iterator[tuple[int, int
         i = min(j, n)
 
 
-def _words(data: np.ndarray, starts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def _words(data: np.ndarray, starts: np.ndarray, lower: bool, heads: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Codes and start positions of the words in ``data``; a word also ends where a row starts."""
     dark = ~SPACE[data]
     first = dark.copy()
@@ -103,13 +103,18 @@ def _words(data: np.ndarray, starts: np.ndarray, lower: bool) -> tuple[np.ndarra
     last = dark.copy()
     last[:-1] &= ~dark[1:] | first[1:]
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Rolling(byte_codes(lower)[data]).stretches(begin, end), begin
+    rolling = Rolling(byte_codes(lower)[data])
+    codes = [rolling.stretches(begin, np.minimum(begin + n, end) if n else end) for n in heads]
+    return codes[0] if len(heads) == 1 else np.stack(codes, 1), begin
 
 
-def word_codes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_codes(
+    data: np.ndarray, offsets: np.ndarray, lower: bool = False, heads: tuple[int, ...] = (0,)
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit code per word (runs of bytes other than ASCII white space) and row boundaries among the words.
 
-    A text of many megabytes is read in pieces that are cut at white space.
+    ``heads`` asks for codes of the first so many bytes of each word instead
+    (0: all of it); several make a column each.  A text of many megabytes is read in pieces that are cut at white space.
     """
     codes, counts = [], np.zeros(len(offsets) - 1, np.int64)
     for i, j in row_groups(offsets):
@@ -119,14 +124,16 @@ def word_codes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tu
             if not len(gaps):
                 break
             cut = a + PIECE + int(gaps[0])
-            part, _ = _words(data[a:cut], np.zeros(1, np.int64), lower)
+            part, _ = _words(data[a:cut], np.zeros(1, np.int64), lower, heads)
             codes.append(part)
             counts[i] += len(part)
             a = cut
-        part, at = _words(data[a:b], np.maximum(offsets[i:j] - a, 0), lower)
+        part, at = _words(data[a:b], np.maximum(offsets[i:j] - a, 0), lower, heads)
         codes.append(part)
         counts[i:j] += np.diff(np.searchsorted(at, np.append(np.maximum(offsets[i:j] - a, 0), b - a)))
-    return (np.concatenate(codes) if codes else np.zeros(0, U)), np.concatenate(([0], np.cumsum(counts)))
+    if not codes:
+        codes = [np.zeros(0, U) if len(heads) == 1 else np.zeros((0, len(heads)), U)]
+    return np.concatenate(codes), np.concatenate(([0], np.cumsum(counts)))
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:

@@ -15,8 +15,11 @@ at least ``t`` differ in at most ``d = (1-t)/(1+t) * (|A|+|B|)`` n-grams.
 * Verify: the n-gram sets of each candidate pair are compared exactly.
 
 A block shared by up to eight documents gives all pairs; in a larger one each
-document is paired with the first and the next, which connects a group of
-copies without listing its pairs.  Equal sets are merged before that.
+document is paired with the first and the next, which connects most groups of
+copies without listing their pairs.  Where a document of a large block does
+not end up linked with the block's first one, it is compared with all others
+of its family, in chunks of bounded size (see ``_family_links``), so no link
+is lost.  Equal sets are merged before that.
 """
 
 from __future__ import annotations
@@ -25,19 +28,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesoura.llm.arrays import Rolling, flat, mix, word_codes
 from tesoura.llm.components import components
+from tesoura.llm.ranks import fresh
 from tesoura.llm.repeats import LAST, ordering_id
 from tesoura.llm.tasks import map_batches
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import materialize, materialize_counted
 from tesoura.sources.tables import read_table
 
 FLUSH = 1_000_000
 ALL_PAIRS = 8
+CHUNK_ROWS = 1000
+CHUNK_GRAMS = 1_000_000
+SKETCH_BITS = 2048
 DOC, KEY, PAIR = 0, 1, 2
+#: How a candidate pair was found: in a small block, or in a large one, with sizes that allow a link or not.
+SMALL, LARGE, UNFIT = 0, 1, 2
 ROWS = "kind int, key long, a long, b long, n int"
 U = np.uint64
 
@@ -73,7 +82,7 @@ def _blocks(grams: np.ndarray, percent: int) -> list[np.ndarray]:
 
 
 def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, percent: int, least: int = 2):
-    """Candidate pairs of the documents that share a key, and which rows belong to keys of ``least`` rows or more."""
+    """Candidate pairs of the documents that share a key and how they were found; which rows of keys with ``least`` rows are done."""
     order = np.lexsort((doc, key))
     key, doc, n = key[order], doc[order], n[order]
     edge = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
@@ -86,9 +95,11 @@ def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, percent: int, least:
         near = at[gap:][(key[gap:] == key[:-gap]) & (large[gap:] >= least) & ((large[gap:] <= ALL_PAIRS) | (gap == 1))]
         found.append((near - gap, near))
     a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-    fits = (doc[a] != doc[b]) & (np.minimum(n[a], n[b]) * 100 >= percent * np.maximum(n[a], n[b]))
-    pairs = np.unique(np.stack((doc[a][fits], doc[b][fits]), 1), axis=0)
-    return pairs[:, 0], pairs[:, 1], order, (large >= least) & (at != first)
+    fits = np.minimum(n[a], n[b]) * 100 >= percent * np.maximum(n[a], n[b])
+    how = np.where(large[b] > ALL_PAIRS, np.where(fits, LARGE, UNFIT), SMALL)
+    kept = (doc[a] != doc[b]) & (fits | ((how == UNFIT) & (a == first[b])))
+    pairs = np.unique(np.stack((doc[a][kept], doc[b][kept], how[kept]), 1), axis=0)
+    return pairs.T, order, (large >= least) & (at != first)
 
 
 def _rows(kind: int, key, a, b, n) -> pa.RecordBatch:
@@ -97,8 +108,9 @@ def _rows(kind: int, key, a, b, n) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)], names=[f for f, _ in fields])
 
 
-def _pair_rows(a, b) -> pa.RecordBatch:
-    return _rows(PAIR, mix(a.view(U) ^ mix(b.view(U))), a, b, np.zeros(len(a), np.int32))
+def _pair_rows(a, b, how) -> pa.RecordBatch:
+    a, b = np.ascontiguousarray(a), np.ascontiguousarray(b)
+    return _rows(PAIR, mix(a.view(U) ^ mix(b.view(U))), a, b, how)
 
 
 def _sketch(size: int, percent: int):
@@ -110,8 +122,8 @@ def _sketch(size: int, percent: int):
             key = np.concatenate([k for k, _, _ in parts])
             doc = np.repeat([d for _, d, _ in parts], [len(k) for k, _, _ in parts])
             n = np.repeat([m for _, _, m in parts], [len(k) for k, _, _ in parts])
-            a, b, order, paired = _pairs(key, doc, n, percent, ALL_PAIRS + 1)
-            yield _pair_rows(a, b)
+            pairs, order, paired = _pairs(key, doc, n, percent, ALL_PAIRS + 1)
+            yield _pair_rows(*pairs)
             left = order[~paired]
             yield _rows(KEY, key[left], doc[left], np.zeros(len(left), np.int64), n[left])
 
@@ -145,26 +157,96 @@ def _match(percent: int):
             yield batch.filter(pa.array(kind != KEY))
             keys.append([batch.column(i).to_numpy()[kind == KEY] for i in (1, 2, 4)])
         if keys:
-            a, b, _, _ = _pairs(*(np.concatenate(x) for x in zip(*keys, strict=True)), percent)
-            yield _pair_rows(a, b)
+            pairs, _, _ = _pairs(*(np.concatenate(x) for x in zip(*keys, strict=True)), percent)
+            yield _pair_rows(*pairs)
 
     return run
 
 
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.concatenate((x, y))
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return common > 0 and 100 * common >= percent * (len(both) - common)
+
+
 def _verify(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size), strict=True):
-                both = np.concatenate((x, y))
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                linked.append(common > 0 and 100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            sets = zip(shingle_sets(batch.column(3), size), shingle_sets(batch.column(4), size), strict=True)
+            linked = pa.array([_linked(x, y, percent) for x, y in sets], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), linked], names=["a", "b", "how", "linked"])
+
+    return run
+
+
+def _compare_chunks(size: int, percent: int):
+    """Links between the groups of a chunk pair: left rows against right ones, nearest sketches first."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        group, left, right = (rows.column(c).to_numpy() for c in ("group", "left", "right"))
+        sets = shingle_sets(rows.column("text"), size)
+        n = np.array([len(x) for x in sets])
+        parity = np.stack([np.bincount((x % U(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 for x in sets])
+        sketch = np.packbits(parity.astype(np.uint8), axis=1).view(U)
+        merged = {g: g for g in group.tolist()}
+
+        def root(g: int) -> int:
+            while merged[g] != g:
+                merged[g] = g = merged[merged[g]]
+            return g
+
+        links = []
+        others = np.flatnonzero(right)
+        for i in np.flatnonzero(left):
+            apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(1, dtype=np.int64)
+            near = (apart * (100 + percent) <= (100 - percent) * (n[others] + n[i])) & (group[others] != group[i])
+            for j in others[near][np.argsort(apart[near], kind="stable")]:
+                a, b = root(int(group[i])), root(int(group[j]))
+                if a != b and _linked(sets[i], sets[j], percent):
+                    merged[a] = b
+                    links.append((int(group[i]), int(group[j])))
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return run
 
 
+def _family_links(texts: DataFrame, grouped: DataFrame, unsettled: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between groups that share a large block but are not connected yet: ``a``, ``b`` (groups).
+
+    ``grouped``: ``doc``, ``n``, ``group``; ``unsettled``: pairs of groups.
+    Groups connected by such pairs are a family.  Its largest group is the
+    core; documents outside it are compared with all of the family.  Both
+    sides are dealt into chunks, and each task takes a pair of chunks.
+    """
+    families = components(unsettled).select(F.col("id").alias("group"), F.col("component_id").alias("family"))
+    rows = materialize(grouped.join(families, "group"))
+    sizes = rows.groupBy("family", "group").agg(F.count(F.lit(1)).alias("size"))
+    cores = sizes.groupBy("family").agg(F.max_by("group", F.struct("size", "group")).alias("core"))
+    rows = rows.join(cores, "family").withColumn("outside", F.col("group") != F.col("core"))
+    counts = rows.groupBy("family").agg(
+        F.ceil(F.count_if("outside") / CHUNK_ROWS + F.sum(F.when(F.col("outside"), F.col("n"))) / CHUNK_GRAMS).alias("n_outside"),
+        F.ceil(F.count_if(~F.col("outside")) / CHUNK_ROWS + F.sum(F.when(~F.col("outside"), F.col("n"))) / CHUNK_GRAMS).alias("n_core"),
+    )
+    dealt = rows.join(counts, "family").withColumn(
+        "chunk", F.pmod(F.xxhash64("doc"), F.when(F.col("outside"), F.col("n_outside")).otherwise(F.col("n_core")))
+    )
+    # Chunks outside are numbered from 0, those of the core from n_outside on; a task is (outside chunk, any chunk not before it).
+    own = F.col("chunk")
+    place = lambda x, y, left, right: F.struct(x.alias("x"), y.alias("y"), F.lit(left).alias("left"), F.lit(right).alias("right"))
+    later = F.sequence(F.lit(0), F.col("n_outside") + F.col("n_core") - 1)
+    outside = F.concat(
+        F.transform(F.filter(later, lambda y: y > own), lambda y: place(own, y, True, False)),
+        F.transform(F.filter(later, lambda x: x < own), lambda x: place(x, own, False, True)),
+        F.array(place(own, own, True, True)),
+    )
+    core = F.transform(F.sequence(F.lit(0), F.col("n_outside") - 1), lambda x: place(x, own + F.col("n_outside"), False, True))
+    tasks = dealt.select("family", "group", "doc", F.explode(F.when(F.col("outside"), outside).otherwise(core)).alias("at"))
+    compared = tasks.join(texts, "doc").select("family", "at.*", "group", "text")
+    return compared.groupBy("family", "x", "y").applyInArrow(_compare_chunks(size, percent), "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -185,24 +267,60 @@ def near_duplicates(
     heads = sets.groupBy("code", "n").agg(F.min("doc").alias("head"))
     members = materialize(sets.join(heads, ["code", "n"]).select("doc", "n", "head"))
     moved = members.filter("doc <> head").select("doc", "head").distinct()
-    pairs = found.filter(f"kind = {PAIR}").select("a", "b")
+    pairs = found.filter(f"kind = {PAIR}").select("a", "b", F.col("n").alias("how"))
     for end in ("a", "b"):
-        pairs = pairs.join(moved, pairs[end] == moved["doc"], "left").withColumn(end, F.coalesce("head", end)).select("a", "b")
-    pairs = pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = pairs.join(moved, pairs[end] == moved["doc"], "left").withColumn(end, F.coalesce("head", end)).select("a", "b", "how")
+    pairs = materialize(
+        pairs.filter("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("how").alias("how"))
+    )
     right = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
     left = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
-    compared = pairs.hint("merge").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    groups = components(map_batches(compared, _verify(size, percent), "a long, b long"))
+    fit = pairs.filter(F.col("how") != UNFIT)
+    compared = fit.hint("merge").join(right, "b").join(left, "a").select("a", "b", "how", "text_a", "text_b")
+    verified = materialize(map_batches(compared, _verify(size, percent), "a long, b long, how int, linked boolean"))
+    groups = components(verified.filter("linked"))
+    grouped = members.filter("doc = head").select("doc", "n").distinct().join(groups, F.col("doc") == F.col("id"), "left").select(
+        "doc", "n", F.coalesce("component_id", "doc").alias("group")
+    )
+    # A document of a large block whose pair with the block's first one is no link may be linked with others of the block.
+    ends = groups.withColumnRenamed("component_id", "to")
+    apart = verified.filter(f"how = {LARGE} and not linked").select("a", "b").unionByName(pairs.filter(f"how = {UNFIT}").select("a", "b"))
+    for end in ("a", "b"):
+        apart = apart.join(ends, apart[end] == ends["id"], "left").withColumn(end, F.coalesce("to", end)).select("a", "b")
+    unsettled, left_apart = materialize_counted(apart.filter("a <> b").distinct())
+    if left_apart:
+        more = components(_family_links(texts, grouped, unsettled, size, percent))
+        grouped = grouped.join(more, grouped["group"] == more["id"], "left").select("doc", "n", F.coalesce("component_id", "group").alias("group"))
+    final = grouped.select(F.col("doc").alias("id"), "group")
     return (
-        members.join(groups, members["head"] == groups["id"], "left")
+        members.join(final, members["head"] == final["id"], "left")
         .select(
             F.nullif(F.col("doc"), F.lit(LAST)).alias("doc_id"),
             F.col("n").cast("long").alias("n_shingles"),
-            F.nullif(F.coalesce("component_id", "head"), F.lit(LAST)).alias("component_id"),
+            F.nullif(F.col("group"), F.lit(LAST)).alias("component_id"),
         )
     )
 
 
+def one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the smallest id of each group stays, unchanged.
+
+    Groups are those of ``near_duplicates``.  Rows are told apart by id and
+    text, so rows that share an id or have none are judged by their texts;
+    of equal rows one stays.  Rows without an id give way to others.
+    """
+    key, order = fresh(docs, "row_key", "row_order")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
+    groups = near_duplicates(keyed, key, text_col, size, percent).select(F.col("doc_id").alias("member"), "component_id").distinct()
+    ids = keyed.select(F.col(key).alias("member"), ordering_id(id_col).alias("id")).distinct()
+    first = groups.join(ids, "member").groupBy("component_id").agg(F.min_by("member", F.struct("id", "member")).alias("kept"))
+    equal = Window.partitionBy(key).orderBy(key)
+    kept = keyed.join(first.select(F.col("kept").alias(key)), key, "left_semi")
+    return kept.withColumn(order, F.row_number().over(equal)).filter(F.col(order) == 1).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of ``documents`` that share at least 85 % of their four-word sequences."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=85)

@@ -1,17 +1,18 @@
-"""Remove long byte strings that already occurred: suffix trees partitioned by prefix.
+"""Remove long word sequences that an earlier document already has: suffix trees partitioned by prefix.
 
-The suffixes of all texts, cut off at ``length`` bytes, form one tree that is
+The suffixes of all texts, cut off at ``window`` words, form one tree that is
 far too large for a machine.  It is split by prefix, and each part is small:
 
-* the first split is the label all suffixes of a part share, a stretch of
-  bytes that each window picks by content, so that equal windows land in the
-  same part;
-* parts with several continuations get longer labels: first the text of a
-  whole run of neighbouring suffixes, then the full ``length`` bytes.  A part
-  with one leaf is never extended.
+* the first split is the label all suffixes of a part share, the eight words
+  that each window picks by content, so that equal windows land in the same
+  part;
+* parts with several continuations get longer labels: first the words of a
+  whole run of neighbouring suffixes, then all ``window`` words.  A part with
+  one leaf is never extended.
 
 A node is known by the hash of its label.  Internal nodes at full depth are
-the repeats: all their leaves but the first are removed.
+the repeats: the leaves of later documents are removed.  See ``repeats`` for
+how the parts are laid out over tasks.
 """
 
 from __future__ import annotations
@@ -22,56 +23,55 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tesoura.llm.arrays import byte_codes, flat
+from tesoura.llm.arrays import flat, word_codes
 from tesoura.llm.repeats import Depth, covered, with_repeats
 from tesoura.llm.tasks import map_batches
 from tesoura.sources.tables import read_table
 
 
-def bytes_of(column: pa.Array):
-    """One code per byte of every row."""
-    data, offsets = flat(column)
-    return byte_codes(False)[data[offsets[0] : offsets[-1]]], offsets - offsets[0]
+def words_of(column: pa.Array):
+    """One code per word of every row."""
+    return word_codes(*flat(column))
 
 
-def _cut(length: int, digest: bool):
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256" if digest else "kept"]
+def _strip(window: int, digest: bool):
+    names = ["doc_id", "n_words", "n_removed", "kept_sha256" if digest else "kept_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, starts, stops in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
-                data, kept, at, spans = (text or "").encode(), [], 0, 0
-                for a, b in zip(*(x.tolist() for x in covered(starts, stops, length)), strict=True):
-                    kept.append(data[at:a])
-                    at, spans = b, spans + 1
-                kept.append(data[at:])
-                left = b"".join(kept)
-                rows.append((len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest() if digest else left))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *map(pa.array, zip(*rows, strict=True))], names=names)
+                words = (text or "").encode().split()
+                kept, at = [], 0
+                for a, b in zip(*(x.tolist() for x in covered(starts, stops, window)), strict=True):
+                    kept += words[at:a]
+                    at = b
+                kept += words[at:]
+                left = b" ".join(kept)
+                rows.append((len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest() if digest else left.decode()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *map(pa.array, zip(*rows, strict=True))], names=names)
 
     return run
 
 
-def remove_repeated_bytes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, digest: bool = False
+def remove_repeated_words(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, digest: bool = False
 ) -> DataFrame:
-    """Texts without the bytes covered by a ``length``-byte string that also starts earlier.
-
-    Earlier means a smaller id, or the same document at an earlier byte.
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed stretches) and the remaining bytes: ``kept`` (binary, as a cut may
-    split a character), or with ``digest`` their SHA-256.  A null text is
-    empty.  Rows that repeat an id with the same text get the same result, as
-    one document; all rows without an id count as one, after the others.
-    Other columns are ignored.
+    """Texts without the words covered by a ``window``-word sequence that also starts in a document with a smaller id.
+
+    Returns ``doc_id``, ``n_words``, ``n_removed`` and the remaining words
+    joined by one space: ``kept_text``, or with ``digest`` its SHA-256.
+    Windows are judged on the input.  A null or empty text has no words.
+    Rows that share an id count as one document, and so do all rows without
+    one, which come after the others.  Other columns are ignored.
     """
-    depth = Depth(bytes_of, length, min(24, length), within=True)
-    last = "kept_sha256 string" if digest else "kept binary"
-    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, {last}"
-    return map_batches(with_repeats(docs, id_col, text_col, depth), _cut(length, digest), schema)
+    depth = Depth(words_of, window, min(8, window), within=False)
+    last = "kept_sha256" if digest else "kept_text"
+    found = with_repeats(docs, id_col, text_col, depth)
+    return map_batches(found, _strip(window, digest), f"doc_id long, n_words long, n_removed long, {last} string")
 
 
-def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes of ``documents`` that repeat an earlier 100-byte string, removed; one row per document."""
-    return remove_repeated_bytes(read_table(spark, tables_dir, "documents"), digest=True)
+def repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of ``documents`` that repeat an earlier document's 50-word sequence, removed; one row per document."""
+    return remove_repeated_words(read_table(spark, tables_dir, "documents"), digest=True)
