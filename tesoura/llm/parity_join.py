@@ -267,7 +267,7 @@ def near_duplicates(
     heads = sets.groupBy("code", "n").agg(F.min("doc").alias("head"))
     members = materialize(sets.join(heads, ["code", "n"]).select("doc", "n", "head"))
     moved = members.filter("doc <> head").select("doc", "head").distinct()
-    pairs = found.filter(f"kind = {PAIR}").select("a", "b", F.col("n").alias("how"))
+    pairs = found.filter(f"kind = {PAIR}").groupBy("a", "b").agg(F.max("n").alias("how"))
     for end in ("a", "b"):
         pairs = pairs.join(moved, pairs[end] == moved["doc"], "left").withColumn(end, F.coalesce("head", end)).select("a", "b", "how")
     pairs = materialize(
