@@ -41,6 +41,7 @@ from tesoura.sources.tables import read_table
 
 FLUSH = 1_000_000
 ALL_PAIRS = 8
+SHARES = 32
 CHUNK_ROWS = 1000
 CHUNK_GRAMS = 1_000_000
 SKETCH_BITS = 2048
@@ -222,14 +223,20 @@ def _family_links(texts: DataFrame, grouped: DataFrame, unsettled: DataFrame, si
     """
     families = components(unsettled).select(F.col("id").alias("group"), F.col("component_id").alias("family"))
     rows = materialize(grouped.join(families, "group"))
-    sizes = rows.groupBy("family", "group").agg(F.count(F.lit(1)).alias("size"))
-    cores = sizes.groupBy("family").agg(F.max_by("group", F.struct("size", "group")).alias("core"))
-    rows = rows.join(cores, "family").withColumn("outside", F.col("group") != F.col("core"))
-    counts = rows.groupBy("family").agg(
-        F.ceil(F.count_if("outside") / CHUNK_ROWS + F.sum(F.when(F.col("outside"), F.col("n"))) / CHUNK_GRAMS).alias("n_outside"),
-        F.ceil(F.count_if(~F.col("outside")) / CHUNK_ROWS + F.sum(F.when(~F.col("outside"), F.col("n"))) / CHUNK_GRAMS).alias("n_core"),
+    sizes = rows.groupBy("family", "group").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("grams"))
+    core = F.max_by(F.struct("group", "rows", "grams"), F.struct("rows", "group"))
+    chunks = lambda rows, grams: F.ceil(rows / CHUNK_ROWS + grams / CHUNK_GRAMS)
+    # Documents of one family are spread over shares, so that a large family is not joined by one task.
+    shared = (
+        sizes.groupBy("family").agg(core.alias("core"), F.sum("rows").alias("rows"), F.sum("grams").alias("grams"))
+        .select(
+            "family", F.col("core.group").alias("core"), chunks(F.col("core.rows"), F.col("core.grams")).alias("n_core"),
+            chunks(F.col("rows") - F.col("core.rows"), F.col("grams") - F.col("core.grams")).alias("n_outside"),
+            F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"),
+        )
     )
-    dealt = rows.join(counts, "family").withColumn(
+    rows = rows.withColumn("share", F.pmod(F.hash("doc"), F.lit(SHARES))).join(shared, ["family", "share"])
+    dealt = rows.withColumn("outside", F.col("group") != F.col("core")).withColumn(
         "chunk", F.pmod(F.xxhash64("doc"), F.when(F.col("outside"), F.col("n_outside")).otherwise(F.col("n_core")))
     )
     # Chunks outside are numbered from 0, those of the core from n_outside on; a task is (outside chunk, any chunk not before it).
