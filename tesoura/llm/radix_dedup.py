@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoura.llm.arrays import byte_codes, flat
-from tesoura.llm.ranks import fresh
-from tesoura.llm.repeats import Depth, covered, ordering_id, repeated_starts, with_repeats
+from tesoura.llm.repeats import Depth, covered, field, with_repeats
 from tesoura.llm.tasks import map_batches
 from tesoura.sources.tables import read_table
 
@@ -42,7 +41,8 @@ def _cut(length: int, digest: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts, stops in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+            texts = field(batch.column(0), 1).to_pylist()
+            for text, starts, stops in zip(texts, *(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
                 data, kept, at, spans = (text or "").encode(), [], 0, 0
                 for a, b in zip(*(x.tolist() for x in covered(starts, stops, length)), strict=True):
                     kept.append(data[at:a])
@@ -51,7 +51,7 @@ def _cut(length: int, digest: bool):
                 left = b"".join(kept)
                 rows.append((len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest() if digest else left))
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *map(pa.array, zip(*rows, strict=True))], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).field(0).cast(pa.int64()), *map(pa.array, zip(*rows, strict=True))], names=names)
 
     return run
 
@@ -75,10 +75,10 @@ def remove_repeated_bytes(
     """
     last = "kept_sha256 string" if digest else "kept binary"
     schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, {last}"
-    return map_batches(with_repeats(docs, id_col, text_col, _depth(length)), _cut(length, digest), schema)
+    return map_batches(with_repeats(docs, [id_col, text_col], id_col, text_col, _depth(length)), _cut(length, digest), schema)
 
 
-def _whole_characters(length: int):
+def _whole_characters(length: int, text_at: int):
     def cut(text: str, starts: list[int], stops: list[int]) -> str:
         data, kept, at = text.encode(), [], 0
         inside = (np.frombuffer(data + b" ", np.uint8) & 0xC0) == 0x80
@@ -93,7 +93,8 @@ def _whole_characters(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True)
+            texts = field(batch.column(0), text_at).to_pylist()
+            rows = zip(texts, *(batch.column(i).to_pylist() for i in (1, 2)), strict=True)
             texts = [cut(t, a, b) if t and a else t for t, a, b in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
@@ -106,14 +107,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     What repeats is the same as in ``remove_repeated_bytes``; a character that
     a cut would split stays.  A null text stays null.
     """
-    doc, columns = fresh(docs, "own_doc", "own_row")
-    found = repeated_starts(docs, id_col, text_col, _depth(length))
-    own = docs.select(F.struct(*docs.columns).alias(columns), ordering_id(id_col).alias(doc))
-    joined = own.join(found.hint("merge"), own[doc] == found["doc"], "left").select(
-        columns, F.col(f"{columns}.{text_col}").cast("string").alias("text"), "starts", "stops"
-    )
-    row = joined.schema[columns].dataType.simpleString()
-    cut = map_batches(joined, _whole_characters(length), f"row {row}, text string")
+    found = with_repeats(docs, docs.columns, id_col, text_col, _depth(length))
+    row = found.schema["row"].dataType.simpleString()
+    cut = map_batches(found, _whole_characters(length, docs.columns.index(text_col)), f"row {row}, text string")
     return cut.select(*(F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 

@@ -2,13 +2,17 @@
 
 Both exact deduplicators ask the same question about suffixes cut off at a
 fixed depth of ``window`` units (words or bytes): which of them also start
-earlier?  Shipping every suffix would move many times the corpus.  Two facts
+earlier?  Shipping every suffix would move many times the corpus.  Three facts
 keep the volume near a few percent of it:
 
 * every window contains its rarest-looking stretch of ``gram`` units (the one
   with the smallest hash).  Equal windows contain equal stretches, so this
   stretch can serve as the first thing to order by; neighbouring suffixes
   share it and travel as one *run*.
+* a window holds its stretch and ``window - gram`` more units, so two equal
+  windows agree on at least half as many directly before or directly after it.
+  Runs that share a stretch but neither side have no window in common, and
+  those that share one side can have only windows that reach far into it.
 * inside a long repeat whole runs are equal, so one comparison settles all of
   a run's suffixes.  Only the runs at the edges of repeats are *open* and have
   their suffixes ordered one by one.
@@ -34,12 +38,14 @@ from tesoura.sources.storage import materialize
 
 LAST = (1 << 63) - 1
 FLUSH = 400_000
-CROWD = 32
+CROWD = 64
+#: Side hashes of a run: not told (could equal anything), and cut off by the text's end (equals nothing).
+UNKNOWN, NONE = 0, 1
 CROWDED = 0xFFFFFFFF
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 
-RUNS = "key long, doc long, place long, n int"
+RUNS = "key long, doc long, place long, n int, sides long"
 SPANS = "doc long, start long, stop long, open boolean"
 
 
@@ -76,7 +82,7 @@ def _pieces(bounds: np.ndarray, window: int) -> Iterator[tuple[int, int, int, in
 
 
 def runs(codes: np.ndarray, bounds: np.ndarray, depth: Depth) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of neighbouring suffixes: row, first start, number of suffixes, shared stretch, content, repeats inside.
+    """Runs of neighbouring suffixes: row, first start, number of suffixes, shared stretch, content, repeats inside, sides.
 
     A run can repeat itself only if its shared stretch occurs in it twice, as in periodic text.
     """
@@ -94,13 +100,24 @@ def runs(codes: np.ndarray, bounds: np.ndarray, depth: Depth) -> Iterator[tuple[
         kept = stop > start
         row, start, stop = row[kept], start[kept], stop[kept]
         content = rolling.stretches(start, stop + depth.window - 1)
-        twice = np.zeros(len(start), bool)
-        if depth.within and len(start):
-            view = np.lib.stride_tricks.sliding_window_view(grams, width)
-            left = start + (view[start] == low[start, None]).argmax(1)
-            right = stop + width - 2 - (view[stop - 1, ::-1] == low[start, None]).argmax(1)
-            twice = right > left
-        yield row + i, start + (lo - bounds[row + i]), stop - start, low[start], content, twice
+        if not len(start):
+            continue
+        view = np.lib.stride_tricks.sliding_window_view(grams, width)
+        left = start + (view[start] == low[start, None]).argmax(1)
+        right = stop + width - 2 - (view[stop - 1, ::-1] == low[start, None]).argmax(1)
+        twice = right > left
+        half = width // 2
+        # In the upper 32 bits: how far into the run the shared stretch begins.
+        sides = (left - start).astype(np.uint64)
+        for at, cut_off in ((left - half, lo > bounds[i]), (left + depth.gram, hi < bounds[j])):
+            inside = (at >= rows[row]) & (at + half <= rows[row + 1])
+            side = np.full(len(start), NONE, np.uint64)
+            side[inside] = (rolling.stretches(at[inside], at[inside] + half) >> np.uint64(48)) | np.uint64(2)
+            if cut_off:
+                side[~inside] = UNKNOWN
+            side[twice] = UNKNOWN
+            sides = (sides << np.uint64(16)) | side
+        yield row + i, start + (lo - bounds[row + i]), stop - start, low[start], content, twice & depth.within, sides
 
 
 def _later(key: np.ndarray, sub: np.ndarray, doc: np.ndarray, start: np.ndarray, within: bool):
@@ -121,18 +138,19 @@ def _table(schema: list[tuple[str, pa.DataType]], *columns: np.ndarray) -> pa.Re
     )
 
 
-_RUN_FIELDS = [("key", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("n", pa.int32())]
+_RUN_FIELDS = [("key", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("n", pa.int32()), ("sides", pa.int64())]
 _SPAN_FIELDS = [("doc", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("open", pa.bool_())]
 
 
-def _run_rows(key, doc, sub, start, n) -> pa.RecordBatch:
+def _run_rows(key, doc, sub, start, n, sides=None) -> pa.RecordBatch:
     place = (sub.astype(np.uint64) << HALF) | start.astype(np.uint64)
-    return _table(_RUN_FIELDS, key.view(np.int64), doc, place.view(np.int64), n.astype(np.int32))
+    sides = np.zeros(len(doc), np.int64) if sides is None else sides.view(np.int64)
+    return _table(_RUN_FIELDS, key.view(np.int64), doc, place.view(np.int64), n.astype(np.int32), sides)
 
 
 def _settle(parts: list[tuple[np.ndarray, ...]], within: bool) -> Iterator[pa.RecordBatch]:
     """Pre-aggregate one task's runs: repeats become spans, crowded stretches are opened here, the rest is forwarded."""
-    doc, start, n, key, sub, twice = (np.concatenate(x) for x in zip(*parts, strict=True))
+    doc, start, n, key, sub, twice, sides = (np.concatenate(x) for x in zip(*parts, strict=True))
     order, later, head = _later(key, sub, doc, start, within)
     doc, start, n, key, sub, twice = doc[order], start[order], n[order], key[order], sub[order], twice[order]
     new = np.ones(len(key), bool)
@@ -150,7 +168,7 @@ def _settle(parts: list[tuple[np.ndarray, ...]], within: bool) -> Iterator[pa.Re
         lead = opened & new
         yield _run_rows(key[lead], doc[lead], np.full(lead.sum(), CROWDED), start[lead], n[lead])
     left = ~later & ~crowded
-    yield _run_rows(key[left], doc[left], sub[left], start[left], n[left])
+    yield _run_rows(key[left], doc[left], sub[left], start[left], n[left], sides[order][left])
 
 
 def _first_pass(depth: Depth):
@@ -159,8 +177,8 @@ def _first_pass(depth: Depth):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             codes, bounds = depth.codes(batch.column(1))
-            for row, start, n, key, content, twice in runs(codes, bounds, depth):
-                parts.append((ids[row], start, n, key, content >> np.uint64(33), twice))
+            for row, start, n, key, content, twice, sides in runs(codes, bounds, depth):
+                parts.append((ids[row], start, n, key, content >> np.uint64(33), twice, sides))
                 held += len(row)
                 if held >= FLUSH:
                     yield from _settle(parts, depth.within)
@@ -176,12 +194,33 @@ def _gather(batches: Iterator[pa.RecordBatch], width: int) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.zeros(0, np.int64)] * width
 
 
+def _in_common(key: np.ndarray, start: np.ndarray, stop: np.ndarray, sides: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each run that can have windows in common with other runs of its stretch; empty where there is none."""
+    shared = []
+    anything = np.zeros(len(key), bool)
+    for shift in (16, 0):
+        side = (sides >> np.uint64(shift)) & np.uint64(0xFFFF)
+        anything |= np.isin(key, key[side == UNKNOWN])
+        both = mix(key.view(np.uint64) ^ mix(side))
+        order = np.argsort(both)
+        same = np.append(False, both[order][1:] == both[order][:-1])[: len(key)]
+        same[:-1] |= same[1:].copy()
+        found = np.zeros(len(key), bool)
+        found[order] = same
+        shared.append(found & (side != NONE))
+    before, after = shared
+    stretch, half = start + (sides >> HALF).astype(np.int64), width // 2
+    start = np.where(anything | before, start, np.maximum(start, stretch - half + 1))
+    stop = np.where(anything | after, stop, np.minimum(stop, stretch - (width - half) + 1))
+    return start, np.where(anything | before | after, stop, start)
+
+
 def _second_pass(depth: Depth):
     """Order the runs of a partition by shared stretch, then content: spans for repeats, open runs where contents differ."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc, place, n = _gather(batches, 4)
-        place = place.view(np.uint64)
+        key, doc, place, n, sides = _gather(batches, 5)
+        place, sides = place.view(np.uint64), sides.view(np.uint64)
         sub, start = place >> HALF, (place & LOW).astype(np.int64)
         n = n.astype(np.int64)
         settled = (n < 0) & (sub != CROWDED)
@@ -189,18 +228,22 @@ def _second_pass(depth: Depth):
         spans = [(doc[settled], start[settled], start[settled] - n[settled])]
         opens = [(doc[opened], start[opened], start[opened] - n[opened])]
         rest = n > 0
-        key, sub, doc, start, n = key[rest], sub[rest], doc[rest], start[rest], n[rest]
+        key, sub, doc, start, n, sides = key[rest], sub[rest], doc[rest], start[rest], n[rest], sides[rest]
         order, later, _ = _later(key, sub, doc, start, depth.within)
-        key, sub, doc, start, n = key[order], sub[order], doc[order], start[order], n[order]
+        key, sub, doc, start, n, sides = key[order], sub[order], doc[order], start[order], n[order], sides[order]
         later &= sub != CROWDED
         spans.append((doc[later], start[later], start[later] + n[later]))
         if len(key):
             edge = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             size = np.diff(np.append(edge, len(key)))
-            mixed = np.repeat(sub[edge] != sub[np.append(edge[1:], len(key)) - 1], size)
-            mixed |= np.repeat(sub[np.append(edge[1:], len(key)) - 1] == CROWDED, size)
-            keep = mixed & ~later & (sub != CROWDED)
-            opens.append((doc[keep], start[keep], start[keep] + n[keep]))
+            last = sub[np.append(edge[1:], len(key)) - 1]
+            keep = np.repeat((sub[edge] != last) | (last == CROWDED), size) & ~later & (sub != CROWDED)
+            whole = keep & np.repeat(last == CROWDED, size)
+            opens.append((doc[whole], start[whole], start[whole] + n[whole]))
+            keep &= ~whole
+            first, end = _in_common(key[keep], start[keep], start[keep] + n[keep], sides[keep], depth.window - depth.gram + 1)
+            some = end > first
+            opens.append((doc[keep][some], first[some], end[some]))
         for parts, is_open in ((spans, False), (opens, True)):
             d, s, e = merge_spans(*(np.concatenate(x) for x in zip(*parts, strict=True)))
             yield _table(_SPAN_FIELDS, d, s, e, np.full(len(d), is_open))
@@ -208,7 +251,7 @@ def _second_pass(depth: Depth):
     return run
 
 
-def _open_suffixes(depth: Depth):
+def _open_suffixes(depth: Depth, text_at: int):
     """Hash every suffix of the open runs down to full depth; settle repeats within the task."""
 
     def flush(parts) -> Iterator[pa.RecordBatch]:
@@ -224,7 +267,7 @@ def _open_suffixes(depth: Depth):
         parts, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            codes, bounds = depth.codes(batch.column(1))
+            codes, bounds = depth.codes(field(batch.column(1), text_at))
             for row, (starts, stops) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
                 lo, hi = int(bounds[row]), int(bounds[row + 1])
                 _, a, b = merge_spans(np.zeros(len(starts), np.int64), np.array(starts), np.array(stops))
@@ -245,7 +288,7 @@ def _open_suffixes(depth: Depth):
 
 def _full_depth(depth: Depth):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc, place, n = _gather(batches, 4)
+        key, doc, place, n, _ = _gather(batches, 5)
         start, n = (place.view(np.uint64) & LOW).astype(np.int64), n.astype(np.int64)
         done, rest = n < 0, n > 0
         order, later, _ = _later(key[rest], np.zeros(rest.sum(), np.int8), doc[rest], start[rest], depth.within)
@@ -258,36 +301,34 @@ def _full_depth(depth: Depth):
     return run
 
 
-def repeated_starts(docs: DataFrame, id_col: str, text_col: str, depth: Depth) -> DataFrame:
-    """Per document, where windows start that also start earlier: ``doc``, ``starts``, ``stops`` (arrays, half-open).
+def with_repeats(docs: DataFrame, columns: list[str], id_col: str, text_col: str, depth: Depth) -> DataFrame:
+    """Every row of ``docs`` with where windows start in it that also start earlier.
 
-    Documents without such a window are absent.  The result holds positions
-    only; its size follows the number of repeated passages, not their length.
+    Returns ``row`` (a struct of ``columns``, which must hold ``text_col``),
+    ``starts`` and ``stops`` (arrays of half-open ranges; null: none).
+    What is found are positions only; their number follows the number of
+    repeated passages, not their length.
     """
     texts = docs.select(ordering_id(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     first = map_batches(texts, _first_pass(depth), RUNS).repartition("key")
     found = materialize(map_batches(first, _second_pass(depth), SPANS))
-    opened = (
-        found.filter("open")
-        .groupBy(F.col("doc").alias("open_doc"))
-        .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    )
-    suffixes = texts.join(opened.hint("merge"), F.col("doc") == F.col("open_doc")).select("doc", "text", "starts", "stops")
-    ordered = map_batches(suffixes, _open_suffixes(depth), RUNS).repartition("key")
+
+    def ranges(spans: DataFrame) -> DataFrame:
+        by_doc = spans.groupBy(F.col("doc").alias("found_doc"))
+        return by_doc.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")).hint("merge")
+
+    # Texts are needed for the open suffixes and for the result.  Both take them as the same struct, so they are shuffled once.
+    rows = docs.select(F.struct(*columns).alias("row"), ordering_id(id_col).alias("doc"))
+    at_doc = F.col("doc") == F.col("found_doc")
+    suffixes = rows.join(ranges(found.filter("open")), at_doc).select("doc", "row", "starts", "stops")
+    ordered = map_batches(suffixes, _open_suffixes(depth, columns.index(text_col)), RUNS).repartition("key")
     edges = map_batches(ordered, _full_depth(depth), SPANS)
-    return (
-        found.filter("not open")
-        .unionByName(edges)
-        .groupBy("doc")
-        .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    )
+    return rows.join(ranges(found.filter("not open").unionByName(edges)), at_doc, "left").select("row", "starts", "stops")
 
 
-def with_repeats(docs: DataFrame, id_col: str, text_col: str, depth: Depth) -> DataFrame:
-    """Every document with the starts of its repeated windows: ``doc_id``, ``text``, ``starts``, ``stops`` (null: none)."""
-    found = repeated_starts(docs, id_col, text_col, depth).withColumnRenamed("doc", "found_doc")
-    own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), ordering_id(id_col).alias("doc"))
-    return own.join(found.hint("merge"), F.col("doc") == F.col("found_doc"), "left").select("doc_id", "text", "starts", "stops")
+def field(rows: pa.StructArray, at: int) -> pa.Array:
+    """A text column inside a struct column."""
+    return rows.field(at).cast(pa.string())
 
 
 def covered(starts, stops, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tesoura.llm.arrays import flat, word_codes
-from tesoura.llm.repeats import Depth, covered, with_repeats
+from tesoura.llm.repeats import Depth, covered, field, with_repeats
 from tesoura.llm.tasks import map_batches
 from tesoura.sources.tables import read_table
 
@@ -40,7 +40,8 @@ def _strip(window: int, digest: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts, stops in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+            texts = field(batch.column(0), 1).to_pylist()
+            for text, starts, stops in zip(texts, *(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
                 words = (text or "").encode().split()
                 kept, at = [], 0
                 for a, b in zip(*(x.tolist() for x in covered(starts, stops, window)), strict=True):
@@ -50,7 +51,7 @@ def _strip(window: int, digest: bool):
                 left = b" ".join(kept)
                 rows.append((len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest() if digest else left.decode()))
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *map(pa.array, zip(*rows, strict=True))], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).field(0).cast(pa.int64()), *map(pa.array, zip(*rows, strict=True))], names=names)
 
     return run
 
@@ -68,7 +69,7 @@ def remove_repeated_words(
     """
     depth = Depth(words_of, window, min(8, window), within=False)
     last = "kept_sha256" if digest else "kept_text"
-    found = with_repeats(docs, id_col, text_col, depth)
+    found = with_repeats(docs, [id_col, text_col], id_col, text_col, depth)
     return map_batches(found, _strip(window, digest), f"doc_id long, n_words long, n_removed long, {last} string")
 
 

@@ -67,6 +67,18 @@ def test_bytes(spark, crowd):
         assert got[doc].kept_sha256 == hashlib.sha256(left).hexdigest()
 
 
+def test_shifted_periods(spark, crowd):
+    """Texts whose rarest stretch occurs several times in one window."""
+    period = [f"p{i}" for i in range(13)]
+    texts = [" ".join((period * 20)[i : i + 60 + 7 * i] + [f"end{i}"] * (i % 3)) for i in range(16)]
+    texts += [" ".join(made) for made in ([*period, "x", *period, *period, "y", *period * 3], [*period * 2, "y", *period * 3, "z"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    marks = covered_by_earlier({i: t.split() for i, t in enumerate(texts)}, 50, within=False)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_words(docs).collect()} == {i: sum(m) for i, m in marks.items()}
+    marks = covered_by_earlier({i: list(t.encode()) for i, t in enumerate(texts)}, 100, within=True)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_bytes(docs).collect()} == {i: sum(m) for i, m in marks.items()}
+
+
 def test_rows_keep_their_columns(spark):
     shared = "é" * 120
     rows = [(1, f"one {shared} a", 5, None), (2, f"x{shared} b", None, 2.5), (3, None, 1, 1.0), (None, "", 1, 1.0)]
@@ -74,7 +86,7 @@ def test_rows_keep_their_columns(spark):
     got = {r.doc_id: r for r in without_repeats(docs).collect()}
     assert {k: (v.doc, v.row) for k, v in got.items()} == {r[0]: r[2:] for r in rows}
     assert got[1].text.startswith("one é") and got[1].text.endswith(" a") and len(got[1].text) < 80
-    assert len(got[2].text) < 10 and got[2].text.startswith("x") and got[2].text.endswith(" b")
+    assert len(got[2].text) < 10 and got[2].text.startswith("x") and got[2].text.endswith("b")
     assert got[3].text is None and got[None].text == ""
 
 
