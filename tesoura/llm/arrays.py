@@ -8,7 +8,7 @@ step; they are the same in every process and on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -93,6 +93,13 @@ def row_groups(bounds: np.ndarray, most: int = PIECE) -> Iterator[tuple[int, int
         i = min(j, n)
 
 
+def slices(batches: Iterator[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array], most: int = 4 * PIECE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``most`` bytes of text each, or one longer row."""
+    for batch in batches:
+        for i, j in row_groups(flat(texts(batch))[1], most):
+            yield batch.slice(i, j - i)
+
+
 def _words(data: np.ndarray, starts: np.ndarray, lower: bool, heads: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Codes and start positions of the words in ``data``; a word also ends where a row starts."""
     dark = ~SPACE[data]

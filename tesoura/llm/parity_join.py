@@ -28,10 +28,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesoura.llm.arrays import Rolling, flat, mix, word_codes
+from tesoura.llm.arrays import Rolling, flat, mix, slices, word_codes
 from tesoura.llm.components import components
 from tesoura.llm.ranks import fresh
 from tesoura.llm.repeats import LAST, ordering_id
@@ -42,6 +42,8 @@ from tesoura.sources.tables import read_table
 FLUSH = 1_000_000
 ALL_PAIRS = 8
 SHARES = 32
+#: Up to so many ids (8 bytes each) are sent to all tasks to pick rows by; more are joined by a shuffle.
+SENT_IDS = 1_000_000
 CHUNK_ROWS = 1000
 CHUNK_GRAMS = 1_000_000
 SKETCH_BITS = 2048
@@ -125,12 +127,12 @@ def _sketch(size: int, percent: int):
             n = np.repeat([m for _, _, m in parts], [len(k) for k, _, _ in parts])
             pairs, order, paired = _pairs(key, doc, n, percent, ALL_PAIRS + 1)
             yield _pair_rows(*pairs)
-            left = order[~paired]
+            left = np.sort(order[~paired])
             yield _rows(KEY, key[left], doc[left], np.zeros(len(left), np.int64), n[left])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, docs, held, seen = [], [], 0, set()
-        for batch in batches:
+        for batch in slices(batches, lambda b: b.column(1)):
             ids = batch.column(0).to_pylist()
             for doc, grams in zip(ids, shingle_sets(batch.column(1), size), strict=True):
                 # An empty set is like no other: its own id serves as its code.
@@ -173,7 +175,7 @@ def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 
 def _verify(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, lambda b: b.column(3)):
             sets = zip(shingle_sets(batch.column(3), size), shingle_sets(batch.column(4), size), strict=True)
             linked = pa.array([_linked(x, y, percent) for x, y in sets], pa.bool_())
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), linked], names=["a", "b", "how", "linked"])
@@ -188,8 +190,8 @@ def _compare_chunks(size: int, percent: int):
         group, left, right = (rows.column(c).to_numpy() for c in ("group", "left", "right"))
         sets = shingle_sets(rows.column("text"), size)
         n = np.array([len(x) for x in sets])
-        parity = np.stack([np.bincount((x % U(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 for x in sets])
-        sketch = np.packbits(parity.astype(np.uint8), axis=1).view(U)
+        parity = [np.bincount((x % U(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1 for x in sets]
+        sketch = np.packbits(np.stack(parity), axis=1).view(U)
         merged = {g: g for g in group.tolist()}
 
         def root(g: int) -> int:
@@ -217,12 +219,18 @@ def _family_links(texts: DataFrame, grouped: DataFrame, unsettled: DataFrame, si
     """Links between groups that share a large block but are not connected yet: ``a``, ``b`` (groups).
 
     ``grouped``: ``doc``, ``n``, ``group``; ``unsettled``: pairs of groups.
-    Groups connected by such pairs are a family.  Its largest group is the
-    core; documents outside it are compared with all of the family.  Both
+    Groups connected by such pairs are a family, seen through windows of two
+    neighbouring size classes, as sets of very different sizes are never
+    linked.  The largest group of a window is its core; documents outside it are compared with all of the window.  Both
     sides are dealt into chunks, and each task takes a pair of chunks.
     """
     families = components(unsettled).select(F.col("id").alias("group"), F.col("component_id").alias("family"))
-    rows = materialize(grouped.join(families, "group"))
+    size_class = F.floor(F.log("n") / np.log(100 / (percent - 0.5)))
+    windows = F.explode(F.array(size_class, size_class - 1))
+    rows, count = materialize_counted(
+        grouped.join(families, "group").select("doc", "n", "group", "family", windows.alias("window"))
+        .select("doc", "n", "group", F.struct("family", "window").alias("family"))
+    )
     sizes = rows.groupBy("family", "group").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("grams"))
     core = F.max_by(F.struct("group", "rows", "grams"), F.struct("rows", "group"))
     chunks = lambda rows, grams: F.ceil(rows / CHUNK_ROWS + grams / CHUNK_GRAMS)
@@ -234,6 +242,7 @@ def _family_links(texts: DataFrame, grouped: DataFrame, unsettled: DataFrame, si
             chunks(F.col("rows") - F.col("core.rows"), F.col("grams") - F.col("core.grams")).alias("n_outside"),
             F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"),
         )
+        .filter("n_outside > 0")
     )
     rows = rows.withColumn("share", F.pmod(F.hash("doc"), F.lit(SHARES))).join(shared, ["family", "share"])
     dealt = rows.withColumn("outside", F.col("group") != F.col("core")).withColumn(
@@ -250,10 +259,16 @@ def _family_links(texts: DataFrame, grouped: DataFrame, unsettled: DataFrame, si
     )
     core = F.transform(F.sequence(F.lit(0), F.col("n_outside") - 1), lambda x: place(x, own + F.col("n_outside"), False, True))
     tasks = dealt.select("family", "group", "doc", F.explode(F.when(F.col("outside"), outside).otherwise(core)).alias("at"))
-    compared = tasks.join(texts, "doc").select("family", "at.*", "group", "text")
+    needed = _pick(texts, rows.select("doc").distinct(), count, "doc")
+    compared = tasks.join(needed, "doc").select("family", "at.*", "group", "text")
     return compared.groupBy("family", "x", "y").applyInArrow(_compare_chunks(size, percent), "a long, b long")
 
 
+def _pick(rows: DataFrame, ids: DataFrame, count: int, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``column`` is (``left_anti``: is not) among ``count`` ids; few ids spare long texts a shuffle."""
+    return rows.join(F.broadcast(ids) if count <= SENT_IDS else ids.hint("merge"), column, how)
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -277,12 +292,13 @@ def near_duplicates(
     pairs = found.filter(f"kind = {PAIR}").groupBy("a", "b").agg(F.max("n").alias("how"))
     for end in ("a", "b"):
         pairs = pairs.join(moved, pairs[end] == moved["doc"], "left").withColumn(end, F.coalesce("head", end)).select("a", "b", "how")
-    pairs = materialize(
+    pairs, n_pairs = materialize_counted(
         pairs.filter("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("how").alias("how"))
     )
-    right = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
-    left = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
     fit = pairs.filter(F.col("how") != UNFIT)
+    paired = _pick(texts, fit.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), 2 * n_pairs, "doc")
+    right = paired.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
+    left = paired.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
     compared = fit.hint("merge").join(right, "b").join(left, "a").select("a", "b", "how", "text_a", "text_b")
     verified = materialize(map_batches(compared, _verify(size, percent), "a long, b long, how int, linked boolean"))
     groups = components(verified.filter("linked"))
@@ -318,14 +334,17 @@ def one_of_each_group(
     text, so rows that share an id or have none are judged by their texts;
     of equal rows one stays.  Rows without an id give way to others.
     """
-    key, order = fresh(docs, "row_key", "row_order")
+    key, = fresh(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
     groups = near_duplicates(keyed, key, text_col, size, percent).select(F.col("doc_id").alias("member"), "component_id").distinct()
     ids = keyed.select(F.col(key).alias("member"), ordering_id(id_col).alias("id")).distinct()
-    first = groups.join(ids, "member").groupBy("component_id").agg(F.min_by("member", F.struct("id", "member")).alias("kept"))
-    equal = Window.partitionBy(key).orderBy(key)
-    kept = keyed.join(first.select(F.col("kept").alias(key)), key, "left_semi")
-    return kept.withColumn(order, F.row_number().over(equal)).filter(F.col(order) == 1).select(*docs.columns)
+    named = groups.join(ids, "member")
+    first = named.groupBy("component_id").agg(F.min_by("member", F.struct("id", "member")).alias("kept"))
+    gone, n_gone = materialize_counted(named.join(first, "component_id").filter("member <> kept").select(F.col("member").alias(key)))
+    equal, n_equal = materialize_counted(keyed.groupBy(key).count().filter("count > 1").select(key))
+    kept = _pick(keyed, gone, n_gone, key, "left_anti")
+    once = _pick(kept, equal, n_equal, key, "left_anti")
+    return once.unionByName(_pick(kept, equal, n_equal, key).dropDuplicates([key])).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tesoura.llm.arrays import PIECE, Rolling, merge_spans, mix, row_groups, sliding_min
+from tesoura.llm.arrays import PIECE, Rolling, merge_spans, mix, row_groups, sliding_min, slices
 from tesoura.llm.tasks import map_batches
 from tesoura.sources.storage import materialize
 
@@ -174,7 +174,7 @@ def _settle(parts: list[tuple[np.ndarray, ...]], within: bool) -> Iterator[pa.Re
 def _first_pass(depth: Depth):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
+        for batch in slices(batches, lambda b: b.column(1)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             codes, bounds = depth.codes(batch.column(1))
             for row, start, n, key, content, twice, sides in runs(codes, bounds, depth):
@@ -265,7 +265,7 @@ def _open_suffixes(depth: Depth, text_at: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
+        for batch in slices(batches, lambda b: field(b.column(1), text_at)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             codes, bounds = depth.codes(field(batch.column(1), text_at))
             for row, (starts, stops) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):

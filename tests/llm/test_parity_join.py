@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tests.llm.made_texts import SCHEMA, made_documents, words
-from tesoura.llm.parity_join import near_duplicates
+from tesoura.llm.parity_join import near_duplicates, one_of_each_group
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,3 +70,14 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())
     assert got == [(0, 1, 5), (5, 1, 5), (5, 1, 5), (6, 0, 6), (7, 0, 7), (8, 1, 8)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_of_each_group(spark):
+    text = "a b c d e f g h i j k l m n o p"
+    rows = [(7, text, 1), (3, text.upper(), 2), (None, text, 3), (9, "other words", 1), (9, "other words", 1), (9, "again", None),
+            (None, "no id", 4), (None, "no id either", 5), (11, None, 1), (12, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int")
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[1], rows[3], *rows[5:]]))
+    assert one_of_each_group(docs.limit(0)).count() == 0
