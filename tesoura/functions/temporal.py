@@ -49,16 +49,21 @@ def parse_duration_seconds(c: Column) -> tuple[Column, Column]:
     def grp(pattern: str, i: int) -> Column:
         return F.regexp_extract(s, pattern, i).try_cast("bigint")
 
+    def total(count: Column, unit: int, rest: Column | None = None) -> Column:
+        """``count * unit + rest``; NULL, and so not valid, beyond the range of a long."""
+        product = F.try_multiply(count, F.lit(unit).cast("bigint"))
+        return product if rest is None else F.try_add(product, rest)
+
     seconds = (
-        F.when(s.rlike(_H), grp(_H, 1) * 3600)
-        .when(s.rlike(_MIN), grp(_MIN, 1) * 60)
-        .when(s.rlike(_H_MIN), grp(_H_MIN, 1) * 3600 + grp(_H_MIN, 2) * 60)
-        .when(s.rlike(_H_SEC), grp(_H_SEC, 1) * 3600 + grp(_H_SEC, 2))
+        F.when(s.rlike(_H), total(grp(_H, 1), 3600))
+        .when(s.rlike(_MIN), total(grp(_MIN, 1), 60))
+        .when(s.rlike(_H_MIN), total(grp(_H_MIN, 1), 3600, total(grp(_H_MIN, 2), 60)))
+        .when(s.rlike(_H_SEC), total(grp(_H_SEC, 1), 3600, grp(_H_SEC, 2)))
         .when(
             s.rlike(_DEC_H),
             F.round(F.regexp_extract(s, _DEC_H, 1).try_cast("decimal(20,6)") * 3600, 0).try_cast("bigint"),
         )
-        .when(s.rlike(_CLOCK), grp(_CLOCK, 1) * 3600 + grp(_CLOCK, 2) * 60)
+        .when(s.rlike(_CLOCK), total(grp(_CLOCK, 1), 3600, total(grp(_CLOCK, 2), 60)))
     )
     empty = c.isNull() | (c == "")
     return F.when(~empty, seconds), empty | seconds.isNotNull()

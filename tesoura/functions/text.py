@@ -57,7 +57,9 @@ def repair_utf8(c: Column) -> Column:
 
 # Letters that do not decompose into a base letter plus marks, spelled out
 # the way an ASCII transliteration writes them.
-LIGATURES = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE"}
+LIGATURES = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ǽ": "ae", "Ǽ": "AE", "ǣ": "ae", "Ǣ": "AE"}
+# Accents written as characters of their own, after their letter.
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 SINGLE_LETTERS = {"ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L"}
 
 # Unicode blocks whose letters get their accents removed: Latin-1 Supplement,
@@ -95,7 +97,8 @@ def accent_table() -> tuple[str, str]:
 def strip_accents(c: Column) -> Column:
     """Replace accented Latin letters by their base letters; other scripts stay."""
     src, dst = accent_table()
-    out = F.translate(c, src, dst)
+    # Characters without a counterpart are removed.
+    out = F.translate(c, src + COMBINING_MARKS, dst)
     for ch, rep in LIGATURES.items():
         out = F.replace(out, F.lit(ch), F.lit(rep))
     return out

@@ -184,7 +184,9 @@ class SalesWarehouse:
     ) -> DataFrame:
         """Load professionals, commission exceptions and expenses; one summary row per table."""
         p = self.load_professionals(staff)
-        e = self.load_commission_overrides(overrides, self.service_dimension_from(catalog))
+        # Rules refer to the stored services; only a warehouse without any takes the ids a first catalog load will give.
+        stored = self.store.current_path("dim_services") is not None
+        e = self.load_commission_overrides(overrides, None if stored else self.service_dimension_from(catalog))
         x = self.load_expenses(expenses)
         rows = [
             ("dim_professionals", *p),
@@ -227,8 +229,9 @@ class SalesWarehouse:
 
         The batch is typed once and checkpointed; the strict check, the raw
         append and the quarantine all read that checkpoint.  Returns the
-        summary and the service months the batch touches (None when the raw
-        table was empty before, meaning every month).
+        summary and the service months the batch touches, with those an earlier
+        stopped run left without facts (None when the raw table was empty
+        before, meaning every month).
         """
         summary = SourceSummary("sales")
         summary.files_found = int(report.select("source_file").distinct().count())
@@ -246,6 +249,7 @@ class SalesWarehouse:
             months = months_of(valid)
             seen = raw.filter(F.col("service_month").isin(months)).select("service_month", "unique_hash")
             winners = anti_join(winners, seen, ["service_month", "unique_hash"])
+        months = self.note_unfinished(months)
         base = self.reserve_raw_ids(winners)
         rows = spread_ids(winners, "id", base).select(
             "id",
@@ -262,6 +266,23 @@ class SalesWarehouse:
         self.summaries["sales"] = summary
         return summary, months
 
+    def _unfinished(self) -> str:
+        return f"{self.store.path('raw_sales')}/_months_without_facts"
+
+    def note_unfinished(self, months: list | None) -> list | None:
+        """Record, before raw rows are appended, which months will need facts; returns them with those still recorded."""
+        noted = read_marker(self.spark, self._unfinished()) or ""
+        if months is not None:
+            months = None if noted == "all" else sorted({*months, *(dt.date.fromisoformat(m) for m in noted.split(",") if m)})
+        write_marker(self.spark, self._unfinished(), "all" if months is None else ",".join(map(str, months)))
+        return months
+
+    def note_finished(self, months: list | None) -> None:
+        """Clear the record once the facts of its months are stored."""
+        noted = read_marker(self.spark, self._unfinished()) or ""
+        if noted and (months is None or {*noted.split(",")} <= {*map(str, months)}):
+            write_marker(self.spark, self._unfinished(), "")
+
     def reserve_raw_ids(self, new_rows: DataFrame) -> int:
         """Reserve an id range for this append and return its base.
 
@@ -331,6 +352,7 @@ class SalesWarehouse:
             "created_at", F.lit(self.started).cast("timestamp_ntz")
         )
         summary.rows_appended = self.store.append("fact_sales", rows, "service_month")
+        self.note_finished(months)
         if self.policy == QUARANTINE:
             aside = too_long.select(F.col("line_id").alias("row_id"), F.col("bounds_rule").alias("rule"))
             summary.rows_set_aside = self.set_aside("raw_sales", aside)

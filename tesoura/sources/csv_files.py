@@ -63,6 +63,14 @@ def _field_count(raw: Column, sep: str) -> Column:
     return F.size(F.split(unquoted, f"[{sep}]", -1))
 
 
+def _widest_header(spark: SparkSession, root: str, sep: str) -> int:
+    """Columns of the widest header among the exports below ``root``."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("seq"))
+    first = placed.groupBy("file").agg(F.min_by("value", "seq").alias("header"))
+    return int(first.agg(F.max(_field_count(F.col("header"), sep))).first()[0] or 0)
+
+
 def read_export_csv(
     spark: SparkSession,
     root: str,
@@ -74,10 +82,12 @@ def read_export_csv(
     """(rows, rejected) of every CSV export below ``root``.
 
     ``rows`` has source_file (relative to ``root``), line_no (the header is
-    line 1) and one string column per entry of ``headers``.  ``rejected`` has
-    source_file, line_no and reason for rows too short for their header.
+    line 1) and one string column per entry of ``headers``; other columns of a
+    file are left out.  ``rejected`` has source_file, line_no and reason for
+    rows too short for their header (``short_row``) and all rows of files
+    whose header lacks one of ``headers`` (``missing_column``).
     """
-    width = len(headers)
+    width = max(len(headers), _widest_header(spark, root, sep))
     schema = T.StructType(
         [T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
         + [T.StructField(CORRUPT, T.StringType())]
@@ -114,12 +124,15 @@ def read_export_csv(
     )
     data = numbered.filter(F.col("line_no") > 1)
     short = F.col(CORRUPT).isNotNull() & (_field_count(F.col(CORRUPT), sep) < F.col("_header_width"))
+    known = F.array(*map(F.lit, headers))
+    incomplete = F.size(F.array_except(known, F.col("_header"))) > 0
     cols = []
     for name, col in headers.items():
         pos = F.array_position(F.col("_header"), name).cast("int")
         cols.append(F.coalesce(F.when(pos > 0, F.element_at("_fields", pos)), F.lit("")).alias(col))
-    rows = data.filter(~short).select("source_file", "line_no", *cols)
-    rejected = data.filter(short).select("source_file", "line_no", F.lit("short_row").alias("reason"))
+    rows = data.filter(~short & ~incomplete).select("source_file", "line_no", *cols)
+    reason = F.when(incomplete, "missing_column").otherwise("short_row").alias("reason")
+    rejected = data.filter(short | incomplete).select("source_file", "line_no", reason)
     return rows, rejected
 
 

@@ -123,7 +123,11 @@ class WarehouseStore:
         """Append rows and return how many were written (counted during the write)."""
         cols = self.columns(table)
         obs = Observation(f"append_{table}")
-        observed = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = df.select(*cols)
+        if partition_by:
+            # Few files per partition value, however many tasks the rows come from; large values are split.
+            rows = rows.hint("rebalance", partition_by)
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)

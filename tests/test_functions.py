@@ -116,3 +116,13 @@ def test_ledger_key_total_text(spark):
 def test_weekday_sunday_zero(spark, day, expected):
     df = spark.createDataFrame([(day,)], "d string")
     assert df.select(weekday_number(F.to_date("d"))).first()[0] == expected
+
+
+def test_long_durations_and_separate_accents(spark):
+    from tesoura.functions.temporal import parse_duration_seconds
+    from tesoura.functions.text import fold_name
+
+    rows = spark.createDataFrame([("9999999999999999h", "João"), ("2h30min", "ǽon")], "duration string, name string")
+    seconds, valid = parse_duration_seconds(rows["duration"])
+    got = [tuple(r) for r in rows.select(seconds, valid, fold_name(rows["name"])).collect()]
+    assert got == [(None, False, "Joao"), (9000, True, "aeon")]

@@ -175,3 +175,39 @@ def test_ledger_keys_from_a_csv_sheet_with_the_spreadsheet_key_name(spark, tmp_p
     header_only.mkdir()
     (header_only / "ledger.csv").write_text("sheet_row,ID externo\n", encoding="utf-8")
     assert read_ledger(spark, str(header_only), fmt="csv").count() == 0
+
+
+def test_csv_with_an_extra_and_a_missing_column(spark, tmp_path):
+    from tesoura.sources.csv_files import SALES_HEADERS, read_sales_csv
+
+    names = list(SALES_HEADERS)
+    wide = [*names[:-1], "Extra", names[-1]]
+    (tmp_path / "wide.csv").write_text(",".join(wide) + "\n" + ",".join(f"v{i}" for i in range(len(wide))) + "\n", encoding="utf-8")
+    lacking = ["Valor" if n == "Total" else n for n in names]
+    (tmp_path / "lacking.csv").write_text(",".join(lacking) + "\n" + ",".join(["x"] * len(names)) + "\n", encoding="utf-8")
+    rows, rejected = read_sales_csv(spark, str(tmp_path))
+    assert [(r.source_file, r.payment_method, r.client_phone) for r in rows.collect()] == [("wide.csv", "v14", "v12")]
+    assert [tuple(r) for r in rejected.collect()] == [("lacking.csv", 2, "missing_column")]
+
+
+def test_ledger_with_only_a_record_is_empty(spark, tmp_path):
+    from tesoura.sources.ledger_store import HIGH_WATER, read_ledger
+
+    (tmp_path / HIGH_WATER).write_text("5")
+    assert read_ledger(spark, str(tmp_path)).collect() == []
+
+
+def test_months_of_a_stopped_run_are_taken_up_again(spark, tmp_path):
+    import datetime as dt
+
+    from tesoura.plans.warehouse import SalesWarehouse
+
+    stopped = SalesWarehouse(spark, str(tmp_path))
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    assert stopped.note_unfinished([first]) == [first]
+    later = SalesWarehouse(spark, str(tmp_path))
+    assert later.note_unfinished([second]) == [first, second]
+    later.note_finished([second])
+    assert later.note_unfinished([]) == [first, second]
+    later.note_finished([first, second])
+    assert later.note_unfinished([]) == []
