@@ -25,7 +25,7 @@ from tesoura.llm.tasks import map_batches
 from tesoura.sources.storage import materialize
 from tesoura.sources.tables import read_table
 
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
 
 
@@ -37,6 +37,26 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), {}
 
 
+def _encoded(tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Words with their token ids.
+
+    One call encodes all words, with a bar of its own between them to tell
+    where each ends; words that hold a bar are encoded one by one.
+    """
+
+    def ids(texts: list[bytes]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+    barred = [w for w in words if b"|" in w]
+    yield from zip(barred, (x.tobytes() for x in ids(barred)), strict=True)
+    plain = [w for w in words if b"|" not in w]
+    bar, joined = ids([b"|", b" | ".join([*plain, b""])])
+    data, start = joined.tobytes(), 0
+    for word, end in zip(plain, (4 * np.flatnonzero(joined == bar[0])).tolist(), strict=True):
+        yield word, data[start:end]
+        start = end + 4
+
+
 def token_bytes(path: str, texts: list[str | None]) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit integers.
 
@@ -49,9 +69,7 @@ def token_bytes(path: str, texts: list[str | None]) -> Iterator[bytes]:
         split = [(t or "").encode().split() for t in texts[i : i + step]]
         if len(known) > REMEMBERED:
             known.clear()
-        new = [w for w in set().union(*split) if w not in known]
-        for word, encoded in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
+        known.update(_encoded(tokenizer, list(set().union(*split).difference(known))))
         for words in split:
             yield b"".join(map(known.__getitem__, words))
 
