@@ -106,6 +106,17 @@ def load_professionals(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dim, aside
 
 
+def keep_professional_ids(register: DataFrame, dim: DataFrame) -> DataFrame:
+    """Register rows under the ids that ``dim`` has for their names; new names go above its largest id."""
+    known = dim.select("professional_name", F.col("professional_id").alias("_known_id"))
+    new_id = (F.col("professional_id") + F.lit(max_id(dim, "professional_id"))).cast("int")
+    return (
+        lookup_join(register, known, "professional_name", "left")
+        .withColumn("professional_id", F.coalesce("_known_id", new_id))
+        .select(*PROFESSIONAL_COLUMNS)
+    )
+
+
 def distinct_professionals(raw: DataFrame) -> DataFrame:
     """Distinct professional names of raw sales after encoding repair (no trimming or case folding)."""
     return raw.select(repair_utf8(F.col("professional_name")).alias("professional_name")).distinct()

@@ -121,18 +121,21 @@ class SalesWarehouse:
     # ----------------------------------------------------------- curated data
 
     def load_professionals(self, staff: DataFrame) -> tuple[int, int]:
-        """Insert staff register rows whose name is new; returns (loaded, set aside)."""
+        """Load the staff register; returns (loaded, set aside), which add up to its rows.
+
+        A professional known already, from sales or an earlier register, keeps
+        the id and takes the register's terms.  Those hold for sales loaded
+        from then on; stored facts keep the terms they were built with.
+        """
         dim, aside = dims.load_professionals(staff)
-        obs = Observation("professionals_added")
-        if self.store.current_path("dim_professionals") is None:
-            version = dim.observe(obs, F.count(F.lit(1)).alias("rows"))
-        else:
+        obs = Observation("professionals_loaded")
+        if self.store.current_path("dim_professionals") is not None:
             existing = self.store.read("dim_professionals")
-            base = dims.max_id(existing, "professional_id")
-            new = anti_join(dim, existing, "professional_name").withColumn(
-                "professional_id", (F.col("professional_id") + F.lit(base)).cast("int")
-            )
-            version = existing.unionByName(new.observe(obs, F.count(F.lit(1)).alias("rows")))
+            dim = dims.keep_professional_ids(dim, existing)
+            others = anti_join(existing, dim, "professional_name")
+            version = others.unionByName(dim.observe(obs, F.count(F.lit(1)).alias("rows")))
+        else:
+            version = dim.observe(obs, F.count(F.lit(1)).alias("rows"))
         self.store.write_version("dim_professionals", version)
         n_aside = self.set_aside("staff", aside)
         return int(obs.get.get("rows", 0)), n_aside

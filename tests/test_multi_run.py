@@ -76,6 +76,27 @@ def test_rate_change_leaves_old_facts_frozen(spark, base):
     assert rates == {"101": D("40.00"), "102": D("10.00")}
 
 
+def test_staff_terms_reach_a_professional_first_seen_in_sales(spark, base):
+    wh, catalog = base
+    wh.refresh(catalog, report(spark, [line(1, "01/02/2026", "101", "Corte", "100.00", prof="Caio")]))
+    ids = {r[0]: r[1] for r in wh.store.read("dim_professionals").select("professional_name", "professional_id").collect()}
+    staff = [
+        (1, "Caio", "CLT", D("1500.00"), D("25.00"), None, True),
+        (2, "Duda", "PJ", None, None, None, True),
+        (3, "Caio", "PJ", None, None, None, True),
+    ]
+    run2 = SalesWarehouse(spark, wh.store.root)
+    assert run2.load_professionals(spark.createDataFrame(staff, STAFF_SCHEMA)) == (2, 1)
+    stored = {r["professional_name"]: r for r in wh.store.read("dim_professionals").collect()}
+    assert stored.keys() == {"Ana", "Caio", "Duda"}
+    assert {name: stored[name]["professional_id"] for name in ids} == ids
+    assert len({r["professional_id"] for r in stored.values()}) == 3
+    assert (stored["Caio"]["contract_model"], stored["Caio"]["fixed_commission_rate"]) == ("CLT", D("25.00"))
+    run2.refresh(catalog, report(spark, [line(2, "02/02/2026", "102", "Corte", "100.00", prof="Caio")]))
+    rates = {r[0]: r[1] for r in wh.fact_sales().select("order_code", "commission_percent").collect()}
+    assert rates == {"101": D("40.00"), "102": D("25.00")}
+
+
 def test_reloaded_inactive_service_keeps_id_and_state(spark, base):
     wh, _ = base
     dim = wh.store.read("dim_services")
