@@ -443,18 +443,27 @@ def refresh_from_exports(
     catalog_dir: str | None,
     sales_dir: str,
     policy: str = QUARANTINE,
+    staff: DataFrame | None = None,
+    overrides: DataFrame | None = None,
 ) -> SalesWarehouse:
     """End-to-end load from export folders: catalog CSVs, sales CSVs, seeding, facts.
 
+    The staff register and the commission overrides, where given, are loaded
+    before the sales, so that the new facts follow them.
+
     A missing catalog folder is skipped (the run goes on with the stored
     catalog).  Sales rows too short for their file's header are set aside
     under ``short_row`` in quarantine mode and fail the run in strict mode.
     Lines are ranked by (file, line) so the first copy of a repeated sale wins.
     """
     wh = SalesWarehouse(spark, warehouse_root, policy)
+    if staff is not None:
+        wh.load_professionals(staff)
     if catalog_dir and path_exists(spark, catalog_dir):
         catalog_rows, _ = read_catalog_csv(spark, catalog_dir)
         wh.load_service_catalog(with_line_ids(catalog_rows))
+    if overrides is not None:
+        wh.load_commission_overrides(overrides)
     sales_rows, short_rows = read_sales_csv(spark, sales_dir)
     if policy == STRICT and short_rows.limit(1).count():
         raise SalesRejected("sales rows shorter than their header; nothing of sales was loaded")
