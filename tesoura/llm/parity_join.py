@@ -84,13 +84,18 @@ def _blocks(grams: np.ndarray, percent: int) -> list[np.ndarray]:
     return keys
 
 
-def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, percent: int, least: int = 2):
-    """Candidate pairs of the documents that share a key and how they were found; which rows of keys with ``least`` rows are done."""
+def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, stands: np.ndarray, percent: int, least: int = 2):
+    """Candidate pairs of the documents that share a key and how they were found; which rows of keys with ``least`` rows are done.
+
+    A row that ``stands`` for others makes its block a large one, however few rows are left of it.  The last result
+    says which rows stand for the done ones of their key.
+    """
     order = np.lexsort((doc, key))
     key, doc, n = key[order], doc[order], n[order]
     edge = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
     size = np.diff(np.append(edge, len(key)))
     large = np.repeat(size, size)
+    crowded = (large > ALL_PAIRS) | np.repeat(np.add.reduceat(stands[order], edge) > 0, size)
     first = np.repeat(edge, size)
     at = np.arange(len(key))
     found = [(first[large >= least], at[large >= least])]
@@ -99,10 +104,10 @@ def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, percent: int, least:
         found.append((near - gap, near))
     a, b = (np.concatenate(x) for x in zip(*found, strict=True))
     fits = np.minimum(n[a], n[b]) * 100 >= percent * np.maximum(n[a], n[b])
-    how = np.where(large[b] > ALL_PAIRS, np.where(fits, LARGE, UNFIT), SMALL)
+    how = np.where(crowded[b], np.where(fits, LARGE, UNFIT), SMALL)
     kept = (doc[a] != doc[b]) & (fits | ((how == UNFIT) & (a == first[b])))
     pairs = np.unique(np.stack((doc[a][kept], doc[b][kept], how[kept]), 1), axis=0)
-    return pairs.T, order, (large >= least) & (at != first)
+    return pairs.T, order, (large >= least) & (at != first), (large >= least) & (at == first)
 
 
 def _rows(kind: int, key, a, b, n) -> pa.RecordBatch:
@@ -125,10 +130,12 @@ def _sketch(size: int, percent: int):
             key = np.concatenate([k for k, _, _ in parts])
             doc = np.repeat([d for _, d, _ in parts], [len(k) for k, _, _ in parts])
             n = np.repeat([m for _, _, m in parts], [len(k) for k, _, _ in parts])
-            pairs, order, paired = _pairs(key, doc, n, percent, ALL_PAIRS + 1)
+            stands = np.zeros(len(key), np.int64)
+            pairs, order, paired, leads = _pairs(key, doc, n, stands, percent, ALL_PAIRS + 1)
             yield _pair_rows(*pairs)
+            stands[order[leads]] = 1
             left = np.sort(order[~paired])
-            yield _rows(KEY, key[left], doc[left], np.zeros(len(left), np.int64), n[left])
+            yield _rows(KEY, key[left], doc[left], stands[left], n[left])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, docs, held, seen = [], [], 0, set()
@@ -158,9 +165,9 @@ def _match(percent: int):
         for batch in batches:
             kind = batch.column(0).to_numpy()
             yield batch.filter(pa.array(kind != KEY))
-            keys.append([batch.column(i).to_numpy()[kind == KEY] for i in (1, 2, 4)])
+            keys.append([batch.column(i).to_numpy()[kind == KEY] for i in (1, 2, 4, 3)])
         if keys:
-            pairs, _, _ = _pairs(*(np.concatenate(x) for x in zip(*keys, strict=True)), percent)
+            pairs, *_ = _pairs(*(np.concatenate(x) for x in zip(*keys, strict=True)), percent)
             yield _pair_rows(*pairs)
 
     return run

@@ -65,6 +65,19 @@ def test_against_all_pairs(spark, size, percent):
     assert got.keys() == wanted.keys()
 
 
+def test_link_with_a_document_that_another_one_stands_for(spark):
+    """Made-up texts: only the last of many near copies is similar enough to a text of another partition."""
+    base = [f"w{i}" for i in range(100)]
+    copies = [" ".join([*base[:i], f"own{i}", *base[i + 1 :]]) for i in range(20)]
+    rows = list(enumerate([*copies, " ".join(base)]))
+    other = [(100, " ".join([*base[:80], *(f"other{i}" for i in range(11)), *base[91:]]))]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([rows, other], 2).flatMap(list), "doc_id long, text string")
+    wanted = expected(rows + other, 1, 80)
+    assert wanted[100] == (100, 0) and expected(rows[:-1] + other, 1, 80)[100] == (100, 100)
+    got = near_duplicates(docs, size=1, percent=80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == wanted
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", 1), (5, "A  b c", 1), (5, "A  b c", 1), (6, None, 2), (7, "", 2), (8, "a b", 3)], "doc_id long, text string, n int")
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())
