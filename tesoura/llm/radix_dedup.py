@@ -70,7 +70,8 @@ def remove_repeated_bytes(
     removed stretches) and the remaining bytes: ``kept`` (binary, as a cut may
     split a character), or with ``digest`` their SHA-256.  A null text is
     empty.  Rows that repeat an id with the same text get the same result, as
-    one document; all rows without an id count as one, after the others.
+    one document.  Different texts that share an id are documents of their own,
+    ordered by a hash; so are those without an id, which come after the others.
     Other columns are ignored.
     """
     last = "kept_sha256 string" if digest else "kept binary"

@@ -34,10 +34,12 @@ from pyspark.sql import functions as F
 
 from tesoura.llm.arrays import PIECE, Rolling, merge_spans, mix, row_groups, sliding_min, slices
 from tesoura.llm.tasks import map_batches
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import materialize, materialize_counted
 
 LAST = (1 << 63) - 1
 FLUSH = 400_000
+#: Up to so many document numbers are sent to all tasks; more are joined by a shuffle.
+SENT_NUMBERS = 500_000
 CROWD = 64
 #: Side hashes of a run: not told (could equal anything), and cut off by the text's end (equals nothing).
 UNKNOWN, NONE = 0, 1
@@ -65,7 +67,7 @@ class Depth:
 
 
 def ordering_id(column: str) -> Column:
-    """The id documents are ordered by; rows without one count as one document after all others."""
+    """The id documents are ordered by; rows without one come after all others."""
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST))
 
 
@@ -121,11 +123,17 @@ def runs(codes: np.ndarray, bounds: np.ndarray, depth: Depth) -> Iterator[tuple[
 
 
 def _later(key: np.ndarray, sub: np.ndarray, doc: np.ndarray, start: np.ndarray, within: bool):
-    """Sort suffixes (or runs) by digits and mark those that repeat an earlier one; returns order, repeats, group heads."""
+    """Sort suffixes (or runs) by digits and mark those that repeat an earlier one; returns order, repeats, group heads.
+
+    The same place of the same document, as a repeated row gives it, is no repeat of itself: the order has it once.
+    """
     order = np.lexsort((start, doc, sub, key))
-    k, s, d = key[order], sub[order], doc[order]
+    k, s, d, at = key[order], sub[order], doc[order], start[order]
     head = np.ones(len(order), bool)
     head[1:] = (k[1:] != k[:-1]) | (s[1:] != s[:-1])
+    once = head.copy()
+    once[1:] |= (d[1:] != d[:-1]) | (at[1:] != at[:-1])
+    order, head, d = order[once], head[once], d[once]
     if within:
         return order, ~head, head
     first = d[np.flatnonzero(head)][np.cumsum(head) - 1] if len(order) else d
@@ -301,6 +309,27 @@ def _full_depth(depth: Depth):
     return run
 
 
+def _by_document(docs: DataFrame, id_col: str, text_col: str) -> Callable[[Column], DataFrame]:
+    """A function that selects a column of ``docs`` together with ``doc``, which tells documents apart and orders them.
+
+    That is the id, unless rows with different texts share one (or have none).
+    Then all documents are numbered in the order of id and text hash.
+    """
+    own, digest = ordering_id(id_col), F.xxhash64(F.col(text_col).cast("string"))
+    keys = docs.select(own.alias("own_id"), digest.alias("digest"))
+    if not keys.groupBy("own_id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low <> high").count():
+        return lambda column: docs.select(column, own.alias("doc"))
+    in_order = keys.distinct().orderBy("own_id", "digest")
+    numbers, count = materialize_counted(in_order.withColumn("doc", F.monotonically_increasing_id()))
+    numbers = F.broadcast(numbers) if count <= SENT_NUMBERS else numbers.hint("merge")
+
+    def select(column: Column) -> DataFrame:
+        keyed = docs.select(column, own.alias("own_id"), digest.alias("digest"))
+        return keyed.join(numbers, ["own_id", "digest"]).drop("own_id", "digest")
+
+    return select
+
+
 def with_repeats(docs: DataFrame, columns: list[str], id_col: str, text_col: str, depth: Depth) -> DataFrame:
     """Every row of ``docs`` with where windows start in it that also start earlier.
 
@@ -309,7 +338,8 @@ def with_repeats(docs: DataFrame, columns: list[str], id_col: str, text_col: str
     What is found are positions only; their number follows the number of
     repeated passages, not their length.
     """
-    texts = docs.select(ordering_id(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    by_document = _by_document(docs, id_col, text_col)
+    texts = by_document(F.col(text_col).cast("string").alias("text")).select("doc", "text")
     first = map_batches(texts, _first_pass(depth), RUNS).repartition("key")
     found = materialize(map_batches(first, _second_pass(depth), SPANS))
 
@@ -318,7 +348,7 @@ def with_repeats(docs: DataFrame, columns: list[str], id_col: str, text_col: str
         return by_doc.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")).hint("merge")
 
     # Texts are needed for the open suffixes and for the result.  Both take them as the same struct, so they are shuffled once.
-    rows = docs.select(F.struct(*columns).alias("row"), ordering_id(id_col).alias("doc"))
+    rows = by_document(F.struct(*columns).alias("row"))
     at_doc = F.col("doc") == F.col("found_doc")
     suffixes = rows.join(ranges(found.filter("open")), at_doc).select("doc", "row", "starts", "stops")
     ordered = map_batches(suffixes, _open_suffixes(depth, columns.index(text_col)), RUNS).repartition("key")

@@ -59,13 +59,16 @@ def _strip(window: int, digest: bool):
 def remove_repeated_words(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, digest: bool = False
 ) -> DataFrame:
-    """Texts without the words covered by a ``window``-word sequence that also starts in a document with a smaller id.
+    """Texts without the words covered by a ``window``-word sequence that also starts in an earlier document.
+
+    Earlier means a smaller id.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and the remaining words
     joined by one space: ``kept_text``, or with ``digest`` its SHA-256.
     Windows are judged on the input.  A null or empty text has no words.
-    Rows that share an id count as one document, and so do all rows without
-    one, which come after the others.  Other columns are ignored.
+    Rows that repeat an id with the same text count as one document.  Different
+    texts that share an id are documents of their own, ordered by a hash; so are
+    those without an id, which come after the others.  Other columns are ignored.
     """
     depth = Depth(words_of, window, min(8, window), within=False)
     last = "kept_sha256" if digest else "kept_text"

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
 
-from tests.llm.made_texts import SCHEMA, made_documents
+from tests.llm.made_texts import SCHEMA, made_documents, words
 from tesoura.llm import repeats
 from tesoura.llm.radix_dedup import remove_repeated_bytes, without_repeats
 from tesoura.llm.subtree_dedup import remove_repeated_words
@@ -90,6 +91,27 @@ def test_rows_keep_their_columns(spark):
     assert got[3].text is None and got[None].text == ""
 
 
+@pytest.mark.parametrize("sent", [repeats.SENT_NUMBERS, 0])
+def test_rows_that_share_an_id(spark, crowd, monkeypatch, sent):
+    """Made-up texts: a repeated row keeps its text, and different texts under one id or without one keep what is theirs."""
+    monkeypatch.setattr(repeats, "SENT_NUMBERS", sent)
+    rng = random.Random(4)
+    shared, *own = (" ".join(words(rng, n, 10**6)) for n in (80, 60, 90, 70, 120, 200))
+    rows = [(1, own[0]), (1, own[0]), (1, own[0]), (2, f"{own[1]} {shared}"), (2, own[2]),
+            (None, f"{own[3]} {shared}"), (None, own[4]), (None, own[4]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    wanted = sorted((i or 0, own[3] if t and t.startswith(own[3]) else t or "") for i, t in rows)
+    assert sorted((r.doc_id or 0, r.kept_text) for r in remove_repeated_words(docs).collect()) == wanted
+    assert sorted((r.doc_id or 0, (r.text or "").strip()) for r in without_repeats(docs).collect()) == wanted
+    assert {r.n_removed for r in remove_repeated_bytes(docs).collect()} == {0, len(f" {shared}".encode())}
+
+
+def test_repeated_row(spark, crowd):
+    text = " ".join(words(random.Random(6), 300, 10**6))
+    docs = spark.createDataFrame([(5, text)] * 4 + [(7, text)], "doc_id long, text string").repartition(2)
+    assert sorted(map(tuple, without_repeats(docs).collect())) == [(5, text)] * 4 + [(7, "")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_words(docs).count() == 0
