@@ -43,11 +43,13 @@ SENT_NUMBERS = 500_000
 CROWD = 64
 #: Side hashes of a run: not told (could equal anything), and cut off by the text's end (equals nothing).
 UNKNOWN, NONE = 0, 1
-CROWDED = 0xFFFFFFFF
+#: Stands in place of a content hash, after all others, for a stretch whose runs were opened.
+CROWDED = 0xFFFFFFFFFFFFFFFF
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 
-RUNS = "key long, doc long, place long, n int, sides long"
+#: ``place`` holds the start in its upper half and the number of suffixes in its lower one.
+RUNS = "key long, doc long, content long, place long, sides long"
 SPANS = "doc long, start long, stop long, open boolean"
 
 
@@ -146,14 +148,19 @@ def _table(schema: list[tuple[str, pa.DataType]], *columns: np.ndarray) -> pa.Re
     )
 
 
-_RUN_FIELDS = [("key", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("n", pa.int32()), ("sides", pa.int64())]
+_RUN_FIELDS = [("key", pa.int64()), ("doc", pa.int64()), ("content", pa.int64()), ("place", pa.int64()), ("sides", pa.int64())]
 _SPAN_FIELDS = [("doc", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("open", pa.bool_())]
 
 
 def _run_rows(key, doc, sub, start, n, sides=None) -> pa.RecordBatch:
-    place = (sub.astype(np.uint64) << HALF) | start.astype(np.uint64)
+    place = (start.astype(np.uint64) << HALF) | (n.astype(np.int64).view(np.uint64) & LOW)
     sides = np.zeros(len(doc), np.int64) if sides is None else sides.view(np.int64)
-    return _table(_RUN_FIELDS, key.view(np.int64), doc, place.view(np.int64), n.astype(np.int32), sides)
+    return _table(_RUN_FIELDS, key.view(np.int64), doc, sub.astype(np.uint64).view(np.int64), place.view(np.int64), sides)
+
+
+def _start_and_number(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    place = place.view(np.uint64)
+    return (place >> HALF).astype(np.int64), (place & LOW).astype(np.uint32).view(np.int32).astype(np.int64)
 
 
 def _settle(parts: list[tuple[np.ndarray, ...]], within: bool) -> Iterator[pa.RecordBatch]:
@@ -186,7 +193,7 @@ def _first_pass(depth: Depth):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             codes, bounds = depth.codes(batch.column(1))
             for row, start, n, key, content, twice, sides in runs(codes, bounds, depth):
-                parts.append((ids[row], start, n, key, content >> np.uint64(33), twice, sides))
+                parts.append((ids[row], start, n, key, np.minimum(content, np.uint64(CROWDED - 1)), twice, sides))
                 held += len(row)
                 if held >= FLUSH:
                     yield from _settle(parts, depth.within)
@@ -227,10 +234,9 @@ def _second_pass(depth: Depth):
     """Order the runs of a partition by shared stretch, then content: spans for repeats, open runs where contents differ."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc, place, n, sides = _gather(batches, 5)
-        place, sides = place.view(np.uint64), sides.view(np.uint64)
-        sub, start = place >> HALF, (place & LOW).astype(np.int64)
-        n = n.astype(np.int64)
+        key, doc, content, place, sides = _gather(batches, 5)
+        sub, sides = content.view(np.uint64), sides.view(np.uint64)
+        start, n = _start_and_number(place)
         settled = (n < 0) & (sub != CROWDED)
         opened = (n < 0) & (sub == CROWDED)
         spans = [(doc[settled], start[settled], start[settled] - n[settled])]
@@ -296,8 +302,8 @@ def _open_suffixes(depth: Depth, text_at: int):
 
 def _full_depth(depth: Depth):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc, place, n, _ = _gather(batches, 5)
-        start, n = (place.view(np.uint64) & LOW).astype(np.int64), n.astype(np.int64)
+        key, doc, _, place, _ = _gather(batches, 5)
+        start, n = _start_and_number(place)
         done, rest = n < 0, n > 0
         order, later, _ = _later(key[rest], np.zeros(rest.sum(), np.int8), doc[rest], start[rest], depth.within)
         d, s = doc[rest][order][later], start[rest][order][later]

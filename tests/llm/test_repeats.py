@@ -6,10 +6,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_texts import SCHEMA, made_documents, words
 from tesoura.llm import repeats
+from tesoura.llm.arrays import Rolling, byte_codes
 from tesoura.llm.radix_dedup import remove_repeated_bytes, without_repeats
 from tesoura.llm.subtree_dedup import remove_repeated_words
 
@@ -112,6 +115,18 @@ def test_repeated_row(spark, crowd):
     assert sorted(map(tuple, without_repeats(docs).collect())) == [(5, text)] * 4 + [(7, "")]
 
 
+def test_many_surroundings_of_one_stretch(spark):
+    """Made-up letters: 200,000 different texts around a stretch that all of their windows are ordered by."""
+    rng = np.random.default_rng(2)
+    letters = rng.integers(97, 123, 1_000_000, dtype=np.uint8)
+    at = int(Rolling(byte_codes(False)[letters]).grams(24).argmin())
+    texts = rng.integers(97, 123, (200_000, 100), dtype=np.uint8)
+    texts[:, 38:62] = letters[at : at + 24]
+    table = pa.table({"doc_id": np.arange(len(texts)), "text": [t.tobytes().decode() for t in texts]})
+    got = remove_repeated_bytes(spark.createDataFrame(table).coalesce(1), digest=True)
+    assert got.filter("n_removed > 0").count() == 0
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_words(docs).count() == 0
