@@ -30,14 +30,18 @@ SLICE = 1 << 21
 def top_scores(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each query's ``k`` best vectors, ties to smaller ids: ``(query id, vector id, score)`` columns.
+    """Each query's ``k`` best vector ids, ties to smaller ones: ``(query id, vector id, score)`` columns.
 
     ``queries`` and ``vectors`` hold whole numbers as doubles.  A vector with
-    the query's id is left out.
+    the query's id is left out.  An id with several vectors is one candidate,
+    with the best of their scores.
     """
     n = len(ids)
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
+    # Where the vectors of an id begin: this place stands for all of them.
+    lead = np.searchsorted(ids, ids)
+    repeated = bool((lead != np.arange(n)).any())
     lists = np.argsort(vectors, axis=0, kind="stable")
     # The depth at which a vector is first met: its best place from either end of any list.
     met = np.full(n, n)
@@ -59,6 +63,10 @@ def top_scores(
             first, last = (np.searchsorted(ids[new], query_ids[active], side) for side in ("left", "right"))
             for row in np.flatnonzero(last > first):
                 score[row, first[row] : last[row]] = -np.inf
+            if repeated:
+                new, edge = np.unique(lead[new], return_index=True)
+                score = np.maximum.reduceat(score, edge, axis=1)
+                _move_repeated(best, where, score, new)
             place = np.broadcast_to(new, (len(active), len(new)))
             best, where = _best(np.concatenate((best, score), 1), np.concatenate((where, place), 1), k)
         # What the next unseen vector could reach at most, from the values where the lists stand.
@@ -73,6 +81,14 @@ def top_scores(
         start, depth = stop, depth * 2
 
 
+def _move_repeated(best: np.ndarray, where: np.ndarray, score: np.ndarray, new: np.ndarray) -> None:
+    """Take places that are among the ``new`` ones out of ``best``; their better score stays in ``score``."""
+    at = np.minimum(np.searchsorted(new, where), len(new) - 1)
+    row, column = np.nonzero(new[at] == where)
+    np.maximum.at(score, (row, at[row, column]), best[row, column])
+    best[row, column] = -np.inf
+
+
 def _best(score: np.ndarray, place: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` highest scores of each row in falling order, ties to smaller places."""
     if score.shape[1] > k:

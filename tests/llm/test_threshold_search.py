@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from tesoura.llm import threshold_search
 from tesoura.llm.threshold_search import nearest, top_scores
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -37,6 +38,31 @@ def test_against_brute_force(spark, block_rows):
     assert sorted(map(tuple, got.collect())) == expected(rows, asked, 20)
 
 
+@pytest.mark.parametrize("apart", [0, 1])
+def test_repeated_id(spark, apart):
+    """An id with more than ``k`` high-scoring rows, equal ones or different ones, is one neighbour."""
+    rows = [(0, [1.0, 1.0])] + [(1, [9.0 + apart * i, 9.0]) for i in range(50)] + [(i, [8.0 - i / 64, 1.0]) for i in range(2, 300)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest(table, table.filter("vec_id = 0"), k=20).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 21))
+    assert got[0].score == 64 * 64 * (18 + apart * 49)
+
+
+def test_repeated_ids_in_several_steps(monkeypatch):
+    monkeypatch.setattr(threshold_search, "SLICE", 70)
+    rng = np.random.default_rng(4)
+    vectors, ids = np.floor(rng.normal(size=(3000, 3)) * 64), rng.integers(0, 20, 3000)
+    queries = np.floor(rng.normal(size=(10, 3)) * 64)
+    got = [np.concatenate(x) for x in zip(*top_scores(np.arange(10), queries, ids, vectors, 5), strict=True)]
+    for q in range(10):
+        scores = np.full(20, -np.inf)
+        np.maximum.at(scores, ids, vectors @ queries[q])
+        scores[q] = -np.inf
+        best = np.lexsort((np.arange(20), -scores))[:5]
+        assert got[1][got[0] == q].tolist() == best.tolist()
+        assert got[2][got[0] == q].tolist() == scores[best].tolist()
+
+
 def test_stops_early():
     rng = np.random.default_rng(3)
     vectors = np.floor(rng.normal(size=(5000, 2)) * 64)
