@@ -61,4 +61,5 @@ def clean_catalog(df: DataFrame) -> DataFrame:
         F.col("commission").alias("default_commission_percentage"),
         "duration_valid",
         "overflow",
+        *(["line_order"] if "line_order" in df.columns else []),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tesoura.functions.numbers import MONEY, PERCENT
 from tesoura.functions.text import catalog_key, repair_utf8
 from tesoura.operators.catalog import clean_catalog
-from tesoura.operators.joins import dense_ids, fits_broadcast, lookup_join
+from tesoura.operators.joins import dense_ids, fits_broadcast, input_order, lookup_join
 
 # Allowed contract models of a professional (case and accents count).
 CONTRACT_MODELS = ("PJ", "CLT", "Sócio")
@@ -153,8 +153,8 @@ def screen_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def latest_per_service(lines: DataFrame) -> DataFrame:
-    """The line with the largest line_id for each cleaned service name."""
-    w = Window.partitionBy("service_name").orderBy(F.col("line_id").desc())
+    """The last line for each cleaned service name."""
+    w = Window.partitionBy("service_name").orderBy(F.col(input_order(lines)).desc())
     return lines.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 250_000
 
 
+def input_order(lines: DataFrame) -> str:
+    """The column that orders input lines: ``line_order`` where rows came from files, else ``line_id``."""
+    return "line_order" if "line_order" in lines.columns else "line_id"
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
     return df.limit(max_rows + 1).count() <= max_rows

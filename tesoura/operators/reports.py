@@ -160,3 +160,54 @@ def daily_revenue(facts: DataFrame) -> DataFrame:
         _sum("gross_revenue").alias("gross_revenue"),
         _sum("contribution_margin").alias("contribution_margin"),
     )
+
+
+def client_retention(facts: DataFrame) -> DataFrame:
+    """How many clients come back: those first served in a month, followed month by month.
+
+    Clients are told apart by name without case and outer white space; '' is
+    none.  Counts are exact: facts are first summed to one row per client and month.
+    """
+    client = F.upper(strip_ws(F.col("client_name")))
+    served = facts.filter(client != "").groupBy(client.alias("client"), "service_month").agg(F.sum("gross_revenue").alias("revenue"))
+    first = F.min("service_month").over(Window.partitionBy("client"))
+    after = F.months_between("service_month", "cohort_month").cast("int")
+    months = served.withColumn("cohort_month", first).groupBy("cohort_month", after.alias("months_after")).agg(
+        F.count(F.lit(1)).alias("active_clients"), _sum("revenue").alias("gross_revenue")
+    )
+    # In its first month every client of a cohort is active.
+    cohort = F.first("active_clients").over(Window.partitionBy("cohort_month").orderBy("months_after"))
+    return months.withColumn("cohort_clients", cohort).select(
+        "cohort_month", "months_after", "cohort_clients", "active_clients",
+        _share(F.col("active_clients").cast("decimal(20,0)"), F.col("cohort_clients").cast("decimal(20,0)")).cast("decimal(5,2)").alias("retention_percent"),
+        "gross_revenue",
+    )
+
+
+SALE_TEXTS = ("order_code", "service_name", "professional_name", "client_name", "payment_method")
+
+
+def double_counted_sales(facts: DataFrame) -> DataFrame:
+    """Sales that the facts hold more than once because an export spelled a field differently.
+
+    Texts are compared without case and outer white space; unknown revenues
+    count as equal.  ``extra_revenue`` is what the repeats add to the sale.
+    """
+    texts = [F.upper(strip_ws(F.col(c))).alias(c) for c in SALE_TEXTS]
+    repeated = facts.groupBy("service_date", *texts, "gross_revenue").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1")
+    return repeated.withColumn("extra_revenue", (F.col("gross_revenue") * (F.col("lines") - 1)).cast(SUM_MONEY))
+
+
+def professional_month_commission(facts_with_level: DataFrame, professionals: DataFrame) -> DataFrame:
+    """Commission owed to each professional per month, split by the level that set the rate."""
+    owed = lambda *levels: F.coalesce(
+        F.sum(F.when(F.col("level").isin(*levels), F.col("commission_value")) if levels else F.col("commission_value")), F.lit(0)
+    ).cast(SUM_MONEY)
+    months = facts_with_level.groupBy("service_month", "professional_name").agg(
+        F.count(F.lit(1)).alias("lines"), _sum("gross_revenue").alias("gross_revenue"), owed("exception").alias("exception_commission"),
+        owed("fixed").alias("fixed_commission"), owed("service").alias("service_commission"), owed().alias("commission_value"),
+    )
+    return months.join(professionals.select("professional_name", "contract_model"), "professional_name", "left").select(
+        "service_month", "professional_name", "contract_model", "lines", "gross_revenue",
+        "exception_commission", "fixed_commission", "service_commission", "commission_value",
+    )

@@ -13,6 +13,7 @@ from tesoura.functions.fingerprint import sales_fingerprint
 from tesoura.functions.numbers import parse_amount, parse_quantity
 from tesoura.functions.temporal import parse_day_first
 from tesoura.functions.text import blank_if_null
+from tesoura.sources.tables import REPORT_TEXT_FIELDS
 
 # Text fields kept as written in the raw table ('' for NULL, no trimming).
 KEPT_TEXT = (
@@ -97,6 +98,8 @@ def type_sales(df: DataFrame) -> DataFrame:
     ``reject_reason`` names the first unreadable field in the order
     service_date, quantity, unit_price, total_amount, balance; an unreadable
     field itself becomes NULL.  The nine text fields are kept as written.
+    Rows read from files keep ``line_order``, and rejected ones their fields as
+    written in ``fields``.
     """
     date = parse_day_first(F.col("service_date"))
     qty, qty_ok = parse_quantity(F.col("quantity"))
@@ -114,4 +117,8 @@ def type_sales(df: DataFrame) -> DataFrame:
         "reject_reason": reason,
     }
     order = [*RAW_COLUMNS, "reject_reason"]
+    if "line_order" in df.columns:
+        written = F.to_csv(F.struct(*REPORT_TEXT_FIELDS), {"escape": '"', "emptyValue": ""})
+        cols |= {"line_order": F.col("line_order"), "fields": F.when(reason.isNotNull(), written)}
+        order += ["line_order", "fields"]
     return df.select(*[cols[c].alias(c) for c in order])

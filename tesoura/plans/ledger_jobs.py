@@ -14,6 +14,7 @@ from tesoura.functions.text import fold_name, map_payment_label
 from tesoura.operators import ledger as lg
 from tesoura.plans import duckdb_sql as Q
 from tesoura.plans.ledger_sync import ledger_batch
+from tesoura.plans.ledger_sync import rekey_ledger as rekey
 from tesoura.plans.ledger_sync import sync_ledger as sync_into
 from tesoura.sources import tables as T
 from tesoura.sources.ledger_store import append_ledger as append_rows
@@ -104,6 +105,11 @@ def sync_ledger_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rekey_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the keys of a copy of the ledger in today's form; each row's key before and after."""
+    return rekey(spark, ledger_copy(spark, tables_dir))
+
+
 def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the sync batch onto a copy of the ledger; rows before, appended and after."""
     target = ledger_copy(spark, tables_dir)
@@ -143,3 +149,10 @@ APPEND_LEDGER_SQL = f"""WITH {Q.APPOINTMENTS}, {_LEDGER_KEYS},
 n AS (SELECT count(*) AS c FROM appointments WHERE external_id NOT IN (SELECT external_id FROM ledger_keys))
 SELECT (SELECT count(*) FROM ledger_rows)::BIGINT AS rows_before, (SELECT c FROM n)::BIGINT AS rows_appended,
   ((SELECT count(*) FROM ledger_rows) + (SELECT c FROM n))::BIGINT AS rows_after"""
+_ORDER, _TOTAL = "split_part(external_id, '|', 1)", "split_part(external_id, '|', -1)"
+REKEY_LEDGER_SQL = f"""SELECT sheet_row, external_id AS previous_id,
+  CASE WHEN len(string_split(external_id, '|')) >= 3 AND {Q.amount(_TOTAL)} IS NOT NULL
+    THEN regexp_replace({_ORDER}, '(\\.0)+$', '') || substr(external_id, length({_ORDER}) + 1, length(external_id) - length({_ORDER}) - length({_TOTAL}))
+      || {Q.money_key(Q.amount(_TOTAL))}
+    ELSE external_id END AS external_id
+FROM ledger_rows"""

@@ -16,6 +16,7 @@ from tesoura.operators.expenses import load_expenses
 from tesoura.operators.sales_typing import fingerprint_sales
 from tesoura.plans import duckdb_sql as Q
 from tesoura.plans.fact_jobs import fact_rows
+from tesoura.plans.model import model_from_tables
 from tesoura.sources import tables as T
 
 
@@ -85,6 +86,22 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.daily_revenue(fact_rows(spark, tables_dir))
 
 
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients by the month of their first service, and how many of them came in each month since."""
+    return rp.client_retention(fact_rows(spark, tables_dir))
+
+
+def double_counted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that differently spelled exports brought in more than once, and the revenue counted too often."""
+    return rp.double_counted_sales(fact_rows(spark, tables_dir))
+
+
+def professional_month_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payroll view: commission owed per professional and month, by the level that set the rate."""
+    model = model_from_tables(spark, tables_dir)
+    return rp.professional_month_commission(model.facts(with_level=True, with_ids=False), model.professionals)
+
+
 def export_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per export month by months between service and export, re-exports apart."""
     return audits.export_lag_profile(T.report_lines(spark, tables_dir))
@@ -167,3 +184,28 @@ DAILY_REVENUE_SQL = f"""{_FACTS}
 SELECT service_date, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
   sum(contribution_margin)::DECIMAL(20,2) AS contribution_margin
 FROM facts GROUP BY service_date"""
+_CLIENT = Q.catalog_key("client_name")
+CLIENT_RETENTION_SQL = f"""{_FACTS},
+served AS (SELECT DISTINCT {_CLIENT} AS client, service_month FROM facts WHERE {_CLIENT} <> ''),
+cohorts AS (SELECT client, min(service_month) AS cohort_month FROM served GROUP BY client),
+sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_clients FROM cohorts GROUP BY cohort_month),
+months AS (SELECT c.cohort_month, date_diff('month', c.cohort_month, f.service_month)::INTEGER AS months_after,
+    count(DISTINCT c.client)::BIGINT AS active_clients, sum(f.gross_revenue)::DECIMAL(20,2) AS gross_revenue
+  FROM facts f JOIN cohorts c ON c.client = {Q.catalog_key('f.client_name')} GROUP BY 1, 2)
+SELECT cohort_month, months_after, cohort_clients, active_clients,
+  {Q.exact_share('active_clients', 'cohort_clients')}::DECIMAL(5,2) AS retention_percent, gross_revenue
+FROM months JOIN sizes USING (cohort_month)"""
+DOUBLE_COUNTED_SALES_SQL = f"""{_FACTS}
+SELECT service_date, {', '.join(f'{Q.catalog_key(c)} AS {c}' for c in rp.SALE_TEXTS)}, gross_revenue, count(*)::BIGINT AS lines,
+  (gross_revenue * (count(*) - 1))::DECIMAL(20,2) AS extra_revenue
+FROM facts GROUP BY ALL HAVING count(*) > 1"""
+PROFESSIONAL_MONTH_COMMISSION_SQL = f"""{_FACTS},
+owed AS (SELECT service_month, professional_name, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
+    coalesce(sum(commission_value) FILTER (level = 'exception'), 0)::DECIMAL(20,2) AS exception_commission,
+    coalesce(sum(commission_value) FILTER (level = 'fixed'), 0)::DECIMAL(20,2) AS fixed_commission,
+    coalesce(sum(commission_value) FILTER (level = 'service'), 0)::DECIMAL(20,2) AS service_commission,
+    coalesce(sum(commission_value), 0)::DECIMAL(20,2) AS commission_value
+  FROM facts GROUP BY service_month, professional_name)
+SELECT service_month, o.professional_name, CASE WHEN s.professional_name IS NULL THEN 'PJ' ELSE s.contract_model END AS contract_model,
+  lines, gross_revenue, exception_commission, fixed_commission, service_commission, commission_value
+FROM owed o LEFT JOIN staff_dim s USING (professional_name)"""

@@ -28,7 +28,7 @@ from tesoura.functions.temporal import month_start
 from tesoura.operators import dimensions as dims
 from tesoura.operators.expenses import screen_expenses
 from tesoura.operators.facts import build_fact_sales, fact_bounds_violation
-from tesoura.operators.joins import MAX_BROADCAST_ROWS, anti_join, spread_ids
+from tesoura.operators.joins import MAX_BROADCAST_ROWS, anti_join, input_order, spread_ids
 from tesoura.operators.sales_typing import RAW_COLUMNS, type_sales
 from tesoura.operators.staging import stage_sales
 from tesoura.sources.csv_files import read_catalog_csv, read_sales_csv, with_line_ids
@@ -64,12 +64,12 @@ class SourceSummary:
 
 
 def first_line_per_hash(lines: DataFrame) -> DataFrame:
-    """Keep, for each fingerprint, the line with the smallest line_id.
+    """Keep, for each fingerprint, the first line.
 
     The rank filter lets Spark cut each group down before the shuffle, so a
     fingerprint repeated many times costs one row per map task.
     """
-    w = Window.partitionBy("unique_hash").orderBy("line_id")
+    w = Window.partitionBy("unique_hash").orderBy(input_order(lines))
     return lines.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
@@ -90,12 +90,14 @@ class SalesWarehouse:
         self.run_id = uuid.uuid4().hex
         self.started = dt.datetime.now().replace(microsecond=0)
         self.summaries: dict[str, SourceSummary] = {}
+        self._pending: tuple[list | None, DataFrame] | None = None
 
     # ------------------------------------------------------------- quarantine
 
     def set_aside(self, table_name: str, rows: DataFrame) -> int:
         """Append (row_id, rule) rows to the quarantine; returns how many rows were set aside.
 
+        Rows from files also bring source_file, line_no and fields.
         Rows already recorded by an earlier run are not recorded again.  The
         count covers every given row and is taken during the write.
         """
@@ -105,6 +107,10 @@ class SalesWarehouse:
             F.col("row_id").cast("long").alias("row_id"),
             F.col("rule"),
             F.lit(self.run_id).alias("run_id"),
+            *[
+                (F.col(given) if given in rows.columns else F.lit(None)).cast(kind).alias(name)
+                for given, kind, name in (("source_file", "string", "source_file"), ("line_no", "long", "row_no"), ("fields", "string", "fields"))
+            ],
         ).observe(obs, F.count(F.lit(1)).alias("rows"))
         if self.store.current_path("quarantine") is not None:
             known = self.store.read("quarantine").filter(F.col("table_name") == table_name)
@@ -114,6 +120,12 @@ class SalesWarehouse:
         self.store.append("quarantine", tagged, "table_name")
         return int(obs.get.get("rows", 0))
 
+    def set_aside_files(self, table_name: str, rejected: DataFrame, root: str) -> int:
+        """Set aside rows that a reader of files below ``root`` rejected."""
+        return self.set_aside(
+            table_name, with_line_ids(rejected, root).withColumnsRenamed({"line_id": "row_id", "reason": "rule"})
+        )
+
     def _small(self, table: str) -> bool:
         """A stored dimension is broadcast when its files are under the byte limit."""
         return self.store.size_bytes(table) <= MAX_BROADCAST_BYTES
@@ -237,14 +249,16 @@ class SalesWarehouse:
         before, meaning every month).
         """
         summary = SourceSummary("sales")
+        self._pending = None
         summary.files_found = int(report.select("source_file").distinct().count())
         typed, summary.rows_read = materialize_counted(type_sales(report))
         rejected = typed.filter(F.col("reject_reason").isNotNull())
         if self.policy == STRICT and rejected.limit(1).count():
             raise SalesRejected("sales lines with unreadable fields; nothing of sales was loaded")
-        valid = typed.filter(F.col("reject_reason").isNull()).withColumn(
-            "service_month", month_start(F.col("service_date"))
-        )
+        # Ids are given to the stored batch, whose partitions are known; those of repeated lines stay unused.
+        valid = spread_ids(typed, "id", self.reserve_raw_ids(typed.rdd.getNumPartitions())).filter(
+            F.col("reject_reason").isNull()
+        ).withColumn("service_month", month_start(F.col("service_date")))
         winners = first_line_per_hash(valid)
         months = None
         if self.store.current_path("raw_sales") is not None:
@@ -253,8 +267,7 @@ class SalesWarehouse:
             seen = raw.filter(F.col("service_month").isin(months)).select("service_month", "unique_hash")
             winners = anti_join(winners, seen, ["service_month", "unique_hash"])
         months = self.note_unfinished(months)
-        base = self.reserve_raw_ids(winners)
-        rows = spread_ids(winners, "id", base).select(
+        rows = winners.select(
             "id",
             *[c for c in RAW_COLUMNS if c != "unique_hash"],
             F.lit(SOURCE_REPORT).alias("source_report"),
@@ -264,7 +277,8 @@ class SalesWarehouse:
         )
         summary.rows_appended = self.store.append("raw_sales", rows, "service_month")
         if self.policy == QUARANTINE:
-            aside = rejected.select(F.col("line_id").alias("row_id"), F.col("reject_reason").alias("rule"))
+            places = ["line_order.*", "fields"] if "line_order" in rejected.columns else []
+            aside = rejected.select(F.col("line_id").alias("row_id"), F.col("reject_reason").alias("rule"), *places)
             summary.rows_set_aside = self.set_aside("report_lines", aside)
         self.summaries["sales"] = summary
         return summary, months
@@ -286,8 +300,8 @@ class SalesWarehouse:
         if noted and (months is None or {*noted.split(",")} <= {*map(str, months)}):
             write_marker(self.spark, self._unfinished(), "")
 
-    def reserve_raw_ids(self, new_rows: DataFrame) -> int:
-        """Reserve an id range for this append and return its base.
+    def reserve_raw_ids(self, partitions: int) -> int:
+        """Reserve an id range for a batch of so many partitions and return its base.
 
         Raw ids are ``base + 1 + monotonically_increasing_id()``, all below
         ``base + (partitions + 1) * 2^33``.  That bound is recorded before the
@@ -302,23 +316,31 @@ class SalesWarehouse:
             base = dims.max_id(self.store.read("raw_sales"), "id")
         else:
             base = 0
-        span = (new_rows.rdd.getNumPartitions() + 1) << 33
-        write_marker(self.spark, self.store.id_marker("raw_sales"), str(base + span))
+        write_marker(self.spark, self.store.id_marker("raw_sales"), str(base + ((partitions + 1) << 33)))
         return base
 
     # ------------------------------------------------------------------ facts
 
     def pending_raw(self, months: list | None) -> DataFrame:
-        """Raw rows (in the given months, or all) that have no fact yet."""
-        raw = self.store.read("raw_sales")
-        if months is not None:
-            raw = raw.filter(F.col("service_month").isin(months))
+        """Raw rows (in the given months, or all) that have no fact yet.
+
+        They are worked out once for all steps between a raw load and its facts.
+        """
+        if self._pending and self._pending[0] == months:
+            return self._pending[1]
+        raw = self.raw_of(months)
         if self.store.current_path("fact_sales") is None:
             return raw
         facts = self.store.read("fact_sales")
         if months is not None:
             facts = facts.filter(F.col("service_month").isin(months))
-        return anti_join(raw, facts, ["service_month", "unique_hash"])
+        self._pending = (months, materialize(anti_join(raw, facts, ["service_month", "unique_hash"])))
+        return self._pending[1]
+
+    def raw_of(self, months: list | None) -> DataFrame:
+        """Stored raw rows of the given months, or all."""
+        raw = self.store.read("raw_sales")
+        return raw if months is None else raw.filter(F.col("service_month").isin(months))
 
     def seed_professionals(self, months: list | None = None) -> int:
         """Add professionals named in pending raw sales but missing from the dimension."""
@@ -328,15 +350,29 @@ class SalesWarehouse:
         self.store.write_version("dim_professionals", dim.unionByName(seeded))
         return int(obs.get.get("rows", 0))
 
-    def refresh_facts(self, months: list | None = None) -> SourceSummary:
+    def reload_facts(self, months: list) -> SourceSummary:
+        """Replace the facts of whole months by new ones at today's rates, costs and categories.
+
+        Corrects months that were loaded with wrong terms; all other months
+        stay frozen, and raw sales and dimensions are only read.  The months
+        are noted before their facts are replaced, so after a stop part way
+        this job, or the next load, completes them.
+        """
+        self.note_unfinished(months)
+        return self.refresh_facts(months, replace=True)
+
+    def refresh_facts(self, months: list | None = None, replace: bool = False) -> SourceSummary:
         """Append frozen facts for pending raw rows, computed with today's dimensions.
 
+        With ``replace`` all raw rows of the given months count as pending, and
+        their facts take the place of the stored ones.
+
         The new facts are built once and checkpointed; the fact append and the
         quarantine of over-long values both read that checkpoint.
         """
         summary = SourceSummary("facts")
         facts = build_fact_sales(
-            self.pending_raw(months),
+            self.raw_of(months) if replace else self.pending_raw(months),
             self.store.read("dim_professionals"),
             self.store.read("dim_services"),
             self.store.read("dim_commission_exceptions"),
@@ -354,7 +390,9 @@ class SalesWarehouse:
         rows = good.drop("line_id").withColumnRenamed("level", "commission_level").withColumn(
             "created_at", F.lit(self.started).cast("timestamp_ntz")
         )
-        summary.rows_appended = self.store.append("fact_sales", rows, "service_month")
+        write = self.store.replace_partitions if replace else self.store.append
+        summary.rows_appended = write("fact_sales", rows, "service_month")
+        self._pending = None
         self.note_finished(months)
         if self.policy == QUARANTINE:
             aside = too_long.select(F.col("line_id").alias("row_id"), F.col("bounds_rule").alias("rule"))
@@ -406,6 +444,28 @@ class SalesWarehouse:
 
     # ---------------------------------------------------------------- reading
 
+    def terms_report(self, before: str, old_facts: DataFrame) -> DataFrame:
+        """Professionals with their present terms, and lines and commission of facts built before and after they changed.
+
+        ``before`` is the version of the dimension from which ``existed`` is
+        told; ``old_facts`` has the ``unique_hash`` of the earlier facts.
+        """
+        facts = self.fact_sales().join(old_facts.select("unique_hash", F.lit(True).alias("old")), "unique_hash", "left")
+        old = F.col("old").isNotNull()
+        owed = lambda which: F.coalesce(F.sum(F.when(which, F.col("commission_value"))), F.lit(0))
+        sums = facts.groupBy("professional_name").agg(
+            F.count_if(old).alias("old_lines"), owed(old).alias("old_commission"),
+            F.count_if(~old).alias("new_lines"), owed(~old).alias("new_commission"),
+        )
+        known = self.store.read("dim_professionals", before).select("professional_name", F.lit(True).alias("existed"))
+        now = self.store.read("dim_professionals").join(known, "professional_name", "left").join(sums, "professional_name", "left")
+        count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+        amount = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(20,2)").alias(c)
+        return now.select(
+            *dims.PROFESSIONAL_COLUMNS[1:], F.col("existed").isNotNull().alias("existed"),
+            count("old_lines"), amount("old_commission"), count("new_lines"), amount("new_commission"),
+        )
+
     def fact_sales(self) -> DataFrame:
         """The stored fact table."""
         return self.store.read("fact_sales")
@@ -452,25 +512,38 @@ def refresh_from_exports(
     before the sales, so that the new facts follow them.
 
     A missing catalog folder is skipped (the run goes on with the stored
-    catalog).  Sales rows too short for their file's header are set aside
-    under ``short_row`` in quarantine mode and fail the run in strict mode.
-    Lines are ranked by (file, line) so the first copy of a repeated sale wins.
+    catalog).  Sales rows too short for their file's header, and rows of any
+    file that lacks an expected column, are set aside with their file, row and
+    reason in quarantine mode; in strict mode such sales fail the run and such
+    a catalog is skipped.  Files count in path order and rows in file order:
+    the first copy of a repeated sale wins, and the last row of a service.
     """
     wh = SalesWarehouse(spark, warehouse_root, policy)
     if staff is not None:
         wh.load_professionals(staff)
     if catalog_dir and path_exists(spark, catalog_dir):
-        catalog_rows, _ = read_catalog_csv(spark, catalog_dir)
-        wh.load_service_catalog(with_line_ids(catalog_rows))
+        catalog_rows, unbound = read_catalog_csv(spark, catalog_dir)
+        if policy == QUARANTINE:
+            wh.set_aside_files("catalog_csv", unbound, catalog_dir)
+        if policy == QUARANTINE or unbound.isEmpty():
+            wh.load_service_catalog(with_line_ids(catalog_rows, catalog_dir))
     if overrides is not None:
         wh.load_commission_overrides(overrides)
-    sales_rows, short_rows = read_sales_csv(spark, sales_dir)
-    if policy == STRICT and short_rows.limit(1).count():
-        raise SalesRejected("sales rows shorter than their header; nothing of sales was loaded")
-    if policy == QUARANTINE:
-        ranked_short = with_line_ids(short_rows)
-        wh.set_aside("sales_csv", ranked_short.select(F.col("line_id").alias("row_id"), F.col("reason").alias("rule")))
-    _, months = wh.load_raw_sales(with_line_ids(sales_rows))
+    load_sales_files(wh, sales_dir)
+    return wh
+
+
+def load_sales_files(wh: SalesWarehouse, sales_dir: str) -> None:
+    """Load a folder of sales exports into the warehouse, facts included.
+
+    Rows that cannot be loaded are listed once, however often their folder is
+    loaded again.
+    """
+    rows, rejected = read_sales_csv(wh.spark, sales_dir)
+    if wh.policy == STRICT and not rejected.isEmpty():
+        raise SalesRejected("sales rows that their file's header does not fit; nothing of sales was loaded")
+    if wh.policy == QUARANTINE:
+        wh.set_aside_files("sales_csv", rejected, sales_dir)
+    _, months = wh.load_raw_sales(with_line_ids(rows, sales_dir))
     wh.seed_professionals(months)
     wh.refresh_facts(months)
-    return wh

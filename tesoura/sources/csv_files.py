@@ -1,23 +1,26 @@
 """Readers for the shop system's CSV exports: sales reports and service catalogs.
 
 Both read every ``*.csv`` below a root folder in one scan.  Fields are bound
-by the header name of each file (exports do not agree on column order), so
-the header row of every file is kept, and every data row looks its fields up
-by name.  Rows with fewer fields than their header are rejected and returned
-separately; rows with more keep their named fields.  Empty fields read as ''.
-
-Each file is parsed by one task (quoted fields may span lines).  A file's
-rows are numbered after one shuffle keyed by file, so very many files spread
-over the cluster; one file is never split.
+by the header name of each file (exports do not agree on column order).  Rows
+with fewer fields than their header are rejected and returned separately, or
+kept with their missing fields empty; rows with more keep their named fields.
+Empty fields read as ''.
+
+Large files are read by many tasks.  A quoted field may span lines, so the
+start of a byte range does not tell whether it lies inside one.  Each line is
+therefore known by what it does to that question (leaves it as it is, turns
+it, or settles it), these effects are combined per byte range and then over
+the ranges of a file, and only then are records numbered and parsed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tesoura.functions.text import strip_ws
+from tesoura.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from tesoura.sources.storage import materialize_counted
 
 # Sales report header names and the columns they feed.
 SALES_HEADERS = {
@@ -49,6 +52,9 @@ CATALOG_HEADERS = {
 
 CORRUPT = "_corrupt_record"
 
+# What a quoted field holds up to its end: anything but a quote, or two quotes for one.
+QUOTED = r'(?:[^"]++|"")*+"'
+
 
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -59,16 +65,98 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def _field_count(raw: Column, sep: str) -> Column:
     """Fields in a raw CSV record: separators outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(raw, r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(raw, f'"{QUOTED}', "")
     return F.size(F.split(unquoted, f"[{sep}]", -1))
 
 
-def _widest_header(spark: SparkSession, root: str, sep: str) -> int:
-    """Columns of the widest header among the exports below ``root``."""
-    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
-    placed = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("seq"))
-    first = placed.groupBy("file").agg(F.min_by("value", "seq").alias("header"))
-    return int(first.agg(F.max(_field_count(F.col("header"), sep))).first()[0] or 0)
+def _ends_quoted(line: Column, sep: str) -> Column:
+    """Whether a line that begins outside quotes ends inside a quoted field."""
+    closed = f'(?:^|(?<=[{sep}]))"{QUOTED}(?=[{sep}]|\\r?$)'
+    return F.regexp_replace(line, closed, "").rlike(f'(?:^|[{sep}])"')
+
+
+def _effect(line: Column, sep: str) -> tuple[Column, Column]:
+    """What a line does to being inside quotes (0 or 1): ``fixed``, the state it always ends in, or else whether it turns it."""
+    from_outside = _ends_quoted(line, sep)
+    rest = F.regexp_replace(line, f"^{QUOTED}", "x")
+    from_inside = ~line.rlike(f"^{QUOTED}") | _ends_quoted(rest, sep)
+    quotes = line.contains('"')
+    fixed = F.when(quotes & (from_outside == from_inside), from_outside.cast("int"))
+    return fixed, F.when(quotes & from_outside & ~from_inside, 1).otherwise(0)
+
+
+def _with_state(df: DataFrame, by: list[str], order: str) -> DataFrame:
+    """Combine the effects ``fixed`` and ``turn`` of the rows before each one, in order.
+
+    Adds ``base`` and ``turns`` (before the row), ``next_base`` and
+    ``next_turns`` (after it) for ``_state``.
+    """
+    w = Window.partitionBy(*by).orderBy(order)
+    summed = df.withColumn("next_turns", F.sum("turn").over(w))
+    last = F.last(F.when(F.col("fixed").isNotNull(), F.col("fixed") - F.col("next_turns")), ignorenulls=True)
+    return summed.withColumn("next_base", last.over(w)).withColumns(
+        {"base": F.lag("next_base").over(w), "turns": F.coalesce(F.lag("next_turns").over(w), F.lit(0))}
+    )
+
+
+def _state(start: Column | int, base: str = "base", turns: str = "turns") -> Column:
+    """Inside quotes (1) or not (0), for rows whose group began in state ``start``."""
+    first = F.lit(start) if isinstance(start, int) else start
+    return F.pmod(F.coalesce(F.col(base), first) + F.col(turns), F.lit(2))
+
+
+def _records(spark: SparkSession, root: str, sep: str, encoding: str) -> tuple[DataFrame, int]:
+    """CSV records below ``root`` with the widest header's number of columns.
+
+    A record has ``file`` (path), ``line_no`` (the header is 1; blank lines do
+    not count), ``header`` (the file's first line) and ``record`` (its text).
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(root)
+        .select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"), F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+        )
+    )
+    fixed, turn = _effect(F.col("line"), sep)
+    placed = _with_state(lines.withColumns({"fixed": fixed, "turn": turn}), ["file", "block"], "seq")
+    filled, upto = ~F.col("line").isin("", "\r"), Window.partitionBy("file", "block").orderBy("seq")
+    # How many records begin up to each line, for both states that its range may begin in.
+    for start in (0, 1):
+        placed = placed.withColumn(f"begun_{start}", F.sum((filled & (_state(start) == 0)).cast("long")).over(upto))
+    end = F.max_by(F.struct("next_base", "next_turns", "begun_0", "begun_1"), "seq").alias("end")
+    first = F.min_by(F.when(F.col("block") == 0, F.col("line")), F.when(filled, F.col("seq"))).alias("header")
+    ranges = placed.groupBy("file", "block").agg(end, first).select("file", "block", "end.*", "header").withColumns(
+        {
+            "fixed": F.when(F.col("next_base").isNotNull(), _state(0, "next_base", "next_turns")),
+            "turn": F.when(F.col("next_base").isNull(), F.col("next_turns") % 2).otherwise(0),
+        }
+    ).drop("next_base", "next_turns")
+    in_file = Window.partitionBy("file").orderBy("block")
+    begun = F.when(F.col("inside") == 0, F.col("begun_0")).otherwise(F.col("begun_1"))
+    ranges, n_ranges = materialize_counted(
+        _with_state(ranges, ["file"], "block").withColumn("inside", _state(0))
+        .select(
+            "file", "block", "inside",
+            F.coalesce(F.sum(begun).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+            F.regexp_replace(F.first("header", ignorenulls=True).over(in_file), "^\ufeff|\\r$", "").alias("header"),
+        )
+    )
+    width = ranges.agg(F.max(_field_count(F.col("header"), sep))).first()[0] or 0
+    inside = F.col("inside")
+    numbered = lookup_join(placed, ranges, ["file", "block"], "inner", small=n_ranges <= MAX_BROADCAST_ROWS).select(
+        "file", "header", "block", "seq", "line",
+        (F.col("before") + F.when(inside == 0, F.col("begun_0")).otherwise(F.col("begun_1"))).alias("line_no"),
+        _state(inside).alias("continues"), _state(inside, "next_base", "next_turns").alias("goes_on"),
+    )
+    whole = numbered.filter(filled & (F.col("continues") == 0) & (F.col("goes_on") == 0))
+    # Only records that span lines are put together by a shuffle.
+    parts = numbered.filter((F.col("continues") == 1) | (F.col("goes_on") == 1)).groupBy("file", "header", "line_no").agg(
+        F.array_sort(F.collect_list(F.struct("block", "seq", "line"))).alias("parts")
+    )
+    joined = parts.select("file", "header", "line_no", F.array_join(F.col("parts.line"), "\n").alias("record"))
+    records = whole.select("file", "header", "line_no", F.col("line").alias("record")).unionByName(joined)
+    return records.withColumn("record", F.regexp_replace("record", "\\r$", "")), int(width)
 
 
 def read_export_csv(
@@ -78,71 +166,60 @@ def read_export_csv(
     sep: str = ",",
     encoding: str = "UTF-8",
     clean_header=None,
+    keep_short: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected) of every CSV export below ``root``.
 
-    ``rows`` has source_file (relative to ``root``), line_no (the header is
-    line 1) and one string column per entry of ``headers``; other columns of a
-    file are left out.  ``rejected`` has source_file, line_no and reason for
-    rows too short for their header (``short_row``) and all rows of files
-    whose header lacks one of ``headers`` (``missing_column``).
+    ``rows`` has source_file (relative to ``root``), line_no (the record's
+    number in its file; the header is 1) and one string column per entry of
+    ``headers``; other columns of a file are left out.  ``rejected`` has
+    source_file, line_no, reason and fields (the record as written) for rows
+    too short for their header (``short_row``; with ``keep_short`` they are
+    among ``rows``, missing fields empty) and all rows of files whose header
+    lacks one of ``headers`` (``missing_column``).
     """
-    width = max(len(headers), _widest_header(spark, root, sep))
-    schema = T.StructType(
-        [T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
-        + [T.StructField(CORRUPT, T.StringType())]
-    )
-    scanned = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(root)
-    )
+    records, widest = _records(spark, root, sep, encoding)
+    width = max(len(headers), widest)
+    schema = ", ".join([f"_c{i} string" for i in range(width)] + [f"{CORRUPT} string"])
+    options = {"sep": sep, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
+    def fields(text: str) -> Column:
+        return F.from_csv(F.col(text), F.lit(schema), options)
+
     base = _qualified(spark, root)
-    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    rel = F.url_decode(F.substring(F.col("_metadata.file_path"), len(base) + 2, 1 << 20))
-    tagged = scanned.select(
-        rel.alias("source_file"),
-        fields.alias("_fields"),
-        F.col(CORRUPT),
-        F.monotonically_increasing_id().alias("_seq"),
+    parsed = records.filter("line_no > 1").select(
+        F.url_decode(F.substring("file", len(base) + 2, 1 << 20)).alias("source_file"),
+        F.col("line_no").cast("int").alias("line_no"), "record", fields("record").alias("_row"), fields("header").alias("_head"),
     )
-    w = Window.partitionBy("source_file").orderBy("_seq")
-    header = F.first("_fields").over(w)
-    if clean_header is not None:
-        header = F.transform(header, clean_header)
-    numbered = tagged.withColumn("line_no", F.row_number().over(w).cast("int")).withColumn("_header", header)
-    numbered = numbered.withColumn(
-        "_header_width", F.size(F.filter("_header", lambda x: x.isNotNull()))
+    listed = lambda row: F.array(*[F.col(f"{row}._c{i}") for i in range(width)])
+    names = F.filter(listed("_head"), lambda x: x.isNotNull())
+    data = parsed.select(
+        "source_file", "line_no", "record", F.col(f"_row.{CORRUPT}").alias(CORRUPT), listed("_row").alias("_fields"),
+        (names if clean_header is None else F.transform(names, clean_header)).alias("_header"),
     )
-    data = numbered.filter(F.col("line_no") > 1)
-    short = F.col(CORRUPT).isNotNull() & (_field_count(F.col(CORRUPT), sep) < F.col("_header_width"))
-    known = F.array(*map(F.lit, headers))
-    incomplete = F.size(F.array_except(known, F.col("_header"))) > 0
+    short = F.col(CORRUPT).isNotNull() & (_field_count(F.col("record"), sep) < F.size("_header"))
+    incomplete = F.size(F.array_except(F.array(*map(F.lit, headers)), F.col("_header"))) > 0
+    bad = incomplete if keep_short else short | incomplete
     cols = []
     for name, col in headers.items():
         pos = F.array_position(F.col("_header"), name).cast("int")
         cols.append(F.coalesce(F.when(pos > 0, F.element_at("_fields", pos)), F.lit("")).alias(col))
-    rows = data.filter(~short & ~incomplete).select("source_file", "line_no", *cols)
     reason = F.when(incomplete, "missing_column").otherwise("short_row").alias("reason")
-    rejected = data.filter(short | incomplete).select("source_file", "line_no", reason)
-    return rows, rejected
+    return data.filter(~bad).select("source_file", "line_no", *cols), data.filter(bad).select(
+        "source_file", "line_no", reason, F.col("record").alias("fields")
+    )
 
 
-def read_sales_csv(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def read_sales_csv(spark: SparkSession, root: str, keep_short: bool = False) -> tuple[DataFrame, DataFrame]:
     """Sales report exports: UTF-8, comma-separated, bound by header name."""
-    return read_export_csv(spark, root, SALES_HEADERS)
+    return read_export_csv(spark, root, SALES_HEADERS, keep_short=keep_short)
 
 
 def read_catalog_csv(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Catalog exports: ISO-8859-1, semicolon-separated; header names lose outer white space and quotes."""
+    """Catalog exports: ISO-8859-1, semicolon-separated; header names lose outer white space and quotes.
+
+    A short row is a service whose missing fields are empty.
+    """
     return read_export_csv(
         spark,
         root,
@@ -150,16 +227,17 @@ def read_catalog_csv(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
         sep=";",
         encoding="ISO-8859-1",
         clean_header=lambda h: F.replace(strip_ws(h), F.lit('"'), F.lit("")),
+        keep_short=True,
     )
 
 
-def with_line_ids(rows: DataFrame) -> DataFrame:
-    """Add ``line_id`` ascending in (source_file, line_no) order, the order loads rank duplicates by.
+def with_line_ids(rows: DataFrame, root: str = "") -> DataFrame:
+    """Add ``line_id``, the same for a row in every run, and ``line_order``, by which loads rank duplicates.
 
-    Files are ranked by name (one row per file, broadcast back) and the id
-    is ``file_rank * 2^32 + line_no``, so no global sort of the rows is needed.
+    The id is a hash of the file's path (``root`` and source_file) and the
+    row's number in it, so rows of different folders do not share one, and a
+    folder that is read again gives the same ids.
     """
-    files = rows.select("source_file").distinct()
-    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("source_file")).cast("long"))
-    line_id = F.shiftleft(F.col("_file_rank"), 32) + F.col("line_no").cast("long")
-    return rows.join(F.broadcast(ranked), "source_file").withColumn("line_id", line_id).drop("_file_rank")
+    base = _qualified(rows.sparkSession, root) if root else ""
+    line_id = F.xxhash64(F.concat(F.lit(f"{base}/"), F.col("source_file")), F.col("line_no").cast("long"))
+    return rows.withColumns({"line_id": line_id.bitwiseAND((1 << 63) - 1), "line_order": F.struct("source_file", "line_no")})

@@ -43,7 +43,10 @@ FACT_SALES = (
     "created_at timestamp_ntz, unique_hash string, service_month date"
 )
 
-QUARANTINE = "table_name string, row_id bigint, rule string, run_id string"
+# Rows that came from files also have their file, their number in it and their text.
+QUARANTINE = (
+    "table_name string, row_id bigint, rule string, run_id string, source_file string, row_no bigint, fields string"
+)
 
 LEDGER = (
     "sheet_row bigint, service_date string, professional_name string, service_name string, "

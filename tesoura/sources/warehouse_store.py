@@ -97,9 +97,9 @@ class WarehouseStore:
         """An empty frame with the schema of ``table``."""
         return self.spark.createDataFrame([], self.schema(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current content (an empty typed frame when it was never written)."""
-        p = self.current_path(table)
+    def read(self, table: str, version: str | None = None) -> DataFrame:
+        """The table's current content (an empty typed frame when it was never written), or an earlier version of a dimension."""
+        p = f"{self.path(table)}/{version}" if version else self.current_path(table)
         if p is None:
             return self.empty(table)
         cols = self.columns(table)
@@ -119,7 +119,14 @@ class WarehouseStore:
         df.select(*cols).write.mode("errorifexists").parquet(target)
         return target
 
-    def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> int:
+    def replace_partitions(self, table: str, df: DataFrame, partition_by: str) -> int:
+        """Replace the partitions that ``df`` has rows for, which must not be read from them; others stay.
+
+        New files are complete before any old one goes.
+        """
+        return self.append(table, df, partition_by, "overwrite")
+
+    def append(self, table: str, df: DataFrame, partition_by: str | None = None, mode: str = "append") -> int:
         """Append rows and return how many were written (counted during the write)."""
         cols = self.columns(table)
         obs = Observation(f"append_{table}")
@@ -128,7 +135,7 @@ class WarehouseStore:
             # Few files per partition value, however many tasks the rows come from; large values are split.
             rows = rows.hint("rebalance", partition_by)
         observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("append")
+        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(table))

@@ -146,7 +146,7 @@ def test_reordered_csv_headers_bind_by_name(spark, tmp_path):
     got = sorted((r["order_code"], r["service_date"], r["service_name"], r["total_amount"]) for r in rows.collect())
     assert got == [("101", "01/02/2026", "Corte", "80.00"), ("102", "02/02/2026", "Corte", "80.00")]
     assert [(r["source_file"], r["line_no"]) for r in rejected.collect()] == [("b.csv", 3)]
-    ids = with_line_ids(rows).orderBy("line_id").select("source_file").collect()
+    ids = with_line_ids(rows).orderBy("line_order").select("source_file").collect()
     assert [r[0] for r in ids] == ["a.csv", "b.csv"]
 
 
@@ -208,7 +208,7 @@ def test_csv_with_an_extra_and_a_missing_column(spark, tmp_path):
     (tmp_path / "lacking.csv").write_text(",".join(lacking) + "\n" + ",".join(["x"] * len(names)) + "\n", encoding="utf-8")
     rows, rejected = read_sales_csv(spark, str(tmp_path))
     assert [(r.source_file, r.payment_method, r.client_phone) for r in rows.collect()] == [("wide.csv", "v14", "v12")]
-    assert [tuple(r) for r in rejected.collect()] == [("lacking.csv", 2, "missing_column")]
+    assert [tuple(r)[:3] for r in rejected.collect()] == [("lacking.csv", 2, "missing_column")]
 
 
 def test_ledger_with_only_a_record_is_empty(spark, tmp_path):
@@ -232,3 +232,40 @@ def test_months_of_a_stopped_run_are_taken_up_again(spark, tmp_path):
     assert later.note_unfinished([]) == [first, second]
     later.note_finished([first, second])
     assert later.note_unfinished([]) == []
+
+
+def test_reloaded_months_take_the_rates_of_today(spark, base):
+    import datetime as dt
+
+    wh, catalog = base
+    rows = [line(m, f"05/0{m}/2026", f"10{m}", "Corte", "100.00") for m in (1, 2, 3)]
+    wh.refresh(catalog, report(spark, rows))
+    cheaper = catalog_rows(spark, [("Corte", "Cabelo", "R$ 80,00", "R$ 5,00", "45min", "10")])
+    SalesWarehouse(spark, wh.store.root).load_service_catalog(cheaper)
+    for _ in range(2):
+        summary = SalesWarehouse(spark, wh.store.root).reload_facts([dt.date(2026, 2, 1)])
+        assert summary.rows_appended == 1
+        rates = sorted((r[0], r[1]) for r in wh.fact_sales().select("order_code", "commission_percent").collect())
+        assert rates == [("101", D("40.00")), ("102", D("10.00")), ("103", D("40.00"))]
+    assert wh.raw_sales().count() == 3
+
+
+def test_clients_who_come_back_and_sales_counted_twice(spark):
+    import datetime as dt
+
+    from tesoura.operators.reports import client_retention, double_counted_sales
+
+    day = lambda m: dt.date(2026, m, 5)
+    visits = [(" Bia ", 1, "10.00"), ("BIA", 1, "5.00"), ("Caio", 1, "1.00"), ("bia", 3, None), ("Duda", 3, "-2.00"), ("", 3, "7.00")]
+    facts = spark.createDataFrame(
+        [(n, day(m), day(m).replace(day=1), D(v) if v else None, "1", "CORTE", "Ana", "Pix") for n, m, v in visits],
+        "client_name string, service_date date, service_month date, gross_revenue decimal(10,2), order_code string, "
+        "service_name string, professional_name string, payment_method string",
+    )
+    got = {(r.cohort_month.month, r.months_after): tuple(r)[2:] for r in client_retention(facts).collect()}
+    assert got == {
+        (1, 0): (2, 2, D("100.00"), D("16.00")), (1, 2): (2, 1, D("50.00"), None), (3, 0): (1, 1, D("100.00"), D("-2.00")),
+    }
+    again = facts.filter("client_name = 'BIA'").withColumn("client_name", F.lit(" bia")).unionByName(facts)
+    assert [(r.client_name, r.lines, r.extra_revenue) for r in double_counted_sales(again).collect()] == [("BIA", 2, D("5.00"))]
+    assert double_counted_sales(facts).isEmpty()
