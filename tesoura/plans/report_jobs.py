@@ -195,10 +195,10 @@ months AS (SELECT c.cohort_month, date_diff('month', c.cohort_month, f.service_m
 SELECT cohort_month, months_after, cohort_clients, active_clients,
   {Q.exact_share('active_clients', 'cohort_clients')}::DECIMAL(5,2) AS retention_percent, gross_revenue
 FROM months JOIN sizes USING (cohort_month)"""
-DOUBLE_COUNTED_SALES_SQL = f"""{_FACTS}
-SELECT service_date, {', '.join(f'{Q.catalog_key(c)} AS {c}' for c in rp.SALE_TEXTS)}, gross_revenue, count(*)::BIGINT AS lines,
-  (gross_revenue * (count(*) - 1))::DECIMAL(20,2) AS extra_revenue
-FROM facts GROUP BY ALL HAVING count(*) > 1"""
+DOUBLE_COUNTED_SALES_SQL = f"""{_FACTS},
+sales AS (SELECT service_date, {', '.join(f'{Q.catalog_key(c)} AS {c}' for c in rp.SALE_TEXTS)}, gross_revenue, count(*)::BIGINT AS lines
+  FROM facts GROUP BY ALL)
+SELECT *, (gross_revenue * (lines - 1))::DECIMAL(20,2) AS extra_revenue FROM sales WHERE lines > 1"""
 PROFESSIONAL_MONTH_COMMISSION_SQL = f"""{_FACTS},
 owed AS (SELECT service_month, professional_name, count(*)::BIGINT AS lines, sum(gross_revenue)::DECIMAL(20,2) AS gross_revenue,
     coalesce(sum(commission_value) FILTER (level = 'exception'), 0)::DECIMAL(20,2) AS exception_commission,
