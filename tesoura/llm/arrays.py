@@ -1,7 +1,7 @@
 """Text columns as flat arrays: word boundaries and rolling hashes for whole Arrow batches.
 
-Everything here works on the bytes of many documents at once, in pieces of a
-few megabytes, so that memory stays bounded however long a text is.
+Everything here works on the bytes of many documents at once, in pieces of about a
+megabyte, so that memory stays bounded however long a text is.
 Hashes are polynomials over the ring of 64-bit integers followed by a mixing
 step; they are the same in every process and on every machine.
 """
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
+PIECE = 1 << 19
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15 | 1
 SPACE = np.zeros(256, bool)

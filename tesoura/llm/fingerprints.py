@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tesoura.llm.arrays import PIECE, Rolling, flat, mix, row_groups, word_codes
 from tesoura.llm.repeats import LAST
-from tesoura.llm.tasks import map_batches
+from tesoura.llm.tasks import map_batches, remembered
 from tesoura.sources.tables import read_table
 
 SAMPLES = 64
@@ -33,7 +32,7 @@ FINGERPRINTS = (
 U = np.uint64
 
 
-@lru_cache(maxsize=1)
+@remembered
 def _draws() -> tuple[np.ndarray, ...]:
     """65,536 draws of (gamma, gamma, uniform), and the scores they give a term of weight one.
 

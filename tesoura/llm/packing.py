@@ -13,7 +13,6 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoura.llm.ranks import shuffled_rank
-from tesoura.llm.tasks import map_batches
+from tesoura.llm.tasks import map_batches, remembered
 from tesoura.sources.storage import materialize
 from tesoura.sources.tables import read_table
 
@@ -29,7 +28,7 @@ REMEMBERED = 800_000
 PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
 
 
-@lru_cache(maxsize=1)
+@remembered
 def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer

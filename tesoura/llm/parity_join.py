@@ -39,13 +39,15 @@ from tesoura.llm.tasks import map_batches
 from tesoura.sources.storage import materialize, materialize_counted
 from tesoura.sources.tables import read_table
 
-FLUSH = 1_000_000
+#: Sketch blocks, of 32 bytes each, that a task holds before it passes them on.
+FLUSH = 600_000
 ALL_PAIRS = 8
 SHARES = 32
 #: Up to so many ids (8 bytes each) are sent to all tasks to pick rows by; more are joined by a shuffle.
 SENT_IDS = 1_000_000
-CHUNK_ROWS = 1000
-CHUNK_GRAMS = 1_000_000
+#: Documents and n-grams of a chunk.  A family's texts travel once per chunk of it, so larger chunks move less.
+CHUNK_ROWS = 3_000
+CHUNK_GRAMS = 2_000_000
 SKETCH_BITS = 2048
 DOC, KEY, PAIR = 0, 1, 2
 #: How a candidate pair was found: in a small block, or in a large one, with sizes that allow a link or not.

@@ -37,7 +37,8 @@ from tesoura.llm.tasks import map_batches
 from tesoura.sources.storage import materialize, materialize_counted
 
 LAST = (1 << 63) - 1
-FLUSH = 400_000
+#: Runs, of 56 bytes each, that a task holds before it passes them on.
+FLUSH = 250_000
 #: Up to so many document numbers are sent to all tasks; more are joined by a shuffle.
 SENT_NUMBERS = 500_000
 CROWD = 64

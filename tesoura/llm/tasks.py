@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 import tesoura
 
 _sent: set[str] = set()
+_remembered: list = []
+_last_step: list[str] = []
+
+
+def remembered(function: Callable) -> Callable:
+    """Keep the last result for later tasks of the same step, as a tokenizer; a worker that turns to another step drops it."""
+    cached = lru_cache(maxsize=1)(function)
+    _remembered.append(cached)
+    return cached
+
+
+def make_room(step: str) -> None:
+    """Give back what a worker still holds from earlier tasks: Spark uses workers again, and theirs is the executor's memory."""
+    if _last_step != [step]:
+        for cached in _remembered:
+            cached.cache_clear()
+        _last_step[:] = [step]
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def send_package(spark: SparkSession) -> None:
@@ -35,4 +58,9 @@ def map_batches(
 ) -> DataFrame:
     """``df.mapInArrow`` with this package at hand in the tasks."""
     send_package(df.sparkSession)
-    return df.mapInArrow(step, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room(step.__module__)
+        yield from step(batches)
+
+    return df.mapInArrow(run, schema)

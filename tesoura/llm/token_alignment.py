@@ -26,7 +26,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -35,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesoura.llm.tasks import map_batches
+from tesoura.llm.tasks import map_batches, remembered
 from tesoura.sources.storage import materialize
 from tesoura.sources.tables import read_table
 
@@ -118,7 +117,7 @@ class Vocabularies:
         return links, len(common), text[text != 0].tobytes()
 
 
-@lru_cache(maxsize=1)
+@remembered
 def _vocabularies(ranks_path: str, pieces_path: str) -> Vocabularies:
     return Vocabularies(ranks_path, pieces_path)
 
