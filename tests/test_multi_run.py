@@ -208,7 +208,7 @@ def test_csv_with_an_extra_and_a_missing_column(spark, tmp_path):
     (tmp_path / "lacking.csv").write_text(",".join(lacking) + "\n" + ",".join(["x"] * len(names)) + "\n", encoding="utf-8")
     rows, rejected = read_sales_csv(spark, str(tmp_path))
     assert [(r.source_file, r.payment_method, r.client_phone) for r in rows.collect()] == [("wide.csv", "v14", "v12")]
-    assert [tuple(r)[:3] for r in rejected.collect()] == [("lacking.csv", 2, "missing_column")]
+    assert [tuple(r) for r in rejected.collect()] == [("lacking.csv", 2, "missing_column", ",".join(["x"] * len(names)))]
 
 
 def test_ledger_with_only_a_record_is_empty(spark, tmp_path):
