@@ -27,9 +27,8 @@ from tesoura.sources.storage import materialize
 from tesoura.sources.tables import read_table
 
 HEADS = (0, 4, 6)
-TERMS = 8192
 LIFT = 0.7
-STEPS = 600
+STEPS = 1500
 U = np.uint64
 
 
@@ -77,12 +76,16 @@ class ToxicModel:
         first, second = np.zeros_like(parameters), np.zeros_like(parameters)
 
         def part(data, weight, sign):
-            """Mean logistic loss of taking all texts for toxic (1) or clean (-1), with its gradient."""
+            """Mean sigmoid loss of taking all texts for toxic (1) or clean (-1), with its gradient.
+
+            It has a bound, so that a few texts far on their side do not turn the estimated risk of clean text negative.
+            """
             row, term, n = data
             linear = sign * (parameters[-1] + np.bincount(row, parameters[:-1][term], minlength=n))
-            slope = -sign * weight / n / (1 + np.exp(np.clip(linear, -50, 50)))
+            loss = 1 / (1 + np.exp(np.clip(linear, -50, 50)))
+            slope = -sign * weight / n * loss * (1 - loss)
             gradient = np.append(np.bincount(term, slope[row], minlength=len(self.codes)), slope.sum())
-            return weight * np.logaddexp(0, -linear).mean(), gradient
+            return weight * loss.mean(), gradient
 
         for step in range(1, STEPS + 1):
             _, found = part(toxic, prior, 1)
@@ -93,23 +96,35 @@ class ToxicModel:
             slope[:-1] += 1e-5 * parameters[:-1]
             first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
             parameters -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-        # A telling term never speaks for a clean text, so that long texts are not excused by their length.
-        self.weights, self.offset = np.maximum(parameters[:-1], 0), parameters[-1]
+            # A telling term never speaks for a clean text, so that long texts are not excused by their length.
+            np.maximum(parameters[:-1], 0, out=parameters[:-1])
+        self.weights, self.offset = parameters[:-1], parameters[-1]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts of a task each term occurs."""
+    """In how many texts of a task each term occurs."""
     for batch in batches:
-        toxic = batch.column(0).to_numpy().astype(bool)
-        for row, code in terms(batch.column(1)):
+        for row, code in terms(batch.column(0)):
             order = np.lexsort((row, code))
             row, code = row[order], code[order]
             once = np.append(True, (code[1:] != code[:-1]) | (row[1:] != row[:-1]))[: len(code)]
-            row, code = row[once], code[once]
-            head = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
-            if len(head):
-                counts = [np.add.reduceat(x.astype(np.int64), head) for x in (toxic[row], ~toxic[row])]
-                yield pa.RecordBatch.from_arrays([pa.array(code[head].view(np.int64)), *map(pa.array, counts)], names=["code", "toxic", "other"])
+            found, counts = np.unique(code[once], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["code", "toxic"])
+
+
+def _recounted(model: ToxicModel):
+    """In how many texts of a task each of the model's terms occurs; code 0 stands for the texts themselves."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, texts = np.zeros(len(model.codes), np.int64), 0
+        for batch in batches:
+            counts += np.bincount(model.found(batch.column(0))[1], minlength=len(counts))
+            texts += batch.num_rows
+        seen = counts > 0
+        codes = np.append(model.codes[seen].view(np.int64), 0)
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(np.append(counts[seen], texts))], names=["code", "anywhere"])
+
+    return run
 
 
 def _marked(model: ToxicModel):
@@ -126,10 +141,12 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     examples: int = 10_000,
 ) -> ToxicModel:
-    """Learn from at most ``examples`` confirmed toxic documents and as many of any kind, whose labels are not used.
+    """Learn from at most ``examples`` confirmed toxic documents and from ``docs``, whose labels are not used.
 
-    The class prior is the share of toxic rows in ``labels``.  Only telling
-    terms and where they occur reach Spark's driver, never texts.
+    The class prior is the share of toxic rows in ``labels``.  Terms are chosen
+    by how often they occur in the toxic examples and in all of ``docs``; the
+    weights are then fitted on the examples and a sample of ``docs`` of the same
+    size.  Only terms and where they occur reach Spark's driver, never texts.
     """
     known = known_labels(labels, id_col, label_col)
     prior = known.agg(F.avg("label")).first()[0]
@@ -138,16 +155,27 @@ def train_toxicity(
     anything = docs.select(F.col(id_col).cast("long").alias("id"), F.lit(0).alias("label")).filter("id is not null")
     chosen = pick(known.filter("label = 1"), examples).unionByName(pick(anything, examples))
     sample = materialize(texts_of(docs, chosen, id_col, text_col))
-    sizes = {0: 0, 1: 0} | {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
-    counts = map_batches(sample, _counted, "code long, toxic long, other long").groupBy("code").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")
-    )
+    toxic_texts = sample.filter("label = 1").select("text")
+    n_toxic = toxic_texts.count()
+
     # How much more frequent a term is in toxic examples (as a logarithm), less three standard errors:
     # among a million terms, chance alone lifts hardly any above the line.
-    seen = F.col("toxic") + 0.5, F.col("other") + 0.5
-    lift = F.log(seen[0] / (sizes[1] + 1)) - F.log(seen[1] / (sizes[0] + 1)) - 3 * F.sqrt(1 / seen[0] + 1 / seen[1])
-    telling = counts.withColumn("lift", lift).filter(F.col("lift") >= LIFT).orderBy(F.desc("lift"), "code").limit(TERMS)
-    model = ToxicModel(np.array([r[0] for r in telling.select("code").collect()], np.int64).view(U))
+    def lift(toxic: np.ndarray, anywhere: np.ndarray, texts: int) -> np.ndarray:
+        seen = toxic + 0.5, anywhere + 0.5
+        return np.log(seen[0] / (n_toxic + 1)) - np.log(seen[1] / (texts + 1)) - 3 * np.sqrt(1 / seen[0] + 1 / seen[1])
+
+    # A term that toxic examples hold only once or twice can never pass, so it need not be looked for elsewhere.
+    counts = map_batches(toxic_texts, _counted, "code long, toxic long").groupBy("code").agg(F.sum("toxic").alias("toxic"))
+    often = counts.filter("toxic > 2").collect()
+    toxic_count = {r[0]: r[1] for r in often}
+    candidates = ToxicModel(np.array(list(toxic_count), np.int64).view(U))
+    whole = docs.select(F.col(text_col).cast("string").alias("text"))
+    found = map_batches(whole, _recounted(candidates), "code long, anywhere long").groupBy("code").agg(F.sum("anywhere")).collect()
+    anywhere = {r[0]: r[1] for r in found}
+    texts = anywhere.pop(0, 0)
+    codes = np.array([c for c in anywhere if c in toxic_count], np.int64)
+    both = np.array([(toxic_count[c], anywhere[c]) for c in codes.tolist()], float).reshape(-1, 2)
+    model = ToxicModel(codes[lift(both[:, 0], both[:, 1], texts) >= LIFT].view(U))
     groups: dict[int, list[list[int]]] = {0: [], 1: []}
     for label, found in map_batches(sample, _marked(model), "label int, terms array<long>").collect():
         groups[label].append(found)
