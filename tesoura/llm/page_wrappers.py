@@ -7,9 +7,10 @@ group, a stretch that only some pages have becomes optional, and a text that
 differs between pages becomes a slot.  Texts that stay the same while the
 pages' content changes belong to the template.
 
-The main text is what fills the slots of the element that holds most text on
-the host's pages (``article`` or ``main`` where there is one), without parts
-that are marked as menus, notices, comments and the like.
+The main text is what fills the slots and repeated groups of one region: the
+element that holds most text on the host's pages, where ``article`` or ``main``
+is taken as a hint.  Parts marked as menus, notices, comments and the like are
+left out.
 """
 
 from __future__ import annotations
@@ -45,9 +46,18 @@ ASIDE_WORDS = frozenset(
 )
 LONGEST_GROUP = 12
 MOST_SHAPES = 40
-MOST_NODES = 2000
-MOST_PLACES = 200
+#: Sizes from which on a wrapper or a slot gives up what few pages have, and small places count for the one around them.
+MANY_NODES = 2000
+MANY_PLACES = 200
+MANY_TEXTS = 64
+#: Longest stretches that are compared node by node, as the product of both lengths.
+LARGEST_GRID = 1_000_000
+#: A text belongs to the template if it is on so many different pages, and on that part of all pages of the host.
 LEAST_PAGES = 3
+TEMPLATE_PART = 0.9
+#: Size in bytes up to which the wrappers of all hosts are broadcast, and into how many parts a host's pages are split beyond it.
+BROADCAST_BYTES = 64 << 20
+HOST_PARTS = 32
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -126,10 +136,16 @@ def clean(text: str) -> str:
     return " ".join(unescape(text).split())
 
 
-#: A node: its label, the text if it is always the same, and up to three digests of the pages' longest texts it was seen with.
+#: A node: its label, on how many pages it has which text (as a digest), up to three digests of the longest
+#: texts of pages that have it, and the number of pages that have it.  In a repeated group it has several texts a page.
 Node = list
 
 
+def text_digest(place: str, text: str) -> str:
+    """What tells a template's text: the same words elsewhere on the page are another text."""
+    return xxhash.xxh64_hexdigest(f"{place} {text.strip()}")
+
+
 def fold(page: Iterable[tuple[str, str, str, bool]]) -> tuple[list[Node], Counter]:
     """A page's nodes with repeated stretches folded, and the amount of text per place."""
     nodes: list[Node] = []
@@ -147,39 +163,58 @@ def fold(page: Iterable[tuple[str, str, str, bool]]) -> tuple[list[Node], Counte
                 places[place] += len(text)
                 if len(text) > len(longest):
                     longest = text
-            nodes.append([label, xxhash.xxh64_intdigest(text), []])
+            nodes.append([label, {text_digest(place, text): 1}, [], 1])
         else:
-            nodes.append([label, 0, []])
+            nodes.append([label, {}, [], 1])
         labels.append(label)
         for size in range(1, min(LONGEST_GROUP, len(nodes) // 2) + 1):
             if labels[-1 - size] == label and labels[-size:] == labels[-2 * size : -size]:
                 for old, new in zip(nodes[-2 * size : -size], nodes[-size:], strict=True):
-                    if old[1] != new[1]:
-                        old[1] = None
+                    old[1].update(new[1])
                 del nodes[-size:], labels[-size:]
                 break
     digest = xxhash.xxh64_intdigest(longest)
     for node in nodes:
         node[2] = [digest]
-    return nodes[:MOST_NODES], places
+    return nodes, places
 
 
 def _merge(a: Node, b: Node) -> Node:
-    return [a[0], a[1] if a[1] == b[1] else None, sorted({*a[2], *b[2]})[:LEAST_PAGES]]
+    texts, pages = {**a[1], **{t: n + a[1].get(t, 0) for t, n in b[1].items()}}, a[3] + b[3]
+    if len(texts) > MANY_TEXTS:
+        texts = {t: n for t, n in texts.items() if 2 * n >= pages}
+    return [a[0], texts, sorted({*a[2], *b[2]})[:LEAST_PAGES], pages]
 
 
 def align(wrapper: list[Node], page: list[Node]) -> list[Node]:
-    """The wrapper that covers both: what only one side has is kept as optional, texts that differ become slots."""
+    """The wrapper that covers both: what only one side has is kept as optional, texts that differ become slots.
+
+    Equal beginnings and ends are matched first, so that a template around a
+    long text is found at any length.  Middles too long to compare are optional.
+    """
     first, second = [n[0] for n in wrapper], [n[0] for n in page]
-    if first == second:
-        return [_merge(a, b) for a, b in zip(wrapper, page, strict=True)]
-    merged = []
-    for kind, a, b, c, d in SequenceMatcher(None, first, second, autojunk=False).get_opcodes():
-        if kind == "equal":
-            merged += [_merge(x, y) for x, y in zip(wrapper[a:b], page[c:d], strict=True)]
-        else:
-            merged += wrapper[a:b] + page[c:d]
-    return merged[:MOST_NODES]
+    short = min(len(first), len(second))
+    head = next((i for i in range(short) if first[i] != second[i]), short)
+    tail = next((i for i in range(short - head) if first[-1 - i] != second[-1 - i]), short - head)
+    merged = [_merge(a, b) for a, b in zip(wrapper[:head], page[:head], strict=True)]
+    ends = len(first) - tail, len(second) - tail
+    if (ends[0] - head) * (ends[1] - head) > LARGEST_GRID:
+        merged += wrapper[head : ends[0]] + page[head : ends[1]]
+    else:
+        matcher = SequenceMatcher(None, first[head : ends[0]], second[head : ends[1]], autojunk=False)
+        for kind, a, b, c, d in matcher.get_opcodes():
+            ours, theirs = wrapper[head + a : head + b], page[head + c : head + d]
+            merged += [_merge(x, y) for x, y in zip(ours, theirs, strict=True)] if kind == "equal" else ours + theirs
+    return merged + [_merge(a, b) for a, b in zip(wrapper[ends[0] :], page[ends[1] :], strict=True)]
+
+
+def rolled_up(places: Counter) -> Counter:
+    """``places`` with the smallest ones counted for the place around them while there are many."""
+    while len(places) > MANY_PLACES:
+        small = sorted((p for p in places if p), key=places.get)[: len(places) - MANY_PLACES // 2]
+        for place in small:
+            places[place[: place.rfind("/", 0, -1) + 1]] += places.pop(place)
+    return places
 
 
 class Learner:
@@ -188,24 +223,37 @@ class Learner:
     def __init__(self) -> None:
         self.shapes: dict[str, dict[tuple, list[Node]]] = {}
         self.places: dict[str, Counter] = {}
+        self.pages: Counter = Counter()
 
-    def add(self, host: str, nodes: list[Node], places: Counter) -> None:
+    def add(self, host: str, nodes: list[Node], places: Counter, pages: int = 1) -> None:
         shapes = self.shapes.setdefault(host, {})
+        self.pages[host] += pages if nodes else 0
         shape = tuple(n[0] for n in nodes)
         shapes[shape] = align(shapes[shape], nodes) if shape in shapes else nodes
         if len(shapes) > MOST_SHAPES:
-            self.shapes[host] = {(): self.wrapper(host)}
-        self.places.setdefault(host, Counter()).update(places)
+            merged = self.wrapper(host)
+            self.shapes[host] = {tuple(n[0] for n in merged): merged}
+        self.places[host] = rolled_up(self.places.get(host, Counter()) + places)
 
     def wrapper(self, host: str) -> list[Node]:
+        """All shapes of a host in one; a long one keeps what at least half of the pages so far have."""
         merged: list[Node] = []
+        pages = 0
         for nodes in sorted(self.shapes[host].values(), key=len, reverse=True):
             merged = align(merged, nodes) if merged else nodes
+            pages += max((n[3] for n in nodes), default=0)
+            if len(merged) > MANY_NODES:
+                merged = [n for n in merged if 2 * n[3] >= pages]
         return merged
 
     def rows(self) -> pa.RecordBatch:
-        found = [(h, json.dumps([self.wrapper(h), self.places[h].most_common(MOST_PLACES)])) for h in self.shapes]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*found, strict=True) if found else ((), ()))], names=["host", "wrapper"])
+        """``host`` and ``wrapper``: nodes, amount of text per place and number of pages."""
+        return _rows((h, [self.wrapper(h), self.places[h], self.pages[h]]) for h in self.shapes)
+
+
+def _rows(found: Iterable[tuple[str, list]]) -> pa.RecordBatch:
+    rows = [(host, json.dumps(wrapper)) for host, wrapper in found]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], names=["host", "wrapper"])
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,12 +267,28 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield learner.rows()
 
 
-def _combine(rows: pa.Table) -> pa.Table:
+def _joined(rows: pa.Table) -> Learner:
     learner = Learner()
     for host, wrapper in zip(rows["host"].to_pylist(), rows["wrapper"].to_pylist(), strict=True):
-        nodes, places = json.loads(wrapper)
-        learner.add(host, nodes, Counter(dict(places)))
-    return pa.Table.from_batches([learner.rows()])
+        nodes, places, pages = json.loads(wrapper)
+        learner.add(host, nodes, Counter(places), pages)
+    return learner
+
+
+def _combine(rows: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([_joined(rows).rows()])
+
+
+def _conclude(rows: pa.Table) -> pa.Table:
+    """What extraction needs of a host's wrapper: its main place and the digests of the template's texts."""
+    learner = _joined(rows)
+
+    def fixed(host: str) -> list[str]:
+        most = TEMPLATE_PART * learner.pages[host]
+        nodes = (n for n in learner.wrapper(host) if len(n[2]) >= LEAST_PAGES and n[3] >= most)
+        return sorted({text for n in nodes for text, pages in n[1].items() if pages >= most})
+
+    return pa.Table.from_batches([_rows((h, [main_place(learner.places[h]), fixed(h)]) for h in learner.shapes)])
 
 
 def main_place(places: Counter) -> str:
@@ -241,18 +305,19 @@ def main_place(places: Counter) -> str:
         place = best
 
 
-def main_text(html: str, place: str, template: frozenset[int]) -> str:
+def main_text(html: str, place: str, template: frozenset[str]) -> str:
     """The page's main text, given the host's main place and the digests of its template's texts.
 
-    Where the page marks its article itself, all of that counts, also lines that other pages share.
+    An ``article`` or ``main`` element tells the region; within it, the template decides what is the page's own.
+    A block is the template's if all of its texts are, so that fixed words next to a slot stay.
     """
     page = list(tokens(html))
     texts = [t for t in page if t[0] == "#" and not t[3] and t[1].strip()]
     named = [t for t in texts if re.search(r"(?:^|/)(?:article|main)\b", t[2])]
     if any(re.search(r"(?:^|/)article\b", t[2]) for t in named):
-        inside, template = re.compile(r"(?:^|/)article\b").search, frozenset()
+        inside = re.compile(r"(?:^|/)article\b").search
     elif named:
-        inside, template = re.compile(r"(?:^|/)main\b").search, frozenset()
+        inside = re.compile(r"(?:^|/)main\b").search
     else:
         if not any(t[2].startswith(place) for t in texts):
             own: Counter = Counter()
@@ -260,29 +325,28 @@ def main_text(html: str, place: str, template: frozenset[int]) -> str:
                 own[t[2]] += len(t[1])
             place = main_place(own)
         inside = lambda p: p.startswith(place)
-    blocks, block = [], []
+    blocks, block, own_words = [], [], False
     for label, text, where, apart in [*page, ("|", "", "", False)]:
         if label == "|":
-            if block:
+            if own_words:
                 blocks.append(clean("".join(block)))
-                block = []
+            block, own_words = [], False
         elif label == "#" and not apart and inside(where):
-            if not template or xxhash.xxh64_intdigest(text.strip()) not in template:
-                block.append(text)
+            block.append(text)
+            own_words = own_words or (bool(text.strip()) and (not template or text_digest(where, text) not in template))
     return " ".join(b for b in blocks if b)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, tuple[str, frozenset[int]]] = {}
+    known: dict[str, tuple[str, frozenset[str]]] = {}
     for batch in batches:
         texts = []
         for html, wrapper in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             if wrapper not in known:
                 if len(known) > 2000:
                     known.clear()
-                nodes, places = json.loads(wrapper)
-                fixed = frozenset(n[1] for n in nodes if n[0] == "#" and n[1] is not None and len(n[2]) >= LEAST_PAGES)
-                known[wrapper] = main_place(Counter(dict(places))), fixed
+                place, fixed = json.loads(wrapper)
+                known[wrapper] = place, frozenset(fixed)
             texts.append(main_text(html or "", *known[wrapper]))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
@@ -301,11 +365,20 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     # Wrappers of a frequent host are combined in two steps, so that none of them gathers those of all tasks.
     learned = learned.withColumn("share", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
     learned = learned.groupBy("host", "share").applyInArrow(_combine, "host string, wrapper string")
-    wrappers = materialize(learned.groupBy("host").applyInArrow(_combine, "host string, wrapper string"))
+    wrappers = materialize(learned.groupBy("host").applyInArrow(_conclude, "host string, wrapper string"))
     kept = [c for c in pages.columns if c.lower() not in (html_col.lower(), "text", "n_chars")]
     own, = fresh(pages, "own_host")
     rows = pages.select(F.struct(*kept).alias("row"), source.alias("html"), host.alias(own))
-    joined = rows.join(wrappers, rows[own] == wrappers["host"]).select("row", "html", "wrapper")
+    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(wrappers), rows[own] == wrappers["host"])
+    else:
+        # Pages of a frequent host go to several tasks, each with a copy of the wrapper.
+        part, = fresh(rows, "own_part")
+        copies = wrappers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        rows = rows.withColumn(part, F.pmod(F.xxhash64("html"), F.lit(HOST_PARTS)).cast("int"))
+        joined = rows.join(copies, (rows[own] == copies["host"]) & (rows[part] == copies["part"]))
+    joined = joined.select("row", "html", "wrapper")
     texts = map_batches(joined, _extract, f"row {joined.schema['row'].dataType.simpleString()}, text string")
     return texts.select(*(F.col(f"row.`{c}`").alias(c) for c in kept), "text", F.char_length("text").cast("long").alias("n_chars"))
 

@@ -34,5 +34,23 @@ def test_templates(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_lines_of_the_template_go(spark, monkeypatch):
+    """A fixed line inside the article, and one at the end of long and varied pages, are no main text; shared lines of few pages are."""
+    rows, wanted = [], {}
+    for i in range(12):
+        shared = "<p>As said before.</p>" if i % 3 == 0 else ""
+        rows.append(page(i, f"""<body><nav>Menu</nav><article><h1>Head {i}</h1><p>Own {i} {'words ' * i}</p>{shared}
+            <p>Subscribe for more</p></article></body>""", "a.example.com"))
+        wanted[i] = " ".join(f"Head {i} Own {i} {'words ' * i}{'As said before.' if shared else ''}".split())
+        blocks = [f"<{'h2' if (i * k) % 7 < 3 else 'p'} class=k{chr(97 + k % 23)}>Block {k} of {i}</{'h2' if (i * k) % 7 < 3 else 'p'}>" for k in range(1500)]
+        rows.append(page(100 + i, f"<body><div><p>Welcome to us</p>{''.join(blocks)}<p>All rights kept</p></div></body>", "b.example.com"))
+        wanted[100 + i] = " ".join(f"Block {k} of {i}" for k in range(1500))
+    pages = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == wanted
+    # Beyond the size for a broadcast, the pages of a host are spread.
+    monkeypatch.setattr("tesoura.llm.page_wrappers.BROADCAST_BYTES", 0)
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == wanted
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
