@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tesoura.operators import facts as fx
+from tesoura.operators.sales_typing import type_sales
 from tesoura.operators.staging import stage_sales
 from tesoura.plans import duckdb_sql as Q
 from tesoura.plans.model import model_from_tables
+from tesoura.plans.warehouse import first_line_per_hash
+from tesoura.sources import tables as T
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +79,11 @@ def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw sales a quarantine refresh of an empty warehouse stores: the first valid line per fingerprint."""
+    return first_line_per_hash(type_sales(T.report_lines(spark, tables_dir)).filter("reject_reason IS NULL"))
+
+
 def fact_rows(spark: SparkSession, tables_dir: str, with_level: bool = False, with_ids: bool = False) -> DataFrame:
     """The facts a quarantine refresh of an empty warehouse stores (over-long rows set aside).
 

@@ -13,12 +13,13 @@ from tesoura.functions.contacts import format_phone
 from tesoura.functions.text import fold_name, map_payment_label
 from tesoura.operators import ledger as lg
 from tesoura.plans import duckdb_sql as Q
+from tesoura.plans.fact_jobs import fact_rows
 from tesoura.plans.ledger_sync import ledger_batch
 from tesoura.plans.ledger_sync import rekey_ledger as rekey
 from tesoura.plans.ledger_sync import sync_ledger as sync_into
 from tesoura.sources import tables as T
 from tesoura.sources.ledger_store import append_ledger as append_rows
-from tesoura.sources.ledger_store import ledger_size, read_ledger as read_keys
+from tesoura.sources.ledger_store import ledger_size, ledger_table, read_ledger as read_keys
 from tesoura.sources.storage import fresh_dir, materialize
 
 
@@ -110,6 +111,13 @@ def rekey_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rekey(spark, ledger_copy(spark, tables_dir))
 
 
+def ledger_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that the ledger, once synced with the report, and the warehouse hold a different number of times."""
+    target = ledger_copy(spark, tables_dir)
+    sync_into(spark, T.report_lines(spark, tables_dir), target)
+    return lg.ledger_differences(ledger_table(spark, target), fact_rows(spark, tables_dir))
+
+
 def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the sync batch onto a copy of the ledger; rows before, appended and after."""
     target = ledger_copy(spark, tables_dir)
@@ -156,3 +164,15 @@ REKEY_LEDGER_SQL = f"""SELECT sheet_row, external_id AS previous_id,
       || {Q.money_key(Q.amount(_TOTAL))}
     ELSE external_id END AS external_id
 FROM ledger_rows"""
+LEDGER_DIFFERENCES_SQL = f"""WITH {Q.WAREHOUSE_CTES}, {Q.APPOINTMENTS}, {_LEDGER_KEYS},
+ledger AS (
+  SELECT service_date, professional_name, service_name, total_amount FROM ledger_rows
+  UNION ALL SELECT service_date, professional_name, service_name, total_amount::DOUBLE FROM appointments
+  WHERE external_id NOT IN (SELECT external_id FROM ledger_keys)),
+both_sides AS (
+  SELECT {Q.day_first('service_date')} AS service_date, coalesce({Q.repair('professional_name')}, '') AS professional_name,
+    {Q.upper_key('service_name')} AS service_name, try_cast(total_amount::VARCHAR AS DECIMAL(10,2)) AS total, 1 AS side FROM ledger
+  UNION ALL SELECT service_date, coalesce(professional_name, ''), coalesce(service_name, ''), gross_revenue, 0 FROM facts
+  WHERE gross_revenue IS NOT NULL)
+SELECT service_date, professional_name, service_name, total, sum(side)::BIGINT AS ledger_lines, sum(1 - side)::BIGINT AS fact_lines
+FROM both_sides GROUP BY ALL HAVING sum(side) <> sum(1 - side)"""

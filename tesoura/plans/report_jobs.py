@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tesoura.operators import audits
 from tesoura.operators import reports as rp
+from tesoura.operators.clients import client_directory as clients_of
 from tesoura.operators.expenses import expenses_by_month as expenses_by_month_op
 from tesoura.operators.expenses import load_expenses
 from tesoura.operators.sales_typing import fingerprint_sales
 from tesoura.plans import duckdb_sql as Q
-from tesoura.plans.fact_jobs import fact_rows
+from tesoura.plans.fact_jobs import fact_rows, raw_rows
 from tesoura.plans.model import model_from_tables
 from tesoura.sources import tables as T
 
@@ -86,6 +87,11 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.daily_revenue(fact_rows(spark, tables_dir))
 
 
+def client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients of all raw sales, brought together by CPF, phone and e-mail."""
+    return clients_of(raw_rows(spark, tables_dir))
+
+
 def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients by the month of their first service, and how many of them came in each month since."""
     return rp.client_retention(fact_rows(spark, tables_dir))
