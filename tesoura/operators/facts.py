@@ -121,6 +121,11 @@ def add_margin(df: DataFrame, total: str = "total_amount") -> DataFrame:
     )
 
 
+def price_sales(sales: DataFrame) -> DataFrame:
+    """Commission rate, commission and margin of sales whose lookups are attached."""
+    return add_margin(add_commission(resolve_commission_rate(sales)))
+
+
 def enrich_sales(
     staged: DataFrame,
     professionals: DataFrame,
@@ -137,26 +142,11 @@ def enrich_sales(
     s = attach_professional(staged, professionals, max_rows, small[0])
     s = attach_service(s, services, max_rows, small[1])
     s = attach_exception(s, exceptions, max_rows, small[2])
-    return add_margin(add_commission(resolve_commission_rate(s)))
-
+    return price_sales(s)
 
-def build_fact_sales(
-    raw: DataFrame,
-    professionals: DataFrame,
-    services: DataFrame,
-    exceptions: DataFrame,
-    max_rows: int = MAX_BROADCAST_ROWS,
-    extra: tuple[str, ...] = (),
-    small: tuple[bool | None, bool | None, bool | None] = (None, None, None),
-) -> DataFrame:
-    """One fact row per raw sales row, as the warehouse stores it.
 
-    The category is the catalog's (NULL for an unknown service), names come
-    from the sale, and ``source_id`` repeats the fingerprint.  ``extra`` names
-    working columns to carry along (``level``, ``line_id``).
-    """
-    staged = add_calendar(stage_sales(raw))
-    e = enrich_sales(staged, professionals, services, exceptions, max_rows, small)
+def fact_columns(priced: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Priced sales in the columns of the fact table, and the working columns named in ``extra``."""
     cols = [
         F.col("unique_hash").alias("source_id"),
         "service_date",
@@ -179,7 +169,26 @@ def build_fact_sales(
         "client_phone",
         "unique_hash",
     ]
-    return e.select(*cols, *extra)
+    return priced.select(*cols, *extra)
+
+
+def build_fact_sales(
+    raw: DataFrame,
+    professionals: DataFrame,
+    services: DataFrame,
+    exceptions: DataFrame,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    extra: tuple[str, ...] = (),
+    small: tuple[bool | None, bool | None, bool | None] = (None, None, None),
+) -> DataFrame:
+    """One fact row per raw sales row, as the warehouse stores it.
+
+    The category is the catalog's (NULL for an unknown service), names come
+    from the sale, and ``source_id`` repeats the fingerprint.  ``extra`` names
+    working columns to carry along (``level``, ``line_id``).
+    """
+    staged = add_calendar(stage_sales(raw))
+    return fact_columns(enrich_sales(staged, professionals, services, exceptions, max_rows, small), extra)
 
 
 def fact_bounds_violation(facts: DataFrame) -> DataFrame:

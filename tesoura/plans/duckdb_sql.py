@@ -275,7 +275,9 @@ exceptions AS (
   FROM overrides_screened WHERE first_rule IS NULL
   QUALIFY row_number() OVER (PARTITION BY professional_id, service_id ORDER BY created_at DESC, entry_id DESC) = 1)"""
 
-FACTS = f"""fact_base AS (
+def facts(service: str, exception: str) -> str:
+    """Fact rows of ``raw``; the arguments join a sale with its service ``s`` and its commission exception ``e``."""
+    return f"""fact_base AS (
   SELECT r.unique_hash AS source_id, r.service_date, date_trunc('month', r.service_date)::DATE AS service_month,
     dayofweek(r.service_date)::INTEGER AS weekday_number, r.order_code,
     p.professional_id, {repair('r.professional_name')} AS professional_name,
@@ -289,8 +291,8 @@ FACTS = f"""fact_base AS (
     r.unique_hash
   FROM raw r
   LEFT JOIN professionals p ON p.professional_name = {repair('r.professional_name')}
-  LEFT JOIN services s ON s.service_name = {upper_key('r.service_name')}
-  LEFT JOIN exceptions e ON e.professional_id = p.professional_id AND e.service_id = s.service_id),
+  LEFT JOIN {service}
+  LEFT JOIN {exception}),
 facts_all AS (
   SELECT source_id, service_date, service_month, weekday_number, order_code, professional_id, professional_name,
     service_id, service_name, category, gross_revenue, commission_percent,
@@ -305,6 +307,12 @@ facts AS (
     OR length(rtrim(service_name)) > 100 OR length(rtrim(coalesce(category, ''))) > 50
     OR length(rtrim(payment_method)) > 50 OR length(rtrim(client_name)) > 100 OR length(rtrim(client_phone)) > 50))"""
 
+
+FACTS = facts(
+    f"services s ON s.service_name = {upper_key('r.service_name')}",
+    "exceptions e ON e.professional_id = p.professional_id AND e.service_id = s.service_id",
+)
+
 FACT_COLUMNS_SQL = (
     "source_id, service_date, service_month, weekday_number, order_code, professional_id, professional_name, "
     "service_id, service_name, category, gross_revenue, commission_percent, commission_value, service_avg_cost, "

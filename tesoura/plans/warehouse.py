@@ -28,6 +28,7 @@ from tesoura.functions.temporal import month_start
 from tesoura.operators import dimensions as dims
 from tesoura.operators.expenses import screen_expenses
 from tesoura.operators.facts import build_fact_sales, fact_bounds_violation
+from tesoura.operators.history import build_past_facts, exception_history, service_history
 from tesoura.operators.joins import MAX_BROADCAST_ROWS, anti_join, input_order, spread_ids
 from tesoura.operators.sales_typing import RAW_COLUMNS, type_sales
 from tesoura.operators.staging import stage_sales
@@ -239,8 +240,8 @@ class SalesWarehouse:
 
     # -------------------------------------------------------------- raw sales
 
-    def load_raw_sales(self, report: DataFrame) -> tuple[SourceSummary, list | None]:
-        """Append one raw row per new fingerprint.
+    def load_raw_sales(self, report: DataFrame, loaded_at: str | None = None) -> tuple[SourceSummary, list | None]:
+        """Append one raw row per new fingerprint, loaded now or at the moment in the field ``loaded_at`` of the lines' order.
 
         The batch is typed once and checkpointed; the strict check, the raw
         append and the quarantine all read that checkpoint.  Returns the
@@ -271,7 +272,7 @@ class SalesWarehouse:
             "id",
             *[c for c in RAW_COLUMNS if c != "unique_hash"],
             F.lit(SOURCE_REPORT).alias("source_report"),
-            F.lit(self.started).cast("timestamp_ntz").alias("extracted_at"),
+            (F.col(f"line_order.{loaded_at}") if loaded_at else F.lit(self.started)).cast("timestamp_ntz").alias("extracted_at"),
             "unique_hash",
             "service_month",
         )
@@ -361,24 +362,34 @@ class SalesWarehouse:
         self.note_unfinished(months)
         return self.refresh_facts(months, replace=True)
 
-    def refresh_facts(self, months: list | None = None, replace: bool = False) -> SourceSummary:
+    def refresh_facts(
+        self, months: list | None = None, replace: bool = False, history: tuple[DataFrame, DataFrame] | None = None
+    ) -> SourceSummary:
         """Append frozen facts for pending raw rows, computed with today's dimensions.
 
         With ``replace`` all raw rows of the given months count as pending, and
-        their facts take the place of the stored ones.
+        their facts take the place of the stored ones.  With ``history``, of
+        services and commission rules, facts get the terms of their load time.
 
         The new facts are built once and checkpointed; the fact append and the
         quarantine of over-long values both read that checkpoint.
         """
         summary = SourceSummary("facts")
-        facts = build_fact_sales(
-            self.raw_of(months) if replace else self.pending_raw(months),
-            self.store.read("dim_professionals"),
-            self.store.read("dim_services"),
-            self.store.read("dim_commission_exceptions"),
-            extra=("level", "line_id"),
-            small=tuple(self._small(t) for t in ("dim_professionals", "dim_services", "dim_commission_exceptions")),
-        )
+        raw = self.raw_of(months) if replace else self.pending_raw(months)
+        professionals, extra = self.store.read("dim_professionals"), ("level", "line_id")
+        if history:
+            sized = [materialize_counted(terms) for terms in history]
+            small = (self._small("dim_professionals"), *[rows <= MAX_BROADCAST_ROWS for _, rows in sized])
+            facts = build_past_facts(raw, professionals, *[terms for terms, _ in sized], extra=extra, small=small)
+        else:
+            facts = build_fact_sales(
+                raw,
+                professionals,
+                self.store.read("dim_services"),
+                self.store.read("dim_commission_exceptions"),
+                extra=extra,
+                small=tuple(self._small(t) for t in ("dim_professionals", "dim_services", "dim_commission_exceptions")),
+            )
         checked, summary.rows_read = materialize_counted(fact_bounds_violation(facts))
         too_long = checked.filter(F.col("bounds_rule").isNotNull())
         if self.policy == STRICT:
@@ -433,6 +444,25 @@ class SalesWarehouse:
         self.refresh_facts(months)
         return [self.summaries[k] for k in ("catalog", "sales", "facts") if k in self.summaries]
 
+    def rebuild(self, staff: DataFrame, overrides: DataFrame, catalog: DataFrame, report: DataFrame) -> None:
+        """Fill an empty warehouse from all past exports, as if each had been loaded on its day.
+
+        A sale counts from its earliest export, and its fact has the costs and
+        rates known then; the stored dimensions hold the latest ones.
+        ``catalog`` and ``report`` have ``exported_at``.  A later refresh with
+        the same exports adds nothing.
+        """
+        dated = [lines.withColumn("line_order", F.struct("exported_at", "line_id")) for lines in (catalog, report)]
+        self.load_professionals(staff)
+        self.load_service_catalog(dated[0])
+        self.load_commission_overrides(overrides)
+        services = self.store.read("dim_services")
+        # Rules are for professionals of the register, so they are read before sales add others.
+        history = service_history(dated[0], services), exception_history(overrides, self.store.read("dim_professionals"), services)
+        _, months = self.load_raw_sales(dated[1], "exported_at")
+        self.seed_professionals(months)
+        self.refresh_facts(months, history=history)
+
     def summary_frame(self) -> DataFrame:
         """The run summary per source as a DataFrame."""
         rows = [asdict(self.summaries[k]) for k in ("catalog", "sales", "facts") if k in self.summaries]

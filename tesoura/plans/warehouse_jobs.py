@@ -58,6 +58,13 @@ def refresh_warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     return facts_of(quarantine_refresh(spark, tables_dir))
 
 
+def rebuild_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A warehouse rebuilt from all past exports with the terms known at each one's day; returns the stored fact table."""
+    wh = new_warehouse(spark)
+    wh.rebuild(*[read(spark, tables_dir) for read in (T.staff, T.commission_overrides, T.catalog_lines, T.report_lines)])
+    return facts_of(wh)
+
+
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole load under the strict policy; a sales typing error fails it and nothing of sales is stored.
 
@@ -284,3 +291,25 @@ UNION ALL SELECT 'raw_sales', r.line_id,
        ELSE 'bounds:client_phone' END
   FROM facts_all f JOIN raw r ON r.unique_hash = f.unique_hash
   WHERE f.unique_hash NOT IN (SELECT unique_hash FROM facts)"""
+# Each sale with the catalog line and the override that were the latest ones at its first export.
+_PAST_RAW = """raw AS (
+  SELECT t.*, l.exported_at FROM typed t JOIN (SELECT DISTINCT line_id, exported_at FROM report_lines) l USING (line_id)
+  WHERE reject_reason IS NULL QUALIFY row_number() OVER (PARTITION BY unique_hash ORDER BY exported_at, line_id) = 1)"""
+_LATEST_SERVICES = """services AS (
+  SELECT row_number() OVER (ORDER BY service_name)::INTEGER AS service_id, service_name
+  FROM (SELECT DISTINCT service_name FROM clean_catalog WHERE duration_valid AND overflow IS NULL))"""
+_PAST_TERMS = f"""past_services AS (
+  SELECT r.unique_hash, s.service_id, c.* FROM raw r
+  JOIN clean_catalog c ON c.service_name = {Q.upper_key('r.service_name')} AND c.duration_valid AND c.overflow IS NULL
+  JOIN (SELECT DISTINCT line_id, exported_at FROM catalog_lines) l ON l.line_id = c.line_id AND l.exported_at <= r.exported_at
+  JOIN services s ON s.service_name = c.service_name
+  QUALIFY row_number() OVER (PARTITION BY r.unique_hash ORDER BY l.exported_at DESC, c.line_id DESC) = 1),
+past_exceptions AS (
+  SELECT r.unique_hash, o.commission_percentage FROM raw r JOIN past_services s ON s.unique_hash = r.unique_hash
+  JOIN staff_dim p ON p.professional_name = {Q.repair('r.professional_name')}
+  JOIN commission_overrides o ON o.professional_name = p.professional_name AND {Q.catalog_key('o.service_name')} = s.service_name
+    AND o.commission_percentage IS NOT NULL AND o.created_at <= r.exported_at
+  QUALIFY row_number() OVER (PARTITION BY r.unique_hash ORDER BY o.created_at DESC, o.entry_id DESC) = 1)"""
+REBUILD_HISTORY_SQL = f"""WITH {Q.TYPED}, {_PAST_RAW}, {Q.CLEAN_CATALOG}, {_LATEST_SERVICES}, {Q.STAFF_SCREENED}, {Q.STAFF_DIM}, {Q.PROFESSIONALS},
+{_PAST_TERMS}, {Q.facts('past_services s ON s.unique_hash = r.unique_hash', 'past_exceptions e ON e.unique_hash = r.unique_hash')}
+SELECT {Q.FACT_COLUMNS_SQL} FROM facts"""
