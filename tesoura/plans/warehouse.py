@@ -563,17 +563,37 @@ def refresh_from_exports(
     return wh
 
 
-def load_sales_files(wh: SalesWarehouse, sales_dir: str) -> None:
-    """Load a folder of sales exports into the warehouse, facts included.
+def load_raw_files(wh: SalesWarehouse, root: str, folder: str = "") -> list | None:
+    """Load the raw sales of the exports below ``root``, or below one ``folder`` of it; returns the months they touch.
 
-    Rows that cannot be loaded are listed once, however often their folder is
-    loaded again.
+    Rows that cannot be loaded are listed once, by their file's path below
+    ``root``, however often they are loaded again.
     """
-    rows, rejected = read_sales_csv(wh.spark, sales_dir)
+    rows, rejected = read_sales_csv(wh.spark, f"{root}/{folder}" if folder else root)
     if wh.policy == STRICT and not rejected.isEmpty():
         raise SalesRejected("sales rows that their file's header does not fit; nothing of sales was loaded")
+    if folder:
+        rows, rejected = (r.withColumn("source_file", F.concat(F.lit(f"{folder}/"), "source_file")) for r in (rows, rejected))
     if wh.policy == QUARANTINE:
-        wh.set_aside_files("sales_csv", rejected, sales_dir)
-    _, months = wh.load_raw_sales(with_line_ids(rows, sales_dir))
+        wh.set_aside_files("sales_csv", rejected, root)
+    return wh.load_raw_sales(with_line_ids(rows, root))[1]
+
+
+def load_sales_files(wh: SalesWarehouse, sales_dir: str) -> None:
+    """Load a folder of sales exports into the warehouse, facts included."""
+    months = load_raw_files(wh, sales_dir)
     wh.seed_professionals(months)
     wh.refresh_facts(months)
+
+
+def load_deliveries(wh: SalesWarehouse, root: str, folders: list[str]) -> DataFrame:
+    """Load the raw sales of deliveries, folder by folder, and return all rows of files set aside so far.
+
+    One row per CSV row: ``source_file`` below ``root``, ``row_no`` (the header
+    is 1) and ``reason``: 'short' for fewer fields than the header, otherwise
+    the first field that cannot be read.
+    """
+    for folder in folders:
+        load_raw_files(wh, root, folder)
+    reason = F.when(F.col("rule") == "short_row", "short").otherwise(F.col("rule")).alias("reason")
+    return wh.store.read("quarantine").filter(F.col("table_name").isin("sales_csv", "report_lines")).select("source_file", "row_no", reason)
