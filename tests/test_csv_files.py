@@ -88,3 +88,10 @@ def test_bad_rows_of_different_folders_are_listed_once_each(spark, tmp_path):
         *[("report_lines", "export.csv", 3, "service_date", bad.strip())] * 2,
         *[("sales_csv", "export.csv", 4, "short_row", "short,row")] * 2,
     ]
+
+
+def test_files_are_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEAD}\n{'x,' * 13}x\nshort\n", encoding="utf-8")
+    rows, rejected = read_sales_csv(spark, str(tmp_path))
+    assert (rows.count(), rejected.count()) == (1, 1)
+    assert not [f for r in (rows, rejected) for f in r.inputFiles() if f.endswith(".csv")]
