@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesoura.llm.tasks import map_batches
-from tesoura.sources.storage import materialize, materialize_counted
+from tesoura.sources.storage import checkpointed as materialize, checkpointed_counted as materialize_counted
 
 
 #: So few links are followed to their ends by one task instead of further rounds.

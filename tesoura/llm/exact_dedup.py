@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesoura.llm.ranks import fresh
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import checkpointed as materialize
 from tesoura.sources.tables import read_table
 
 #: Most digests that are broadcast, about 100 bytes each.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tesoura.llm.ranks import shuffled_rank
 from tesoura.llm.tasks import map_batches, remembered
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import checkpointed as materialize
 from tesoura.sources.tables import read_table
 
 REMEMBERED = 800_000

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tesoura.llm.ranks import fresh
 from tesoura.llm.tasks import map_batches, send_package
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import checkpointed as materialize
 from tesoura.sources.tables import read_table
 
 INLINE = frozenset(

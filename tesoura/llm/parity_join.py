@@ -36,7 +36,7 @@ from tesoura.llm.components import components
 from tesoura.llm.ranks import fresh
 from tesoura.llm.repeats import LAST, ordering_id
 from tesoura.llm.tasks import map_batches
-from tesoura.sources.storage import materialize, materialize_counted
+from tesoura.sources.storage import checkpointed as materialize, checkpointed_counted as materialize_counted
 from tesoura.sources.tables import read_table
 
 #: Sketch blocks, of 32 bytes each, that a task holds before it passes them on.

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tesoura.llm.arrays import PIECE, Rolling, merge_spans, mix, row_groups, sliding_min, slices
 from tesoura.llm.tasks import map_batches
-from tesoura.sources.storage import materialize, materialize_counted
+from tesoura.sources.storage import checkpointed as materialize, checkpointed_counted as materialize_counted
 
 LAST = (1 << 63) - 1
 #: Runs, of 56 bytes each, that a task holds before it passes them on.

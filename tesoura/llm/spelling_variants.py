@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tesoura.llm.arrays import PIECE
 from tesoura.llm.tasks import map_batches
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import checkpointed as materialize
 from tesoura.sources.tables import read_table
 
 #: A run of letters: A-Z (lower-cased before) and U+00C0 to U+00FF.

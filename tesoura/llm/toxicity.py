@@ -23,7 +23,7 @@ from tesoura.llm.arrays import flat, row_groups, word_codes
 from tesoura.llm.ranks import fresh
 from tesoura.llm.samples import fold, known_labels, pick, texts_of
 from tesoura.llm.tasks import map_batches
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import checkpointed as materialize
 from tesoura.sources.tables import read_table
 
 HEADS = (0, 4, 6)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tesoura.functions.contacts import cpf_digits, email_key, phone_digits
 from tesoura.functions.text import repair_utf8, strip_ws
 from tesoura.operators.links import linked_groups
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import checkpointed as materialize
 
 CONTACTS = {"client_cpf": cpf_digits, "client_phone": phone_digits, "client_email": email_key}
 

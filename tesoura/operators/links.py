@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tesoura.sources.storage import materialize
+from tesoura.sources.storage import checkpointed as materialize
 
 
 def _to_smallest_of_all(edges: DataFrame) -> DataFrame:
