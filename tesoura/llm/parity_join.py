@@ -12,7 +12,10 @@ at least ``t`` differ in at most ``d = (1-t)/(1+t) * (|A|+|B|)`` n-grams.
   next one.
 * Join: documents that agree in a block are candidates.  Small sets, whose
   agreeing block may be empty, are dealt several times over.
-* Verify: the n-gram sets of each candidate pair are compared exactly.
+* Filter: a parity sketch of the whole set, a small part of the text's size,
+  differs in no more bits than the sets do in n-grams.  Pairs that are too far
+  apart by it are no links, and their texts stay where they are.
+* Verify: the n-gram sets of the other candidate pairs are compared exactly.
 
 A block shared by up to eight documents gives all pairs; in a larger one each
 document is paired with the first and the next, which connects most groups of
@@ -52,7 +55,9 @@ SKETCH_BITS = 2048
 DOC, KEY, PAIR = 0, 1, 2
 #: How a candidate pair was found: in a small block, or in a large one, with sizes that allow a link or not.
 SMALL, LARGE, UNFIT = 0, 1, 2
-ROWS = "kind int, key long, a long, b long, n int"
+ROWS = "kind int, key long, a long, b long, n int, sketch binary"
+#: A document in a task that compares two chunks of its family.
+TASK_ROWS = "family struct<family: long, window: long>, x long, y long, left boolean, right boolean, group long, doc long"
 U = np.uint64
 
 
@@ -112,9 +117,35 @@ def _pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, stands: np.ndarray,
     return pairs.T, order, (large >= least) & (at != first), (large >= least) & (at == first)
 
 
-def _rows(kind: int, key, a, b, n) -> pa.RecordBatch:
-    fields = [("kind", pa.int32()), ("key", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int32())]
-    columns = (np.full(len(a), kind), np.asarray(key).view(np.int64), a, b, n)
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """The parity of the n-grams in each of two to four times as many bits as there are n-grams."""
+    bits = max(64, 1 << (2 * len(grams) - 1).bit_length())
+    parity = np.bincount((grams & U(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+    return np.packbits(parity).tobytes()
+
+
+def _folded(sketches: list[bytes], width: int) -> np.ndarray:
+    """Sketches as rows of ``width`` bytes: the parts of a longer one add up to the shorter one of the same set."""
+    parts = [np.bitwise_xor.reduce(np.frombuffer(s, U).reshape(-1, width // 8), 0) for s in sketches]
+    return np.stack(parts)
+
+
+def may_link(a: list[bytes], b: list[bytes], n: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches leave it open that two sets are linked, pair by pair; ``n`` is the sum of their sizes."""
+    width = np.minimum([len(x) for x in a], [len(x) for x in b])
+    found = np.zeros(len(a), bool)
+    for w in np.unique(width).tolist():
+        at = np.flatnonzero(width == w)
+        apart = np.bitwise_count(_folded([a[i] for i in at], w) ^ _folded([b[i] for i in at], w)).sum(1, dtype=np.int64)
+        found[at] = apart * (100 + percent) <= (100 - percent) * n[at]
+    return found
+
+
+def _rows(kind: int, key, a, b, n, sketch: list[bytes] | None = None) -> pa.RecordBatch:
+    fields = [
+        ("kind", pa.int32()), ("key", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int32()), ("sketch", pa.binary())
+    ]
+    columns = (np.full(len(a), kind), np.asarray(key).view(np.int64), a, b, n, sketch or [None] * len(a))
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)], names=[f for f, _ in fields])
 
 
@@ -126,8 +157,9 @@ def _pair_rows(a, b, how) -> pa.RecordBatch:
 def _sketch(size: int, percent: int):
     def flush(parts, docs) -> Iterator[pa.RecordBatch]:
         if docs:
-            doc, code, n = (np.array(x) for x in zip(*docs, strict=True))
-            yield _rows(DOC, mix(doc.astype(np.int64).view(U)), doc, code.astype(U).view(np.int64), n)
+            *numbers, sketches = zip(*docs, strict=True)
+            doc, code, n = map(np.array, numbers)
+            yield _rows(DOC, mix(doc.astype(np.int64).view(U)), doc, code.astype(U).view(np.int64), n, sketches)
         if parts:
             key = np.concatenate([k for k, _, _ in parts])
             doc = np.repeat([d for _, d, _ in parts], [len(k) for k, _, _ in parts])
@@ -146,7 +178,7 @@ def _sketch(size: int, percent: int):
             for doc, grams in zip(ids, shingle_sets(batch.column(1), size), strict=True):
                 # An empty set is like no other: its own id serves as its code.
                 code = int(mix(grams.sum(keepdims=True) * U(3) ^ np.bitwise_xor.reduce(grams))[0]) if len(grams) else doc % 2**64
-                docs.append((doc, code, len(grams)))
+                docs.append((doc, code, len(grams), parity_sketch(grams) if len(grams) else None))
                 if not len(grams) or code in seen:
                     continue
                 seen.add(code)
@@ -175,6 +207,19 @@ def _match(percent: int):
     return run
 
 
+def _judge(percent: int):
+    """Mark the candidate pairs that may be links by their sketches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n = batch.column(3).to_numpy() + batch.column(4).to_numpy()
+                near = may_link(batch.column(5).to_pylist(), batch.column(6).to_pylist(), n, percent)
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), pa.array(near)], names=["a", "b", "how", "near"])
+
+    return run
+
+
 def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     both = np.concatenate((x, y))
     both.sort()
@@ -192,6 +237,24 @@ def _verify(size: int, percent: int):
     return run
 
 
+def _near_rows(percent: int):
+    """The documents of a chunk pair that may be linked with one of another group there."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        group, left, right, n = (rows.column(c).to_numpy() for c in ("group", "left", "right", "n"))
+        sketches = rows.column("sketch").to_pylist()
+        sketch = _folded(sketches, min(map(len, sketches)))
+        others, kept = np.flatnonzero(right), np.zeros(len(group), bool)
+        for i in np.flatnonzero(left):
+            apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(1, dtype=np.int64)
+            near = (apart * (100 + percent) <= (100 - percent) * (n[others] + n[i])) & (group[others] != group[i])
+            kept[others[near]] = True
+            kept[i] |= near.any()
+        return rows.filter(pa.array(kept)).select(["family", "x", "y", "left", "right", "group", "doc"])
+
+    return run
+
+
 def _compare_chunks(size: int, percent: int):
     """Links between the groups of a chunk pair: left rows against right ones, nearest sketches first."""
 
@@ -224,14 +287,15 @@ def _compare_chunks(size: int, percent: int):
     return run
 
 
-def _family_links(texts: DataFrame, grouped: DataFrame, unsettled: DataFrame, size: int, percent: int) -> DataFrame:
+def _family_links(texts: DataFrame, sketches: DataFrame, grouped: DataFrame, unsettled: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between groups that share a large block but are not connected yet: ``a``, ``b`` (groups).
 
     ``grouped``: ``doc``, ``n``, ``group``; ``unsettled``: pairs of groups.
     Groups connected by such pairs are a family, seen through windows of two
     neighbouring size classes, as sets of very different sizes are never
     linked.  The largest group of a window is its core; documents outside it are compared with all of the window.  Both
-    sides are dealt into chunks, and each task takes a pair of chunks.
+    sides are dealt into chunks, and each task takes a pair of chunks: first their
+    sketches, then the texts of those documents that may be linked there.
     """
     families = components(unsettled).select(F.col("id").alias("group"), F.col("component_id").alias("family"))
     size_class = F.floor(F.log("n") / np.log(100 / (percent - 0.5)))
@@ -268,8 +332,12 @@ def _family_links(texts: DataFrame, grouped: DataFrame, unsettled: DataFrame, si
     )
     core = F.transform(F.sequence(F.lit(0), F.col("n_outside") - 1), lambda x: place(x, own + F.col("n_outside"), False, True))
     tasks = dealt.select("family", "group", "doc", F.explode(F.when(F.col("outside"), outside).otherwise(core)).alias("at"))
-    needed = _pick(texts, rows.select("doc").distinct(), count, "doc")
-    compared = tasks.join(needed, "doc").select("family", "at.*", "group", "text")
+    sketched = tasks.join(_pick(sketches, rows.select("doc").distinct(), count, "doc"), "doc")
+    near, n_near = materialize_counted(
+        sketched.select("family", "at.*", "group", "doc", "n", "sketch").groupBy("family", "x", "y").applyInArrow(_near_rows(percent), TASK_ROWS).distinct()
+    )
+    needed = _pick(texts, near.select("doc").distinct(), n_near, "doc")
+    compared = near.join(needed, "doc").select("family", "x", "y", "left", "right", "group", "text")
     return compared.groupBy("family", "x", "y").applyInArrow(_compare_chunks(size, percent), "a long, b long")
 
 
@@ -301,11 +369,17 @@ def near_duplicates(
     pairs = found.filter(f"kind = {PAIR}").groupBy("a", "b").agg(F.max("n").alias("how"))
     for end in ("a", "b"):
         pairs = pairs.join(moved, pairs[end] == moved["doc"], "left").withColumn(end, F.coalesce("head", end)).select("a", "b", "how")
-    pairs, n_pairs = materialize_counted(
+    pairs = materialize(
         pairs.filter("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("how").alias("how"))
     )
-    fit = pairs.filter(F.col("how") != UNFIT)
-    paired = _pick(texts, fit.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), 2 * n_pairs, "doc")
+    sketched = found.filter(f"kind = {DOC}").select(F.col("a").alias("doc"), "n", "sketch")
+    ends = pairs.filter(F.col("how") != UNFIT).hint("merge")
+    for end in ("b", "a"):
+        ends = ends.join(sketched.select(F.col("doc").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+    ends = ends.select("a", "b", "how", "n_a", "n_b", "sketch_a", "sketch_b")
+    judged = materialize(map_batches(ends, _judge(percent), "a long, b long, how int, near boolean"))
+    fit, n_fit = materialize_counted(judged.filter("near").select("a", "b", "how").distinct())
+    paired = _pick(texts, fit.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), 2 * n_fit, "doc")
     right = paired.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
     left = paired.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
     compared = fit.hint("merge").join(right, "b").join(left, "a").select("a", "b", "how", "text_a", "text_b")
@@ -316,12 +390,14 @@ def near_duplicates(
     )
     # A document of a large block whose pair with the block's first one is no link may be linked with others of the block.
     ends = groups.withColumnRenamed("component_id", "to")
-    apart = verified.filter(f"how = {LARGE} and not linked").select("a", "b").unionByName(pairs.filter(f"how = {UNFIT}").select("a", "b"))
+    apart = verified.filter(f"how = {LARGE} and not linked").select("a", "b")
+    for others in (judged.filter(f"how = {LARGE} and not near"), pairs.filter(f"how = {UNFIT}")):
+        apart = apart.unionByName(others.select("a", "b"))
     for end in ("a", "b"):
         apart = apart.join(ends, apart[end] == ends["id"], "left").withColumn(end, F.coalesce("to", end)).select("a", "b")
     unsettled, left_apart = materialize_counted(apart.filter("a <> b").distinct())
     if left_apart:
-        more = components(_family_links(texts, grouped, unsettled, size, percent))
+        more = components(_family_links(texts, sketched, grouped, unsettled, size, percent))
         grouped = grouped.join(more, grouped["group"] == more["id"], "left").select("doc", "n", F.coalesce("component_id", "group").alias("group"))
     final = grouped.select(F.col("doc").alias("id"), "group")
     return (

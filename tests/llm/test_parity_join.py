@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.made_texts import SCHEMA, made_documents, words
-from tesoura.llm.parity_join import near_duplicates, one_of_each_group
+from tesoura.llm import parity_join
+from tesoura.llm.parity_join import may_link, near_duplicates, one_of_each_group, parity_sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,6 +80,32 @@ def test_link_with_a_document_that_another_one_stands_for(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == wanted
 
 
+def test_sketches_keep_every_link():
+    rng = np.random.default_rng(3)
+    for n in (1, 5, 33, 400, 3000):
+        grams = rng.integers(0, 2**63, 2 * n).astype(np.uint64)
+        a, linked, other = grams[:n], grams[n // 9 : n + n // 9], grams[n:]
+        assert may_link([parity_sketch(a)], [parity_sketch(linked)], np.array([len(a) + len(linked)]), 80).all()
+        assert n < 9 or not may_link([parity_sketch(a)], [parity_sketch(other)], np.array([2 * n]), 80).any()
+
+
+def test_texts_with_a_common_passage_stay_where_they_are(spark, monkeypatch):
+    """Made-up texts that share a passage and nothing else: none of them is moved to be compared."""
+    rng, moved, pick = random.Random(8), [], parity_join._pick
+    passage = words(rng, 40)
+    rows = [(i, " ".join([*passage, *words(rng, 60, 10**6)])) for i in range(200)]
+
+    def watched(rows, ids, *others):
+        if "text" in rows.columns:
+            moved.append(ids.count())
+        return pick(rows, ids, *others)
+
+    monkeypatch.setattr(parity_join, "_pick", watched)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert all(r.component_id == r.doc_id for r in got) and len(got) == 200
+    assert moved and not any(moved)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", 1), (5, "A  b c", 1), (5, "A  b c", 1), (6, None, 2), (7, "", 2), (8, "a b", 3)], "doc_id long, text string, n int")
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())
