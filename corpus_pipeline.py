@@ -20,6 +20,9 @@ from tesoura.llm.toxicity import train_toxicity, without_toxic
 from tesoura.sources.storage import fresh_dir
 from tesoura.sources.tables import read_table
 
+#: Neighbouring documents that are packed together.
+STRETCH = 8192
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier trained on the table of labels takes for toxic go."""
@@ -43,8 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where each piece of each document goes in sequences of 2,048 tokens, which follow the mixing order of the files."""
+    stretch = F.format_string("%s %012d", F.col("_metadata.file_path"), F.floor(F.col("_metadata.row_index") / STRETCH))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), stretch=stretch)
 
 
 STAGES = [

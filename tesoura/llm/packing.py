@@ -5,6 +5,10 @@ longest to the shortest, each into the packs with the most room, many packs at
 a time.  What is worked out is how many packs have which pattern of lengths;
 its size depends on the sequence length alone.  Documents then find their
 place by their rank among the pieces of equal length.
+
+Documents that come in an order keep it stretch by stretch: each stretch of
+neighbouring documents is packed on its own, and its sequences follow those of
+the stretch before it.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesoura.llm.ranks import shuffled_rank
@@ -25,7 +29,7 @@ from tesoura.sources.storage import checkpointed as materialize
 from tesoura.sources.tables import read_table
 
 REMEMBERED = 800_000
-PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long, stretch string"
 
 
 @remembered
@@ -78,16 +82,18 @@ def _cut(path: str, size: int, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), token_bytes(path, batch.column(1).to_pylist()), strict=True):
+            rows, row = [], []
+            for i, (doc, ids) in enumerate(zip(batch.column(0).to_pylist(), token_bytes(path, batch.column(1).to_pylist()), strict=True)):
                 ids += end
                 for at in range(0, len(ids), 4 * size):
                     part = ids[at : at + 4 * size]
+                    row.append(i)
                     rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)] if rows else []
             if columns:
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                stretch = batch.column(2).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*columns, stretch], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "stretch"])
 
     return run
 
@@ -132,8 +138,38 @@ def slots(patterns: list[tuple[int, tuple[int, ...]]]) -> list[tuple[int, int, i
     return rows
 
 
+def _pack_stretch(size: int):
+    """Place the pieces of one stretch in sequences 0, 1, 2, ... of its own."""
+
+    def run(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([(c, "ascending") for c in ("length", "doc_id", "start")])
+        lengths, begins, counts = np.unique(pieces.column("length").to_numpy(), return_index=True, return_counts=True)
+        begin = dict(zip(lengths.tolist(), begins.tolist(), strict=True))
+        sequence, offset = np.zeros((2, pieces.num_rows), np.int64)
+        for length, lo, hi, first, at in slots(pack_patterns(dict(zip(lengths.tolist(), counts.tolist(), strict=True)), size)):
+            rows = slice(begin[length] + lo, begin[length] + hi)
+            sequence[rows] = np.arange(first, first + hi - lo)
+            offset[rows] = at
+        return pieces.append_column("sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    return run
+
+
+def _pack_in_order(pieces: DataFrame, size: int) -> DataFrame:
+    """Pieces packed stretch by stretch, with the sequences of all stretches numbered in their order."""
+    packed = materialize(pieces.groupBy("stretch").applyInArrow(_pack_stretch(size), f"{PIECES}, sequence long, offset long"))
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("sequences"))
+    firsts = sizes.select("stretch", F.coalesce(F.sum("sequences").over(before), F.lit(0)).alias("first"))
+    return packed.join(F.broadcast(firsts), "stretch").select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
+        (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset",
+    )
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Pieces of documents and their place in sequences of at most ``size`` tokens.
 
@@ -143,9 +179,17 @@ def pack_documents(
     ``sequence_id`` and ``offset``.  A null or empty text is the closing id
     alone.  Repeated rows and rows without an id are packed like any other.
     Other columns are ignored.
+
+    ``stretch``, a text that sorts as the documents do, keeps their order:
+    sequences hold documents of one stretch, and those of earlier ones come
+    first.  Some thousand documents per stretch leave little padding.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    pieces = materialize(map_batches(texts, _cut(tokenizer_path, size, end_id), PIECES))
+    named = F.lit("") if stretch is None else F.coalesce(stretch, F.lit(""))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), named.alias("stretch"))
+    pieces = map_batches(texts, _cut(tokenizer_path, size, end_id), PIECES)
+    if stretch is not None:
+        return _pack_in_order(pieces, size)
+    pieces = materialize(pieces.drop("stretch"))
     histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     places = docs.sparkSession.createDataFrame(
         slots(pack_patterns(histogram, size)), "at_length int, lo long, hi long, first long, offset long"
