@@ -5,6 +5,7 @@ The chance of that is modelled as the logistic function of the difference of
 their scores, and a score is linear in measures of the text: how much of it is
 repeated, symbols, capitals, digits, and how words and lines are shaped.  The
 pairs give an order; a quantile of the training scores turns it into a yes or no.
+Every labelled document takes part in pairs, in the knots and in the quantile.
 """
 
 from __future__ import annotations
@@ -13,17 +14,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoura.llm.arrays import Rolling, byte_codes, flat, row_groups, word_codes
-from tesoura.llm.samples import fold, known_labels, pick, texts_of
+from tesoura.llm.ranks import shuffled_rank
+from tesoura.llm.samples import fold, known_labels
 from tesoura.llm.tasks import map_batches
+from tesoura.sources.storage import materialize
 from tesoura.sources.tables import read_table
 
 KNOTS = 8
-PAIRS = 200_000
-STEPS = 400
+MEASURES = 12
+#: Partners that each document of the more frequent label is paired with.
+PARTNERS = 4
+STEPS = 60
+#: Rank error of quantiles, as one part in so many of the rows.
+ACCURACY = 10_000
 U = np.uint64
 
 _KINDS = np.zeros((5, 256), np.int64)
@@ -48,7 +57,7 @@ def measures(column: pa.Array) -> np.ndarray:
     """One row of measures per text; a null is an empty text."""
     data, offsets = flat(column)
     parts = [_measures(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]) for i, j in row_groups(offsets)]
-    return np.concatenate(parts) if parts else np.zeros((0, 12))
+    return np.concatenate(parts) if parts else np.zeros((0, MEASURES))
 
 
 def _measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -76,55 +85,100 @@ def _measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Ranking:
     """A trained ranking: measures become piecewise-linear features, whose weighted sum is the score."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, seed: int = 11):
-        self.knots = np.quantile(rows, np.linspace(0, 1, KNOTS), axis=0)
-        features = self._features(rows)
-        self.mean, self.spread = features.mean(0), features.std(0) + 1e-6
-        features = (features - self.mean) / self.spread
-        rng = np.random.default_rng(seed)
-        good, poor = (rng.choice(np.flatnonzero(labels == v), PAIRS) for v in (1, 0))
-        self.weights = np.zeros(features.shape[1])
-        speed = np.zeros_like(self.weights)
-        for _ in range(STEPS):
-            some = rng.integers(0, PAIRS, 8192)
-            ahead = features[good[some]] - features[poor[some]]
-            lost = 1 / (1 + np.exp(np.clip(ahead @ self.weights, -50, 50)))
-            speed = 0.9 * speed + lost @ ahead / len(some) - 1e-3 * self.weights
-            self.weights += 0.1 * speed
-        scores = features @ self.weights
-        # The quantile that leaves as large a share below it as was poor.
-        self.cut = np.quantile(scores, (labels == 0).mean())
-
-    def _features(self, rows: np.ndarray) -> np.ndarray:
+    def __init__(self, knots: np.ndarray, weights: np.ndarray | None = None, cut: float = 0.0):
+        self.knots, self.weights, self.cut = knots, weights, cut
+
+    def features(self, rows: np.ndarray) -> np.ndarray:
         low, high = self.knots[:-1], self.knots[1:]
         steps = np.clip((rows[:, None] - low) / np.maximum(high - low, 1e-9), 0, 1)
         return np.concatenate((rows, steps.reshape(len(rows), -1)), 1)
 
+    def order(self, rows: np.ndarray) -> np.ndarray:
+        """The weighted sums, by which documents are ranked."""
+        return self.features(rows) @ self.weights
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """0 to 1; at least 0.5 from the cut on."""
-        linear = ((self._features(rows) - self.mean) / self.spread) @ self.weights
-        return 1 / (1 + np.exp(np.clip(self.cut - linear, -50, 50)))
+        return 1 / (1 + np.exp(np.clip(self.cut - self.order(rows), -50, 50)))
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = measures(batch.column(1))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(rows), pa.list_(pa.float64()))], names=["label", "row"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(rows), pa.list_(pa.float64()))], names=["id", "row"])
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, MEASURES)
+
+
+def _differences(ranking: Ranking):
+    """How the features of a pair's first document differ from those of its second."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ahead = ranking.features(_matrix(batch.column(1))) - ranking.features(_matrix(batch.column(2)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(ahead), pa.list_(pa.float64()))], names=["label", "ahead"])
+
+    return run
+
+
+def _orders(ranking: Ranking):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.order(_matrix(batch.column(0))))], names=["at"])
+
+    return run
+
+
+def _pairs(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Pairs of a good and a poor document, ``label`` telling whether ``first`` is the good one.
+
+    Each document of the more frequent label meets ``PARTNERS`` of the other,
+    which take turns, so that all documents are in pairs.
+    """
+    many = max(counts, key=counts.get)
+    few = counts[1 - many]
+    ranked = shuffled_rank(rows, "label", ["id"], "rank")
+    met = F.explode(F.sequence(F.lit(0), F.lit(min(PARTNERS, few) - 1)))
+    one = ranked.filter(F.col("label") == many).select("row", "rank", met.alias("turn")).select(
+        F.col("row").alias("one"), ((F.col("rank") + F.col("turn") * (few // min(PARTNERS, few))) % few).alias("rank"),
+        ((F.col("rank") + F.col("turn")) % 2).alias("swapped"),
+    )
+    other = ranked.filter(F.col("label") == 1 - many).select(F.col("row").alias("other"), "rank")
+    swapped = F.col("swapped") == 1
+    return one.join(other, "rank").select(
+        F.when(swapped, 1 - many).otherwise(many).cast("double").alias("label"),
+        F.when(swapped, F.col("other")).otherwise(F.col("one")).alias("first"),
+        F.when(swapped, F.col("one")).otherwise(F.col("other")).alias("second"),
+    )
 
 
 def train_ranking(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    rows_per_label: int = 10_000,
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> Ranking:
-    """Learn from at most ``rows_per_label`` documents of either label; only their measures reach the driver."""
-    known = known_labels(labels, id_col, label_col)
-    good, poor = (pick(known.filter(F.col("label") == v), rows_per_label) for v in (1, 0))
-    sample = texts_of(docs, good.unionByName(poor), id_col, text_col)
-    rows = map_batches(sample, _measured, "label int, row array<double>").collect()
-    marks = np.array([r[0] for r in rows])
-    if len(set(marks.tolist())) < 2:
+    """Learn from all labelled documents; their measures stay in Spark, the driver holds knots and weights."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    # Measures are a small part of a text, so they are what a join with many labels moves.
+    measured = map_batches(texts.filter("id is not null"), _measured, "id long, row array<double>")
+    rows = materialize(measured.join(known_labels(labels, id_col, label_col), "id"))
+    counts = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
         raise ValueError("quality needs labelled documents of both kinds")
-    return Ranking(np.array([r[1] for r in rows]), marks)
+    steps = [float(x) for x in np.linspace(0, 1, KNOTS)]
+    knots = rows.agg(*[F.percentile_approx(F.col("row")[i], steps, ACCURACY) for i in range(MEASURES)]).first()
+    ranking = Ranking(np.array(knots).T)
+    ahead = map_batches(_pairs(rows, counts), _differences(ranking), "label double, ahead array<double>")
+    model = LogisticRegression(featuresCol="ahead", fitIntercept=False, regParam=1e-3, maxIter=STEPS).fit(
+        ahead.select("label", array_to_vector("ahead").alias("ahead"))
+    )
+    ranking.weights = model.coefficients.toArray()
+    # Half-way between the quantile that leaves as large a share up to it as was poor, and the next document.
+    orders = map_batches(rows.select("row"), _orders(ranking), "at double")
+    last = orders.agg(F.percentile_approx("at", counts[0] / (counts[0] + counts[1]), ACCURACY)).first()[0]
+    following = orders.filter(F.col("at") > last).agg(F.min("at")).first()[0]
+    ranking.cut = last if following is None else (last + following) / 2
+    return ranking
 
 
 def rank_quality(docs: DataFrame, ranking: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

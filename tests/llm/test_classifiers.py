@@ -38,6 +38,18 @@ def test_quality(spark, made):
     assert sum(held_out) > 0.97 * len(held_out)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Made-up texts: all but a few of 24,000 are one plain text, and only the few tell what shouting means."""
+    plain, poor = "some plain words in a row", "word word word word word word"
+    rows = [(i, plain if i % 2 else poor, i % 2) for i in range(24_000)]
+    rare = [(30_000 + i, f"{plain.upper()} {i}!!", 0) for i in range(6)]
+    docs = spark.createDataFrame(rows + rare, "doc_id long, text string, quality int")
+    ranking = train_ranking(docs, docs)
+    assert ranking.knots[-1].max() > 0 and ranking.knots[-1][0] > 0.5
+    got = {r.doc_id: r.score for r in rank_quality(docs, ranking).collect()}
+    assert all(got[r[0]] < got[1] for r in rare) and got[0] < 0.5 <= got[1]
+
+
 def test_toxicity(spark, made):
     docs = spark.createDataFrame([(*r[:2], "x") for r in made] + [(None, None, None), (5000, "", None)], "doc_id long, text string, toxic_score string")
     labels = spark.createDataFrame([(r[0], r[3]) for r in made if r[0] % 3], "doc_id long, toxic int")
