@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tesoura.operators.joins import mark_ids, marked_rows
 from tesoura.plans import warehouse
-from tesoura.sources.storage import checkpoint_root, materialize, materialize_counted, size_bytes
+from tesoura.sources import tables as T
+from tesoura.sources.storage import checkpoint_root, fresh_dir, materialize, materialize_counted, size_bytes
 
 
 def test_stored_rows_are_compact(spark):
@@ -33,3 +35,32 @@ def test_first_new_lines(spark, monkeypatch):
     # The rows come out as they are stored: each share of a month in one task.
     places = warehouse.first_new_lines(lines, stored, {may: 1, june: 1}).select("service_month", F.spark_partition_id().alias("task"))
     assert places.groupBy("service_month").agg(F.countDistinct("task").alias("n")).filter("n > 1").isEmpty()
+
+
+def test_large_loads_stay_in_place(spark, small_tables, monkeypatch):
+    report = T.report_lines(spark, small_tables)
+    early = F.col("line_id") % 3 > 0
+
+    def load() -> tuple[list, list]:
+        root = fresh_dir(spark, "warehouse")
+        for lines in (report.filter(early), report):
+            wh = warehouse.SalesWarehouse(spark, root)
+            _, months = wh.load_raw_sales(lines)
+            wh.seed_professionals(months)
+            wh.refresh_facts(months)
+        stored = wh.raw_sales().drop("id", "extracted_at"), wh.fact_sales().drop("created_at", "professional_id")
+        assert wh.raw_sales().select("id").distinct().count() == wh.raw_sales().count()
+        return tuple(sorted(map(str, rows.collect())) for rows in stored)
+
+    moved = load()
+    monkeypatch.setattr(warehouse, "MAX_MOVED_LINES", 0)
+    monkeypatch.setattr(warehouse, "first_new_lines", None)
+    assert load() == moved and moved[1]
+
+
+def test_marked_rows(spark):
+    ids = [0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, (3 << 33) - 1, 3 << 33, (3 << 33) + 5]
+    rows = spark.createDataFrame([(i + n,) for i in ids for n in (0, 2)], "id long").distinct()
+    marks = mark_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "id")
+    assert sorted(r["id"] for r in marked_rows(rows, marks, "id").collect()) == ids
+    assert marked_rows(rows, marks.limit(0), "id").isEmpty()
