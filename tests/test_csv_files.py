@@ -95,3 +95,15 @@ def test_files_are_parsed_once(spark, tmp_path):
     rows, rejected = read_sales_csv(spark, str(tmp_path))
     assert (rows.count(), rejected.count()) == (1, 1)
     assert not [f for r in (rows, rejected) for f in r.inputFiles() if f.endswith(".csv")]
+
+
+def test_fields_without_quotes_are_kept_as_written(spark, tmp_path):
+    names = list(SALES_HEADERS)
+    written = [" 01/02/2026", "a\\", "b\rc", "", "\t", "'x'", "#", " ", *"hijklm"]
+    lines = [",".join(["Obs", *names]), ",".join(["x", *written]), ",".join(["x", *written, "more", "and more"]), ",".join(["x", *written[:-1]])]
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    (tmp_path / "b.csv").write_text(",".join(names[::-1]) + "\n" + ",".join(written[::-1]) + '\n"q",' + ",".join(written[-2::-1]) + "\n", encoding="utf-8", newline="")
+    rows, rejected = read_sales_csv(spark, str(tmp_path))
+    found = sorted(rows.collect(), key=lambda r: (r.source_file, r.line_no))
+    assert [list(r[2:]) for r in found] == [written, written, written, [*written[:-1], "q"]]
+    assert [(r.source_file, r.line_no, r.reason) for r in rejected.collect()] == [("a.csv", 4, "short_row")]
