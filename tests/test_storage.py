@@ -10,6 +10,7 @@ from tesoura.operators.joins import mark_ids, marked_rows
 from tesoura.plans import warehouse
 from tesoura.sources import tables as T
 from tesoura.sources.storage import checkpoint_root, fresh_dir, materialize, materialize_counted, size_bytes
+from tesoura.sources.warehouse_store import WarehouseStore
 
 
 def test_stored_rows_are_compact(spark):
@@ -64,3 +65,20 @@ def test_marked_rows(spark):
     marks = mark_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "id")
     assert sorted(r["id"] for r in marked_rows(rows, marks, "id").collect()) == ids
     assert marked_rows(rows, marks.limit(0), "id").isEmpty()
+
+
+def test_appended_rows_are_told_by_their_files(spark):
+    store = WarehouseStore(spark, fresh_dir(spark, "warehouse"))
+    row = lambda i, month: (i, month, f"sale {i}")
+    sales = lambda *rows: store.empty("raw_sales").unionByName(
+        spark.createDataFrame(rows, "id long, service_month date, unique_hash string"), allowMissingColumns=True
+    )
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    none = store.files("raw_sales")
+    store.append("raw_sales", sales(row(1, may), row(2, june), row(3, None)), "service_month")
+    first = store.files("raw_sales")
+    store.append("raw_sales", sales(row(4, may), row(5, None)), "service_month")
+    aged = store.with_age("raw_sales", first)
+    assert {r["id"]: r["old"] for r in aged.collect()} == {1: True, 2: True, 3: True, 4: False, 5: False}
+    assert aged.columns == [*store.columns("raw_sales"), "old"]
+    assert store.with_age("raw_sales", none).filter("old").isEmpty()
