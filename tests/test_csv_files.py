@@ -11,6 +11,7 @@ import random
 import pytest
 
 from tesoura.plans.warehouse import refresh_from_exports
+from tesoura.sources import csv_files
 from tesoura.sources.csv_files import CATALOG_HEADERS, SALES_HEADERS, read_catalog_csv, read_sales_csv, with_line_ids
 
 HEAD = ",".join(SALES_HEADERS)
@@ -107,3 +108,10 @@ def test_fields_without_quotes_are_kept_as_written(spark, tmp_path):
     found = sorted(rows.collect(), key=lambda r: (r.source_file, r.line_no))
     assert [list(r[2:]) for r in found] == [written, written, written, [*written[:-1], "q"]]
     assert [(r.source_file, r.line_no, r.reason) for r in rejected.collect()] == [("a.csv", 4, "short_row")]
+
+
+def test_lines_are_placed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y\n1,"two\nlines"\n\n3,4\n', encoding="utf-8")
+    records, _ = csv_files._records(spark, str(tmp_path), ",", "UTF-8", lambda header, width: header, 2)
+    assert sorted((r["line_no"], r["record"]) for r in records.collect()) == [(1, "x,y"), (2, '1,"two\nlines"'), (3, "3,4")]
+    assert not [f for f in records.inputFiles() if f.endswith(".csv")]
